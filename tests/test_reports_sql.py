@@ -1,0 +1,34 @@
+"""Reports against their DuckDB statements, at sf0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from roastline.plans import reports as jobs
+from tests.compare import assert_same_rows
+
+CASES = [
+    ("dashboard_kpis", jobs.DASHBOARD_KPIS_SQL, []),
+    ("recent_sales_trend", jobs.RECENT_SALES_TREND_SQL, ["order_date"]),
+    ("recent_top_products", jobs.RECENT_TOP_PRODUCTS_SQL, ["rank"]),
+    ("sales_trend", jobs.SALES_TREND_SQL, ["period"]),
+    ("product_sales", jobs.PRODUCT_SALES_SQL, ["rank"]),
+    ("profit_analysis", jobs.PROFIT_ANALYSIS_SQL, ["product_id"]),
+    ("slow_moving_products", jobs.SLOW_MOVING_PRODUCTS_SQL, ["id"]),
+    ("operator_performance", jobs.OPERATOR_PERFORMANCE_SQL, ["id"]),
+    ("salesperson_performance", jobs.SALESPERSON_PERFORMANCE_SQL, ["id"]),
+    ("member_level_sales", jobs.MEMBER_LEVEL_SALES_SQL, ["member_level"]),
+    ("loss_rate_bands", jobs.LOSS_RATE_BANDS_SQL, ["id"]),
+    ("category_sales", jobs.CATEGORY_SALES_SQL, ["category"]),
+    ("monthly_loss_statistics", jobs.MONTHLY_LOSS_STATISTICS_SQL, ["month", "material_id"]),
+    ("loss_statistics", jobs.LOSS_STATISTICS_SQL, ["material_id"]),
+    ("loss_statistics_by_product", jobs.LOSS_STATISTICS_BY_PRODUCT_SQL, ["product_id"]),
+    ("batch_loss", jobs.BATCH_LOSS_SQL, ["id"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql(spark, sf001, odd, name, sql, key):
+    job = getattr(jobs, name)
+    for folder in (sf001, odd):
+        assert_same_rows(job(spark, folder), sql, folder, key, rel=1e-6)
