@@ -25,7 +25,8 @@ _RATE_COLUMNS = {
     ("salesperson", "retail_commission"): "retail_commission_rate",
     ("salesperson", "wholesale_commission"): "wholesale_commission_rate",
 }
-_NEWEST_FIRST = [F.col("created_at").desc(), F.col("id").desc()]
+def _newest_first() -> list:
+    return [F.col("created_at").desc(), F.col("id").desc()]
 
 
 def _zero(dtype) -> Column:
@@ -38,7 +39,7 @@ def _zero(dtype) -> Column:
 def list_pay_config(config: DataFrame) -> DataFrame:
     """Every rate row, active or not, newest first."""
     cols = ["id", "role", "config_type", "config_value", "description", "is_active", "created_at"]
-    return with_position(config.select(*cols), _NEWEST_FIRST).drop("created_at")
+    return with_position(config.select(*cols), _newest_first()).drop("created_at")
 
 
 def resolve_pay_rates(config: DataFrame) -> DataFrame:
