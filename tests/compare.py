@@ -26,7 +26,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
@@ -58,13 +58,19 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in pdf[columns].itertuples(index=False, name=None)]
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, key: list[str], rel: float = 1e-9) -> int:
-    """Same columns, same number of rows, and equal values matched on ``key``."""
+def assert_same_rows(spark_df, sql: str, folder: str, key: list[str] | None = None, rel: float = 1e-9) -> int:
+    """Same columns, same number of rows, and equal values matched on ``key``.
+
+    Without a key, rows are matched on every column that is neither float nor decimal.
+    """
     got = spark_df.toPandas()
     want = duckdb_frame(sql, folder)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
     cols = list(got.columns)
+    if key is None:
+        types = dict(spark_df.dtypes)
+        key = [c for c in cols if not (types[c] in ("double", "float") or types[c].startswith("decimal"))]
 
     def keyed(pdf):
         out = {}
