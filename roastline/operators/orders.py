@@ -147,27 +147,33 @@ def explode_bundles(lines: DataFrame, products: DataFrame, components: DataFrame
 # --------------------------------------------------------------------------- admission
 
 
-def _demand_with_bounds(demand: DataFrame, status: DataFrame) -> DataFrame:
-    """Stock taken before each (request, product): by accepted requests and fixed movements,
-    and at most / at least by the undecided ones."""
+def _taken_before(demand: DataFrame, status: DataFrame) -> DataFrame:
+    """Stock taken from each (request, product) by earlier accepted requests and movements."""
     s = demand.join(status, "request_id", "left")
-    accepted = F.when(F.col("fixed") | (F.col("status") == "A"), F.col("demand")).otherwise(F.lit(0))
-    undecided = F.col("status") == "U"
-    und_pos = F.when(undecided, F.greatest(F.col("demand"), F.lit(0))).otherwise(F.lit(0))
-    und_neg = F.when(undecided, F.least(F.col("demand"), F.lit(0))).otherwise(F.lit(0))
+    accepted = F.when(F.col("fixed") | F.col("accepted"), F.col("demand")).otherwise(F.lit(0))
     w = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast(QTY)
     sums = s.select(
-        "request_id",
-        "product_id",
-        "fixed",
-        F.coalesce(F.sum(accepted).over(w), zero).alias("taken"),
-        F.coalesce(F.sum(und_pos).over(w), zero).alias("maybe_taken"),
-        F.coalesce(F.sum(und_neg).over(w), zero).alias("maybe_returned"),
+        "request_id", "product_id", "fixed", F.coalesce(F.sum(accepted).over(w), F.lit(0).cast(QTY)).alias("taken")
     )
     return sums.where(~F.col("fixed")).drop("fixed")
 
 
+def _decide(checks: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """Per request: accepted, and the first failing item's reason, given stock taken before it."""
+    joined = checks if taken is None else checks.join(taken, ["request_id", "product_id"], "left")
+    before = F.col("opening") - (F.coalesce(F.col("taken"), F.lit(0)) if taken is not None else F.lit(0))
+    fail = (
+        F.when(F.col("opening").isNull(), F.lit(UNKNOWN_PRODUCT))
+        .when(F.col("quantity") > before, F.lit(SHORT_STOCK))
+    )
+    per = (
+        joined.select("request_id", "item_pos", fail.alias("_fail"))
+        .groupBy("request_id")
+        .agg(F.min_by(F.col("_fail"), F.when(F.col("_fail").isNotNull(), F.col("item_pos"))).alias("reason"))
+    )
+    return per.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
+
+
 def admit_in_order(
     requests: DataFrame,
     items: DataFrame,
@@ -175,7 +181,7 @@ def admit_in_order(
     components: DataFrame,
     movements: DataFrame | None = None,
 ) -> DataFrame:
-    """Sequential all-or-nothing stock admission, computed in set-based rounds.
+    """Sequential all-or-nothing stock admission, computed as a set-based fixed point.
 
     ``requests``: request_id, seq. ``items``: request_id, item_pos, product_id,
     quantity (checked items; quantities non-negative). ``movements`` (optional):
@@ -185,14 +191,23 @@ def admit_in_order(
     Each item is checked alone against its product's stock as left by all earlier
     accepted requests (equal passes); the first failing item rejects the request,
     which then takes nothing. Returns request_id, accepted, reason.
+
+    Every round re-decides all requests from the previous round's decisions of the
+    requests before them (a window sum per product in seq order), starting from the
+    check against opening stock alone. When a round changes nothing, each decision
+    equals the check given the decisions before it, which by induction over seq is
+    the sequential answer; round k fixes at least the first k requests for good, so
+    the iteration always ends and needs no cap.
     """
     stock = products.select(F.col("id").alias("product_id"), F.col("current_stock").alias("opening"))
     keys = requests.select("request_id", "seq")
-    checks = items.join(keys, "request_id").join(stock, "product_id", "left")
-    unknown = checks.where(F.col("opening").isNull()).select("request_id").distinct()
-
+    checks = materialize(
+        items.join(keys.select("request_id"), "request_id", "left_semi")
+        .join(stock, "product_id", "left")
+        .select("request_id", "item_pos", "product_id", "quantity", "opening")
+    )
     demand = (
-        explode_demand(items.join(stock.select("product_id"), "product_id", "left_semi"), products, components, "request_id")
+        explode_demand(checks.where(F.col("opening").isNotNull()), products, components, "request_id")
         .join(stock.select("product_id"), "product_id", "left_semi")
         .join(keys, "request_id")
         .withColumn("fixed", F.lit(False))
@@ -209,69 +224,34 @@ def admit_in_order(
         )
     demand = materialize(demand)
 
-    with_items = items.select("request_id").distinct().withColumn("_has_items", F.lit(True))
-    status = materialize(
-        keys.join(unknown.withColumn("_unknown", F.lit(True)), "request_id", "left")
-        .join(with_items, "request_id", "left")
-        .select(
-            "request_id",
-            F.when(F.col("_unknown"), F.lit("R"))
-            .when(F.col("_has_items").isNull(), F.lit("A"))
-            .otherwise(F.lit("U"))
-            .alias("status"),
+    def with_all(decided: DataFrame) -> DataFrame:
+        # Requests without items pass: an empty order takes nothing and fails nothing.
+        return keys.select("request_id").join(decided, "request_id", "left").select(
+            "request_id", F.coalesce("accepted", F.lit(True)).alias("accepted"), "reason"
         )
-    )
-    known_checks = checks.where(F.col("opening").isNotNull()).select("request_id", "product_id", "quantity", "opening")
-    undecided = status.where(F.col("status") == "U").count()
-    while undecided > 0:
-        bounds = _demand_with_bounds(demand, status)
-        judged = (
-            known_checks.join(status.where(F.col("status") == "U"), "request_id", "left_semi")
-            .join(bounds, ["request_id", "product_id"], "left")
-            .groupBy("request_id")
-            .agg(
-                F.bool_and(F.col("quantity") <= F.col("opening") - F.col("taken") - F.col("maybe_taken")).alias("_sure_ok"),
-                F.bool_or(F.col("quantity") > F.col("opening") - F.col("taken") - F.col("maybe_returned")).alias("_sure_bad"),
-            )
-        )
-        decided = judged.select(
-            "request_id",
-            F.when(F.col("_sure_ok"), F.lit("A")).when(F.col("_sure_bad"), F.lit("R")).alias("_new"),
-        )
-        status = materialize(
-            status.join(decided, "request_id", "left").select(
-                "request_id",
-                F.when(F.col("status") == "U", F.coalesce(F.col("_new"), F.lit("U"))).otherwise(F.col("status")).alias("status"),
-            )
-        )
-        left = status.where(F.col("status") == "U").count()
-        if left >= undecided:
-            raise RuntimeError("stock admission made no progress in a round")
-        log.info("stock admission round: %d requests still undecided", left)
-        undecided = left
-
-    # Reasons, from the final decisions: the first failing item in list order.
-    final = _demand_with_bounds(demand, status).select("request_id", "product_id", "taken")
-    item_checks = checks.join(final, ["request_id", "product_id"], "left").select(
-        "request_id",
-        "item_pos",
-        F.when(F.col("opening").isNull(), F.lit(UNKNOWN_PRODUCT))
-        .when(F.col("quantity") > F.col("opening") - F.coalesce(F.col("taken"), F.lit(0)), F.lit(SHORT_STOCK))
-        .alias("_fail"),
-    )
-    first_fail = item_checks.where(F.col("_fail").isNotNull()).groupBy("request_id").agg(
-        F.min_by("_fail", "item_pos").alias("reason")
-    )
-    return (
-        keys.select("request_id")
-        .join(status, "request_id", "left")
-        .join(first_fail, "request_id", "left")
-        .select(
-            "request_id",
-            (F.col("status") == "A").alias("accepted"),
-            F.when(F.col("status") != "A", F.col("reason")).alias("reason"),
+
+    status = materialize(with_all(_decide(checks, None)))
+    rounds = 0
+    while True:
+        rounds += 1
+        previous = status.select("request_id", F.col("accepted").alias("_was"))
+        fresh = (
+            with_all(_decide(checks, _taken_before(demand, status.select("request_id", "accepted"))))
+            .join(previous, "request_id")
+            .withColumn("_changed", F.col("accepted") != F.col("_was"))
+            .drop("_was")
+            .persist()
         )
-    )
+        changed = fresh.where("_changed").count()
+        status.unpersist()
+        status = fresh.drop("_changed")
+        if rounds % 8 == 0:
+            # A reliable checkpoint now and then keeps the plan short; cached rounds in
+            # between are recomputed from it if an executor is lost.
+            status = materialize(status)
+        log.info("stock admission round %d: %d decisions changed", rounds, changed)
+        if not changed:
+            return status
 
 
 def accepted_demand(
