@@ -147,31 +147,54 @@ def explode_bundles(lines: DataFrame, products: DataFrame, components: DataFrame
 # --------------------------------------------------------------------------- admission
 
 
-def _taken_before(demand: DataFrame, status: DataFrame) -> DataFrame:
-    """Stock taken from each (request, product) by earlier accepted requests and movements."""
-    s = demand.join(status, "request_id", "left")
-    accepted = F.when(F.col("fixed") | F.col("accepted"), F.col("demand")).otherwise(F.lit(0))
-    w = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    sums = s.select(
-        "request_id", "product_id", "fixed", F.coalesce(F.sum(accepted).over(w), F.lit(0).cast(QTY)).alias("taken")
-    )
-    return sums.where(~F.col("fixed")).drop("fixed")
-
-
-def _decide(checks: DataFrame, taken: DataFrame | None) -> DataFrame:
-    """Per request: accepted, and the first failing item's reason, given stock taken before it."""
-    joined = checks if taken is None else checks.join(taken, ["request_id", "product_id"], "left")
-    before = F.col("opening") - (F.coalesce(F.col("taken"), F.lit(0)) if taken is not None else F.lit(0))
-    fail = (
-        F.when(F.col("opening").isNull(), F.lit(UNKNOWN_PRODUCT))
-        .when(F.col("quantity") > before, F.lit(SHORT_STOCK))
-    )
-    per = (
-        joined.select("request_id", "item_pos", fail.alias("_fail"))
-        .groupBy("request_id")
-        .agg(F.min_by(F.col("_fail"), F.when(F.col("_fail").isNotNull(), F.col("item_pos"))).alias("reason"))
-    )
-    return per.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
+#: Requests per admission chunk: each chunk is folded in one task, so this bounds
+#: what a single task holds whatever the data volume.
+CHUNK_REQUESTS = 200_000
+
+_FOLD_INPUT = (
+    "chunk int, row_type string, request_id long, seq long, item_pos int, product_id long, "
+    "quantity decimal(18,3), demand decimal(18,3), start decimal(28,3)"
+)
+_FOLD_OUTPUT = "request_id long, accepted boolean, reason string"
+
+
+def _fold_chunk(pdf):
+    """Sequential admission of one chunk from its boundary stock (pandas in, pandas out)."""
+    import pandas as pd
+
+    stock = {}
+    for p, v in zip(pdf.loc[pdf.row_type == "start", "product_id"], pdf.loc[pdf.row_type == "start", "start"]):
+        stock[int(p)] = v
+    checks: dict[int, list] = {}
+    demand: dict[int, list] = {}
+    for r in pdf.itertuples(index=False):
+        if r.row_type == "item":
+            checks.setdefault(int(r.request_id), []).append((r.item_pos, r.product_id, r.quantity))
+        elif r.row_type == "demand":
+            demand.setdefault(int(r.request_id), []).append((int(r.product_id), r.demand))
+    events = pdf.loc[pdf.row_type.isin(["request", "move"]), ["row_type", "seq", "request_id", "product_id", "demand"]]
+    out = []
+    for r in events.sort_values("seq", kind="stable").itertuples(index=False):
+        if r.row_type == "move":
+            key = int(r.product_id)
+            if key in stock:
+                stock[key] = stock[key] - r.demand
+            continue
+        rid = int(r.request_id)
+        reason = None
+        for _, pid, q in sorted(checks.get(rid, []), key=lambda c: c[0]):
+            if pd.isna(pid) or int(pid) not in stock:
+                reason = "unknown_product"
+                break
+            if q > stock[int(pid)]:
+                reason = "short_stock"
+                break
+        if reason is None:
+            for pid, d in demand.get(rid, []):
+                if pid in stock:
+                    stock[pid] = stock[pid] - d
+        out.append((rid, reason is None, reason))
+    return pd.DataFrame(out, columns=["request_id", "accepted", "reason"])
 
 
 def admit_in_order(
@@ -180,8 +203,9 @@ def admit_in_order(
     products: DataFrame,
     components: DataFrame,
     movements: DataFrame | None = None,
+    chunk_requests: int = CHUNK_REQUESTS,
 ) -> DataFrame:
-    """Sequential all-or-nothing stock admission, computed as a set-based fixed point.
+    """Sequential all-or-nothing stock admission, in bounded chunks folded in parallel.
 
     ``requests``: request_id, seq. ``items``: request_id, item_pos, product_id,
     quantity (checked items; quantities non-negative). ``movements`` (optional):
@@ -192,66 +216,88 @@ def admit_in_order(
     accepted requests (equal passes); the first failing item rejects the request,
     which then takes nothing. Returns request_id, accepted, reason.
 
-    Every round re-decides all requests from the previous round's decisions of the
-    requests before them (a window sum per product in seq order), starting from the
-    check against opening stock alone. When a round changes nothing, each decision
-    equals the check given the decisions before it, which by induction over seq is
-    the sequential answer; round k fixes at least the first k requests for good, so
-    the iteration always ends and needs no cap.
+    Requests are cut into consecutive seq ranges of about ``chunk_requests`` each.
+    Every round folds all chunks in parallel, each sequentially from its boundary
+    stock: opening stock less the demand the previous round accepted in earlier
+    chunks (plus earlier movements). When a round changes no decision, every chunk
+    started from its true stock, which by induction over the chunks is the
+    sequential answer; round k settles at least the first k chunks, so the
+    iteration ends without a cap, and within a chunk contention costs no rounds.
     """
+    spark = requests.sparkSession
     stock = products.select(F.col("id").alias("product_id"), F.col("current_stock").alias("opening"))
-    keys = requests.select("request_id", "seq")
-    checks = materialize(
-        items.join(keys.select("request_id"), "request_id", "left_semi")
-        .join(stock, "product_id", "left")
-        .select("request_id", "item_pos", "product_id", "quantity", "opening")
-    )
+    n = requests.count()
+    chunks = max(1, -(-n // chunk_requests))
+    bounds = requests.approxQuantile("seq", [i / chunks for i in range(1, chunks)], 1.0 / (4 * chunks)) if chunks > 1 else []
+    edges = F.array(*[F.lit(int(b)).cast("long") for b in bounds]) if bounds else F.array().cast("array<long>")
+    chunk_of = F.size(F.filter(edges, lambda e: e < F.col("seq"))).cast("int")
+
+    keys = requests.select("request_id", "seq").withColumn("chunk", chunk_of)
+    checks = items.join(keys.select("request_id"), "request_id", "left_semi")
     demand = (
-        explode_demand(checks.where(F.col("opening").isNotNull()), products, components, "request_id")
+        explode_demand(checks.join(stock.select("product_id"), "product_id", "left_semi"), products, components, "request_id")
         .join(stock.select("product_id"), "product_id", "left_semi")
         .join(keys, "request_id")
-        .withColumn("fixed", F.lit(False))
     )
+    moves = None
     if movements is not None:
-        demand = demand.unionByName(
-            movements.select(
-                F.lit(None).cast("long").alias("request_id"),
-                "product_id",
-                (-F.col("delta")).cast(QTY).alias("demand"),
-                "seq",
-                F.lit(True).alias("fixed"),
-            )
-        )
-    demand = materialize(demand)
-
-    def with_all(decided: DataFrame) -> DataFrame:
-        # Requests without items pass: an empty order takes nothing and fails nothing.
-        return keys.select("request_id").join(decided, "request_id", "left").select(
-            "request_id", F.coalesce("accepted", F.lit(True)).alias("accepted"), "reason"
+        moves = movements.join(stock.select("product_id"), "product_id", "left_semi").select(
+            "seq", "product_id", (-F.col("delta")).cast(QTY).alias("demand")
+        ).withColumn("chunk", chunk_of)
+    parts = [
+        keys.select("chunk", F.lit("request").alias("row_type"), "request_id", "seq"),
+        checks.join(keys, "request_id").select(
+            "chunk", F.lit("item").alias("row_type"), "request_id", "seq", "item_pos", "product_id", "quantity"
+        ),
+        demand.select("chunk", F.lit("demand").alias("row_type"), "request_id", "seq", "product_id", "demand"),
+    ]
+    if moves is not None:
+        parts.append(moves.select("chunk", F.lit("move").alias("row_type"), "seq", "product_id", "demand"))
+    fold_rows = parts[0]
+    for part in parts[1:]:
+        fold_rows = fold_rows.unionByName(part, allowMissingColumns=True)
+    fold_rows = materialize(fold_rows.select(*[c.split()[0] for c in _FOLD_INPUT.split(", ") if c.split()[0] != "start"]))
+
+    # Net stock change per (chunk, product) given decisions; movements always count.
+    def boundaries(decisions: DataFrame | None) -> DataFrame:
+        d = demand if decisions is None else demand.join(decisions.where("accepted").select("request_id"), "request_id", "left_semi")
+        taken = d.select("chunk", "product_id", (-F.col("demand")).alias("net"))
+        if moves is not None:
+            taken = taken.unionByName(moves.select("chunk", "product_id", (-F.col("demand")).alias("net")))
+        per = taken.groupBy("chunk", "product_id").agg(F.sum("net").alias("net"))
+        touched = fold_rows.where(F.col("row_type").isin("item", "demand", "move")).select("chunk", "product_id").distinct()
+        rows = touched.join(per, ["chunk", "product_id"], "full").fillna(0, subset=["net"])
+        w = Window.partitionBy("product_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        start = rows.withColumn("_before", F.coalesce(F.sum("net").over(w), F.lit(0))).join(stock, "product_id")
+        return start.select(
+            "chunk", F.lit("start").alias("row_type"), "product_id",
+            (F.col("opening") + F.col("_before")).cast("decimal(28,3)").alias("start"),
         )
 
-    status = materialize(with_all(_decide(checks, None)))
+    decisions = None
     rounds = 0
     while True:
         rounds += 1
-        previous = status.select("request_id", F.col("accepted").alias("_was"))
-        fresh = (
-            with_all(_decide(checks, _taken_before(demand, status.select("request_id", "accepted"))))
-            .join(previous, "request_id")
-            .withColumn("_changed", F.col("accepted") != F.col("_was"))
-            .drop("_was")
-            .persist()
-        )
-        changed = fresh.where("_changed").count()
-        status.unpersist()
-        status = fresh.drop("_changed")
-        if rounds % 8 == 0:
-            # A reliable checkpoint now and then keeps the plan short; cached rounds in
-            # between are recomputed from it if an executor is lost.
-            status = materialize(status)
-        log.info("stock admission round %d: %d decisions changed", rounds, changed)
+        rows = fold_rows.unionByName(boundaries(decisions), allowMissingColumns=True)
+        fresh = rows.groupBy("chunk").applyInPandas(_fold_chunk, _FOLD_OUTPUT)
+        if decisions is None:
+            fresh = materialize(fresh)
+            changed = chunks > 1
+        else:
+            fresh = materialize(fresh)
+            changed = (
+                fresh.join(decisions.select("request_id", F.col("accepted").alias("_was")), "request_id")
+                .where(F.col("accepted") != F.col("_was"))
+                .limit(1)
+                .count()
+                > 0
+            )
+        decisions = fresh
+        log.info("stock admission round %d over %d chunks: %s", rounds, chunks, "changed" if changed else "stable")
         if not changed:
-            return status
+            return keys.select("request_id").join(decisions, "request_id", "left").select(
+                "request_id", F.coalesce("accepted", F.lit(True)).alias("accepted"), "reason"
+            )
 
 
 def accepted_demand(

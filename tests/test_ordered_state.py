@@ -42,3 +42,20 @@ def test_admission_matches_sequential_model(spark, scale):
     want = models.admit_orders(folder)
     got = {r["request_id"]: (r["accepted"], r["reason"]) for r in orders.admit_orders(spark, folder).collect()}
     assert got == want
+
+
+def test_admission_in_many_chunks_matches_sequential_model(spark):
+    """Small chunks force boundary stock to flow between chunks over several rounds."""
+    from roastline.operators.orders import admit_in_order
+    from roastline.plans.orders import Submissions
+    from roastline.sources.tables import ShopTables
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/sf0.01"
+    t = ShopTables(spark, folder)
+    s = Submissions(t)
+    population = s.admissible()
+    items = s.items.join(population.select("request_id"), "request_id", "left_semi")
+    got = admit_in_order(population, items, t.finished_products, t.gift_box_items, chunk_requests=97)
+    want = models.admit_orders(folder)
+    assert {r["request_id"]: (r["accepted"], r["reason"]) for r in got.collect()} == want
