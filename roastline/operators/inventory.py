@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 )
 
 from roastline.functions.columns import between_dates, with_position
+from roastline.functions.shipping import ship_package
 from roastline.sources.schemas import AMOUNT, QTY
 
 #: Smallest quantity suggested when a material is below its safety stock.
@@ -196,6 +197,7 @@ def material_events(materials: DataFrame, receipts: DataFrame, batches: DataFram
 def fold_ledger(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Replay events per material in seq order: stock before/after, cost after, acceptance."""
     spark = events.sparkSession
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = events.repartition(n, "material_id").sortWithinPartitions("material_id", "seq")
     return ordered.mapInPandas(_fold_partition, _FOLD_OUT)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roastline.functions.columns import between_dates, money, with_position
+from roastline.functions.shipping import ship_package
 from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, MONEY, QTY
 
@@ -224,7 +225,7 @@ def admit_in_order(
     sequential answer; round k settles at least the first k chunks, so the
     iteration ends without a cap, and within a chunk contention costs no rounds.
     """
-    spark = requests.sparkSession
+    ship_package(requests.sparkSession)
     stock = products.select(F.col("id").alias("product_id"), F.col("current_stock").alias("opening"))
     n = requests.count()
     chunks = max(1, -(-n // chunk_requests))
