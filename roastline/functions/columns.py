@@ -5,7 +5,6 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
-import re
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -120,5 +119,14 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return out.drop("_part", "_row", "_first", "_before")
 
 
-def snake(text: str) -> str:
-    return re.sub(r"[^0-9a-zA-Z]+", "_", text).strip("_").lower()
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row table beside every row of ``df``.
+
+    The one-row side is broadcast; its size is one row whatever the data volume.
+    """
+    key = "_one_row_key"
+    return (
+        df.withColumn(key, F.lit(1))
+        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+        .drop(key)
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastline.functions.columns import between_dates, month_of, plain_decimal, with_position
+from roastline.functions.columns import attach_one_row, between_dates, month_of, plain_decimal, with_position
 from roastline.sources.changes import effective_changes, field, last_per_target, parsed_changes
 from roastline.sources.schemas import AMOUNT, DAILY_PAY, MONEY, QTY, RATE
 
@@ -63,7 +63,7 @@ def resolve_pay_rates(config: DataFrame) -> DataFrame:
 
 def with_rates(df: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach the one-row rate table to every row (a broadcast of exactly one row)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(rates.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    return attach_one_row(df, rates)
 
 
 def upsert_pay_config(config: DataFrame, changes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roastline.functions.columns import (
+    attach_one_row,
     loss_band,
     loss_rate,
     loss_weight,
@@ -37,10 +38,10 @@ def _on_or_after(c: Column, as_of: str, days: int) -> Column:
 
 def _one_row_join(frames: list[DataFrame]) -> DataFrame:
     """Put one-row aggregates side by side (each input has exactly one row)."""
-    out = frames[0].withColumn("_k", F.lit(1))
+    out = frames[0]
     for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("_k", F.lit(1))), "_k")
-    return out.drop("_k")
+        out = attach_one_row(out, f)
+    return out
 
 
 def _channel_sums(amount: Column, order_type: Column) -> list[Column]:
