@@ -6,11 +6,10 @@ lowers stock without touching cost, and a batch is rejected when stock is short.
 A cumulative weighted mean is wrong as soon as a batch falls between receipts, and a
 rejected batch changes every later balance, so a window sum is wrong too.
 
-The ledger is therefore a fold per material in posting (``seq``) order. Materials are
-independent: events are hash-partitioned by material, sorted by (material, seq)
-inside each partition by Spark's external sort, and folded by ``mapInPandas`` while
-streaming through the sorted rows, so memory holds one material's running state and
-never a whole group. Stock is carried as exact integer thousandths of a jin.
+The ledger is therefore a fold per material in posting (``seq``) order, cut into
+bounded chunks so that a material holding a large share of all events still spreads
+over many tasks (see ``fold_ledger``). Stock is carried as exact integer thousandths
+of a jin.
 """
 
 from __future__ import annotations
@@ -21,16 +20,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.window import Window
 
 from roastline.functions.columns import between_dates, with_position
 from roastline.functions.shipping import ship_package
+from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, QTY
 
 #: Smallest quantity suggested when a material is below its safety stock.
@@ -38,20 +32,6 @@ MIN_SUGGESTED_QUANTITY = 20
 
 RECEIPT, BATCH = 0, 1
 
-_FOLD_OUT = StructType(
-    [
-        StructField("event_id", LongType()),
-        StructField("kind", LongType()),
-        StructField("material_id", LongType()),
-        StructField("seq", LongType()),
-        StructField("stock_before_milli", LongType()),
-        StructField("stock_after_milli", LongType()),
-        StructField("cost_after", DoubleType()),
-        StructField("accepted", BooleanType()),
-    ]
-)
-
-
 def receipt_checks(receipts: DataFrame, materials: DataFrame) -> DataFrame:
     """Receipts with ``valid``: quantity above 0, a unit price, and a known material."""
     known = materials.select(F.col("id").alias("material_id"), F.lit(True).alias("_known"))
@@ -118,54 +98,79 @@ def list_receipts(
 # --------------------------------------------------------------------------- ledger fold
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold events sorted by (material_id, seq); state carries across Arrow batches."""
-    current = None
-    stock = 0
-    cost = 0.0
-    for pdf in batches:
-        n = len(pdf)
-        mat = pdf["material_id"].to_numpy()
-        kind = pdf["kind"].to_numpy()
-        qty = pdf["qty_milli"].to_numpy()
-        price = pdf["price"].to_numpy(dtype="float64", na_value=0.0)
-        open_stock = pdf["open_milli"].to_numpy()
-        open_cost = pdf["open_cost"].to_numpy(dtype="float64", na_value=0.0)
-        before = np.empty(n, dtype="int64")
-        after = np.empty(n, dtype="int64")
-        cost_out = np.empty(n, dtype="float64")
-        accepted = np.empty(n, dtype="bool")
-        for i in range(n):
-            m = mat[i]
-            if m != current:
-                current, stock, cost = m, int(open_stock[i]), float(open_cost[i])
-            before[i] = stock
-            q = int(qty[i])
-            if kind[i] == RECEIPT:
-                new_stock = stock + q
-                if new_stock > 0:
-                    cost = (stock / 1000.0 * cost + q / 1000.0 * price[i]) / (new_stock / 1000.0)
-                stock = new_stock
-                accepted[i] = True
-            elif stock >= q:
-                stock -= q
-                accepted[i] = True
-            else:
-                accepted[i] = False
-            after[i] = stock
-            cost_out[i] = cost
-        yield pd.DataFrame(
-            {
-                "event_id": pdf["event_id"].to_numpy(),
-                "kind": kind.astype("int64"),
-                "material_id": mat,
-                "seq": pdf["seq"].to_numpy(),
-                "stock_before_milli": before,
-                "stock_after_milli": after,
-                "cost_after": cost_out,
-                "accepted": accepted,
-            }
-        )
+#: Events per ledger chunk: a chunk is one material's events within one seq range,
+#: folded in one task, so this bounds a task whatever share one material holds.
+CHUNK_EVENTS = 1_000_000
+
+_CHUNK_OUT = (
+    "event_id long, kind long, material_id long, bucket int, seq long, stock_before_milli long, "
+    "stock_after_milli long, accepted boolean, cost_a double, cost_b double"
+)
+
+
+def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold one chunk in seq order from its start stock.
+
+    Stock is exact (integer thousandths). Cost after each event is returned as the
+    affine map of the chunk's start cost, ``cost = cost_a * start_cost + cost_b``:
+    a receipt maps c to (s*c + q*p) / (s+q) when the new stock is positive, and
+    nothing else changes cost.
+    """
+    pdf = pdf.sort_values("seq", kind="stable")
+    n = len(pdf)
+    kind = pdf["kind"].to_numpy()
+    qty = pdf["qty_milli"].to_numpy()
+    price = pdf["price"].to_numpy(dtype="float64", na_value=0.0)
+    stock = int(pdf["start_milli"].iloc[0])
+    before = np.empty(n, dtype="int64")
+    after = np.empty(n, dtype="int64")
+    accepted = np.empty(n, dtype="bool")
+    ca = np.empty(n, dtype="float64")
+    cb = np.empty(n, dtype="float64")
+    a, b = 1.0, 0.0
+    for i in range(n):
+        before[i] = stock
+        q = int(qty[i])
+        if kind[i] == RECEIPT:
+            new_stock = stock + q
+            if new_stock > 0:
+                alpha = (stock / 1000.0) / (new_stock / 1000.0)
+                beta = (q / 1000.0 * price[i]) / (new_stock / 1000.0)
+                a, b = alpha * a, alpha * b + beta
+            stock = new_stock
+            accepted[i] = True
+        elif stock >= q:
+            stock -= q
+            accepted[i] = True
+        else:
+            accepted[i] = False
+        after[i] = stock
+        ca[i], cb[i] = a, b
+    return pd.DataFrame(
+        {
+            "event_id": pdf["event_id"].to_numpy(),
+            "kind": kind.astype("int64"),
+            "material_id": pdf["material_id"].to_numpy(),
+            "bucket": pdf["bucket"].to_numpy(),
+            "seq": pdf["seq"].to_numpy(),
+            "stock_before_milli": before,
+            "stock_after_milli": after,
+            "accepted": accepted,
+            "cost_a": ca,
+            "cost_b": cb,
+        }
+    )
+
+
+def _start_costs(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Start cost of each chunk of one material: compose the chunks' maps in seq order."""
+    pdf = pdf.sort_values("bucket")
+    c = float(pdf["open_cost"].iloc[0])
+    out = []
+    for bucket, a, b in zip(pdf["bucket"], pdf["end_a"], pdf["end_b"]):
+        out.append((int(pdf["material_id"].iloc[0]), int(bucket), c))
+        c = a * c + b
+    return pd.DataFrame(out, columns=["material_id", "bucket", "start_cost"])
 
 
 def material_events(materials: DataFrame, receipts: DataFrame, batches: DataFrame) -> DataFrame:
@@ -194,13 +199,84 @@ def material_events(materials: DataFrame, receipts: DataFrame, batches: DataFram
     return r.unionByName(b).join(opening, "material_id")
 
 
-def fold_ledger(events: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Replay events per material in seq order: stock before/after, cost after, acceptance."""
+def _chunk_starts(nets: DataFrame, opening: DataFrame) -> DataFrame:
+    """Start stock of each (material, bucket): opening plus the net of earlier buckets.
+
+    The window holds one row per bucket of a material, so its size is the bucket
+    count, not the material's event count.
+    """
+    w = Window.partitionBy("material_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return nets.join(opening, "material_id").select(
+        "material_id",
+        "bucket",
+        (F.col("open_milli") + F.coalesce(F.sum("net").over(w), F.lit(0))).cast("long").alias("start_milli"),
+    )
+
+
+def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
+    """Replay events per material in seq order: stock before/after, cost after, acceptance.
+
+    Events are cut into chunks of one material and one global seq range (about
+    ``chunk_events`` events per range), so a busy material spreads over many tasks.
+    Stock: every round folds all chunks in parallel from their start stock; the
+    first round assumes no batch is rejected, later rounds start each chunk from the
+    previous round's net of the earlier chunks, until the start stocks stop
+    changing; then every chunk started from its true stock (by induction over the
+    chunks), which is the sequential answer. Cost: each chunk returns its cost as an
+    affine map of its start cost, and each material composes its chunks' maps in
+    order, one row per chunk.
+    """
     spark = events.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = events.repartition(n, "material_id").sortWithinPartitions("material_id", "seq")
-    return ordered.mapInPandas(_fold_partition, _FOLD_OUT)
+    n = events.count()
+    buckets = max(1, -(-n // chunk_events))
+    edges = events.approxQuantile("seq", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets)) if buckets > 1 else []
+    edge_col = F.array(*[F.lit(int(e)).cast("long") for e in edges]) if edges else F.array().cast("array<long>")
+    ev = materialize(events.withColumn("bucket", F.size(F.filter(edge_col, lambda e: e < F.col("seq"))).cast("int")))
+    opening = ev.groupBy("material_id").agg(F.first("open_milli").alias("open_milli"), F.first("open_cost").alias("open_cost"))
+    signed = F.when(F.col("kind") == RECEIPT, F.col("qty_milli")).otherwise(-F.col("qty_milli"))
+    nets = ev.groupBy("material_id", "bucket").agg(F.sum(signed).alias("net"))
+    starts = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
+    rounds = 0
+    while True:
+        rounds += 1
+        folded = materialize(
+            ev.drop("open_milli", "open_cost")
+            .join(starts, ["material_id", "bucket"])
+            .groupBy("material_id", "bucket")
+            .applyInPandas(_fold_chunk, _CHUNK_OUT)
+        )
+        if buckets == 1:
+            break
+        nets = folded.groupBy("material_id", "bucket").agg(
+            F.sum(F.col("stock_after_milli") - F.col("stock_before_milli")).alias("net")
+        )
+        fresh = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
+        changed = (
+            fresh.join(starts.withColumnRenamed("start_milli", "_was"), ["material_id", "bucket"])
+            .where(F.col("start_milli") != F.col("_was"))
+            .limit(1)
+            .count()
+        )
+        starts = fresh
+        if not changed:
+            break
+    ends = folded.groupBy("material_id", "bucket").agg(
+        F.max_by(F.struct(F.col("cost_a").alias("end_a"), F.col("cost_b").alias("end_b")), "seq").alias("_e")
+    ).select("material_id", "bucket", "_e.*").join(opening.select("material_id", "open_cost"), "material_id")
+    start_costs = ends.groupBy("material_id").applyInPandas(
+        _start_costs, "material_id long, bucket int, start_cost double"
+    )
+    return folded.join(start_costs, ["material_id", "bucket"]).select(
+        "event_id",
+        "kind",
+        "material_id",
+        "seq",
+        "stock_before_milli",
+        "stock_after_milli",
+        (F.col("cost_a") * F.col("start_cost") + F.col("cost_b")).alias("cost_after"),
+        "accepted",
+    )
 
 
 def _milli_to_qty(c: str):

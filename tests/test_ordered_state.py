@@ -59,3 +59,26 @@ def test_admission_in_many_chunks_matches_sequential_model(spark):
     got = admit_in_order(population, items, t.finished_products, t.gift_box_items, chunk_requests=97)
     want = models.admit_orders(folder)
     assert {r["request_id"]: (r["accepted"], r["reason"]) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ledger_in_many_chunks_matches_sequential_replay(spark, scale):
+    """Small chunks spread each material over many tasks and need several rounds."""
+    from roastline.operators import inventory as ops
+    from roastline.sources.tables import ShopTables
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    t = ShopTables(spark, folder)
+    state, receipts, batches = models.material_ledger(folder)
+    events = ops.fold_ledger(ops.material_events(t.raw_materials, t.material_receipts, t.roasting_batches), chunk_events=300)
+    rows = {r["event_id"] * 2 + r["kind"]: r for r in events.collect()}
+    for rid, (_, stock, cost) in receipts.items():
+        r = rows[rid * 2 + ops.RECEIPT]
+        assert r["stock_after_milli"] == int(stock * 1000), rid
+        assert math.isclose(r["cost_after"], cost, rel_tol=1e-9), rid
+    for bid, (before, ok) in batches.items():
+        if before is None:
+            continue
+        r = rows[bid * 2 + ops.BATCH]
+        assert (r["stock_before_milli"], r["accepted"]) == (int(before * 1000), ok), bid
