@@ -108,69 +108,77 @@ _CHUNK_OUT = (
 )
 
 
-def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one chunk in seq order from its start stock.
+def _fold_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold chunks arriving sorted by (material, bucket, seq); a new chunk starts from its start stock.
 
     Stock is exact (integer thousandths). Cost after each event is returned as the
     affine map of the chunk's start cost, ``cost = cost_a * start_cost + cost_b``:
     a receipt maps c to (s*c + q*p) / (s+q) when the new stock is positive, and
-    nothing else changes cost.
+    nothing else changes cost. Only the running state of the current chunk is held.
     """
-    pdf = pdf.sort_values("seq", kind="stable")
-    n = len(pdf)
-    kind = pdf["kind"].to_numpy()
-    qty = pdf["qty_milli"].to_numpy()
-    price = pdf["price"].to_numpy(dtype="float64", na_value=0.0)
-    stock = int(pdf["start_milli"].iloc[0])
-    before = np.empty(n, dtype="int64")
-    after = np.empty(n, dtype="int64")
-    accepted = np.empty(n, dtype="bool")
-    ca = np.empty(n, dtype="float64")
-    cb = np.empty(n, dtype="float64")
-    a, b = 1.0, 0.0
-    for i in range(n):
-        before[i] = stock
-        q = int(qty[i])
-        if kind[i] == RECEIPT:
-            new_stock = stock + q
-            if new_stock > 0:
-                alpha = (stock / 1000.0) / (new_stock / 1000.0)
-                beta = (q / 1000.0 * price[i]) / (new_stock / 1000.0)
-                a, b = alpha * a, alpha * b + beta
-            stock = new_stock
-            accepted[i] = True
-        elif stock >= q:
-            stock -= q
-            accepted[i] = True
-        else:
-            accepted[i] = False
-        after[i] = stock
-        ca[i], cb[i] = a, b
-    return pd.DataFrame(
-        {
-            "event_id": pdf["event_id"].to_numpy(),
-            "kind": kind.astype("int64"),
-            "material_id": pdf["material_id"].to_numpy(),
-            "bucket": pdf["bucket"].to_numpy(),
-            "seq": pdf["seq"].to_numpy(),
-            "stock_before_milli": before,
-            "stock_after_milli": after,
-            "accepted": accepted,
-            "cost_a": ca,
-            "cost_b": cb,
-        }
-    )
+    current = None
+    stock, a, b = 0, 1.0, 0.0
+    for pdf in batches:
+        n = len(pdf)
+        mat = pdf["material_id"].to_numpy()
+        bucket = pdf["bucket"].to_numpy()
+        kind = pdf["kind"].to_numpy()
+        qty = pdf["qty_milli"].to_numpy()
+        price = pdf["price"].to_numpy(dtype="float64", na_value=0.0)
+        start = pdf["start_milli"].to_numpy()
+        before = np.empty(n, dtype="int64")
+        after = np.empty(n, dtype="int64")
+        accepted = np.empty(n, dtype="bool")
+        ca = np.empty(n, dtype="float64")
+        cb = np.empty(n, dtype="float64")
+        for i in range(n):
+            key = (mat[i], bucket[i])
+            if key != current:
+                current, stock, a, b = key, int(start[i]), 1.0, 0.0
+            before[i] = stock
+            q = int(qty[i])
+            if kind[i] == RECEIPT:
+                new_stock = stock + q
+                if new_stock > 0:
+                    alpha = (stock / 1000.0) / (new_stock / 1000.0)
+                    beta = (q / 1000.0 * price[i]) / (new_stock / 1000.0)
+                    a, b = alpha * a, alpha * b + beta
+                stock = new_stock
+                accepted[i] = True
+            elif stock >= q:
+                stock -= q
+                accepted[i] = True
+            else:
+                accepted[i] = False
+            after[i] = stock
+            ca[i], cb[i] = a, b
+        yield pd.DataFrame(
+            {
+                "event_id": pdf["event_id"].to_numpy(),
+                "kind": kind.astype("int64"),
+                "material_id": mat,
+                "bucket": bucket.astype("int32"),
+                "seq": pdf["seq"].to_numpy(),
+                "stock_before_milli": before,
+                "stock_after_milli": after,
+                "accepted": accepted,
+                "cost_a": ca,
+                "cost_b": cb,
+            }
+        )
 
 
-def _start_costs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Start cost of each chunk of one material: compose the chunks' maps in seq order."""
-    pdf = pdf.sort_values("bucket")
-    c = float(pdf["open_cost"].iloc[0])
-    out = []
-    for bucket, a, b in zip(pdf["bucket"], pdf["end_a"], pdf["end_b"]):
-        out.append((int(pdf["material_id"].iloc[0]), int(bucket), c))
-        c = a * c + b
-    return pd.DataFrame(out, columns=["material_id", "bucket", "start_cost"])
+def _start_costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Start cost of every chunk, from chunk maps sorted by (material, bucket)."""
+    current, c = None, 0.0
+    for pdf in batches:
+        rows = []
+        for m, bucket, a, b, c0 in zip(pdf["material_id"], pdf["bucket"], pdf["end_a"], pdf["end_b"], pdf["open_cost"]):
+            if m != current:
+                current, c = m, float(c0)
+            rows.append((int(m), int(bucket), c))
+            c = a * c + b
+        yield pd.DataFrame(rows, columns=["material_id", "bucket", "start_cost"]).astype({"bucket": "int32"})
 
 
 def material_events(materials: DataFrame, receipts: DataFrame, batches: DataFrame) -> DataFrame:
@@ -228,6 +236,7 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
     """
     spark = events.sparkSession
     ship_package(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = events.count()
     buckets = max(1, -(-n // chunk_events))
     edges = events.approxQuantile("seq", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets)) if buckets > 1 else []
@@ -243,8 +252,9 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
         folded = materialize(
             ev.drop("open_milli", "open_cost")
             .join(starts, ["material_id", "bucket"])
-            .groupBy("material_id", "bucket")
-            .applyInPandas(_fold_chunk, _CHUNK_OUT)
+            .repartition(parts, "material_id", "bucket")
+            .sortWithinPartitions("material_id", "bucket", "seq")
+            .mapInPandas(_fold_chunks, _CHUNK_OUT)
         )
         if buckets == 1:
             break
@@ -264,8 +274,10 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
     ends = folded.groupBy("material_id", "bucket").agg(
         F.max_by(F.struct(F.col("cost_a").alias("end_a"), F.col("cost_b").alias("end_b")), "seq").alias("_e")
     ).select("material_id", "bucket", "_e.*").join(opening.select("material_id", "open_cost"), "material_id")
-    start_costs = ends.groupBy("material_id").applyInPandas(
-        _start_costs, "material_id long, bucket int, start_cost double"
+    start_costs = (
+        ends.repartition(parts, "material_id")
+        .sortWithinPartitions("material_id", "bucket")
+        .mapInPandas(_start_costs, "material_id long, bucket int, start_cost double")
     )
     return folded.join(start_costs, ["material_id", "bucket"]).select(
         "event_id",
