@@ -91,7 +91,9 @@ def assign_order_numbers(new_orders: DataFrame, stored_orders: DataFrame) -> Dat
     ``new_orders`` has request_id and received_at. The sequence is zero-padded to at
     least four digits and widens past 9999, so numbers never collide.
     """
-    day_text = F.date_format(F.to_date(F.col("received_at")), "yyyyMMdd")
+    # The UTC calendar day of arrival, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
+    day_text = F.date_format(utc_day, "yyyyMMdd")
     stored_max = (
         stored_orders.where(F.col("order_no").rlike(r"^ORD[0-9]{9,}$"))
         .select(

@@ -59,3 +59,55 @@ FROM finished_products
 UNION ALL
 SELECT 'shop_orders', id, NULL, coalesce(member_level, 'normal') FROM shop_orders
 """
+
+
+VALIDATE_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM material_receipts),
+b AS (SELECT DISTINCT * FROM roasting_batches),
+shared AS (SELECT order_no FROM shop_orders GROUP BY order_no HAVING count(*) > 1),
+checked AS (
+  SELECT 'employees' AS table_name, id AS row_id,
+         [CASE WHEN coalesce(role NOT IN ('operator', 'salesperson', 'admin'), true) THEN 'enum:role' END] AS rs
+  FROM employees
+  UNION ALL
+  SELECT 'finished_products', id,
+         [CASE WHEN raw_material_id IS NOT NULL AND raw_material_id NOT IN (SELECT id FROM raw_materials)
+               THEN 'missing:raw_material_id' END]
+  FROM finished_products
+  UNION ALL
+  SELECT 'gift_box_items', id,
+         [CASE WHEN gift_box_id NOT IN (SELECT id FROM finished_products) THEN 'missing:gift_box_id' END,
+          CASE WHEN product_id NOT IN (SELECT id FROM finished_products) THEN 'missing:product_id' END]
+  FROM gift_box_items
+  UNION ALL
+  SELECT 'material_receipts', id,
+         [CASE WHEN quantity IS NULL THEN 'null:quantity' END,
+          CASE WHEN unit_price IS NULL THEN 'null:unit_price' END,
+          CASE WHEN material_id NOT IN (SELECT id FROM raw_materials) THEN 'missing:material_id' END,
+          CASE WHEN operator_id IS NOT NULL AND operator_id NOT IN (SELECT id FROM employees)
+               THEN 'missing:operator_id' END]
+  FROM r
+  UNION ALL
+  SELECT 'roasting_batches', id,
+         [CASE WHEN material_id NOT IN (SELECT id FROM raw_materials) THEN 'missing:material_id' END,
+          CASE WHEN product_id NOT IN (SELECT id FROM finished_products) THEN 'missing:product_id' END,
+          CASE WHEN operator_id NOT IN (SELECT id FROM employees) THEN 'missing:operator_id' END]
+  FROM b
+  UNION ALL
+  SELECT 'shop_orders', id,
+         [CASE WHEN order_no IN (SELECT order_no FROM shared) THEN 'duplicate:order_no' END,
+          CASE WHEN salesperson_id NOT IN (SELECT id FROM employees) THEN 'missing:salesperson_id' END]
+  FROM shop_orders
+  UNION ALL
+  SELECT 'order_lines', id,
+         [CASE WHEN product_id NOT IN (SELECT id FROM finished_products) THEN 'missing:product_id' END,
+          CASE WHEN order_id NOT IN (SELECT id FROM shop_orders) THEN 'missing:order_id' END]
+  FROM order_lines
+  UNION ALL
+  SELECT 'salary_rewards', id,
+         [CASE WHEN coalesce(reward_type NOT IN ('bonus', 'penalty'), true) THEN 'enum:reward_type' END,
+          CASE WHEN employee_id NOT IN (SELECT id FROM employees) THEN 'missing:employee_id' END]
+  FROM salary_rewards)
+SELECT table_name, row_id, list_sort(list_distinct(rs)) AS reasons
+FROM checked WHERE len(list_distinct(rs)) > 0
+"""
