@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from roastline.functions.columns import between_dates, with_position
 from roastline.functions.shipping import ship_package
-from roastline.functions.storage import materialize
+from roastline.functions.storage import keep, materialize
 from roastline.sources.schemas import AMOUNT, QTY
 
 #: Smallest quantity suggested when a material is below its safety stock.
@@ -241,11 +241,11 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
     buckets = max(1, -(-n // chunk_events))
     edges = events.approxQuantile("seq", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets)) if buckets > 1 else []
     edge_col = F.array(*[F.lit(int(e)).cast("long") for e in edges]) if edges else F.array().cast("array<long>")
-    ev = materialize(events.withColumn("bucket", F.size(F.filter(edge_col, lambda e: e < F.col("seq"))).cast("int")))
+    ev = keep(events.withColumn("bucket", F.size(F.filter(edge_col, lambda e: e < F.col("seq"))).cast("int")))
     opening = ev.groupBy("material_id").agg(F.first("open_milli").alias("open_milli"), F.first("open_cost").alias("open_cost"))
     signed = F.when(F.col("kind") == RECEIPT, F.col("qty_milli")).otherwise(-F.col("qty_milli"))
     nets = ev.groupBy("material_id", "bucket").agg(F.sum(signed).alias("net"))
-    starts = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
+    starts = keep(_chunk_starts(nets, opening.select("material_id", "open_milli")))
     rounds = 0
     while True:
         rounds += 1

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from roastline.functions.columns import between_dates, money, with_position
 from roastline.functions.shipping import ship_package
-from roastline.functions.storage import materialize
+from roastline.functions.storage import keep, materialize
 from roastline.sources.schemas import AMOUNT, MONEY, QTY
 
 #: Member discounts on loose retail products (silver 5% off, gold 10% off).
@@ -259,7 +259,7 @@ def admit_in_order(
     fold_rows = parts[0]
     for part in parts[1:]:
         fold_rows = fold_rows.unionByName(part, allowMissingColumns=True)
-    fold_rows = materialize(fold_rows.select(*[c.split()[0] for c in _FOLD_INPUT.split(", ") if c.split()[0] != "start"]))
+    fold_rows = keep(fold_rows.select(*[c.split()[0] for c in _FOLD_INPUT.split(", ") if c.split()[0] != "start"]))
 
     # Net stock change per (chunk, product) given decisions; movements always count.
     def boundaries(decisions: DataFrame | None) -> DataFrame:
