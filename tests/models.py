@@ -131,3 +131,88 @@ def admit_orders(folder: str) -> dict[int, tuple[bool, str | None]]:
                         if cid in stock:
                             stock[cid] -= q * cq
     return out
+
+
+def _header_ok(doc: dict) -> bool:
+    import datetime
+
+    try:
+        datetime.date.fromisoformat(str(doc.get("order_date")))
+        int(str(doc.get("salesperson_id")))
+    except (TypeError, ValueError):
+        return False
+    return True
+
+
+def product_stock(folder: str) -> dict[int, tuple]:
+    """Product stock with production, admitted sales and refunds interleaved by seq.
+
+    Returns product id -> (current_stock, produced, sold, returned).
+    """
+    products = {p["id"]: p for p in table(folder, "finished_products")}
+    stock = {k: p["current_stock"] for k, p in products.items()}
+    produced = {k: Decimal(0) for k in products}
+    sold = {k: Decimal(0) for k in products}
+    returned = {k: Decimal(0) for k in products}
+    comps: dict[int, list] = {}
+    for g in table(folder, "gift_box_items"):
+        comps.setdefault(g["gift_box_id"], []).append((g["product_id"], g["quantity"]))
+    stored_orders = {o["id"] for o in table(folder, "shop_orders")}
+    lines: dict[int, list] = {}
+    for line in table(folder, "order_lines"):
+        lines.setdefault(line["order_id"], []).append((line["product_id"], line["quantity"]))
+    _, _, batch_decisions = material_ledger(folder)
+
+    def take(pid, q, into):
+        if pid in stock:
+            stock[pid] -= q
+            into[pid] += q
+        if pid in products and products[pid]["is_gift_box"]:
+            for cid, cq in comps.get(pid, []):
+                if cid in stock:
+                    stock[cid] -= q * cq
+                    into[cid] += q * cq
+
+    def give(pid, q):
+        if pid in stock:
+            stock[pid] += q
+            returned[pid] += q
+        if pid in products and products[pid]["is_gift_box"]:
+            for cid, cq in comps.get(pid, []):
+                if cid in stock:
+                    stock[cid] += q * cq
+                    returned[cid] += q * cq
+
+    events = [(b["seq"], "batch", b) for b in once(table(folder, "roasting_batches"), "id")]
+    events += [(r["seq"], "request", r) for r in once(table(folder, "order_requests"), "request_id")]
+    refunded = set()
+    for _, kind, e in sorted(events, key=lambda x: x[0]):
+        if kind == "batch":
+            ok = batch_decisions.get(e["id"], (None, False))[1]
+            if ok and e["product_id"] in stock:
+                stock[e["product_id"]] += e["product_output"]
+                produced[e["product_id"]] += e["product_output"]
+        elif e["kind"] == "refund":
+            oid = e["order_id"]
+            if oid in stored_orders and oid not in refunded:
+                refunded.add(oid)
+                for pid, q in lines.get(oid, []):
+                    give(pid, q)
+        elif e["kind"] == "create":
+            doc, items = _items(e["body"])
+            if items is None or not _header_ok(doc):
+                continue
+            parsed = []
+            for it in items:
+                pid = it.get("product_id") if isinstance(it, dict) else None
+                q = _qty(it.get("quantity")) if isinstance(it, dict) else None
+                if pid is None or q is None or q < 0:
+                    parsed = None
+                    break
+                parsed.append((int(pid), q))
+            if parsed is None:
+                continue
+            if all(pid in stock and q <= stock[pid] for pid, q in parsed):
+                for pid, q in parsed:
+                    take(pid, q, sold)
+    return {k: (stock[k], produced[k], sold[k], returned[k]) for k in products}
