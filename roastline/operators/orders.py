@@ -103,11 +103,18 @@ def assign_order_numbers(new_orders: DataFrame, stored_orders: DataFrame) -> Dat
         .groupBy("_day")
         .agg(F.max("_suffix").alias("_offset"))
     )
-    w = Window.partitionBy("_day").orderBy("received_at", "request_id")
+    # A global range-sorted position, then the place within the day: no single task
+    # has to hold a whole (possibly very busy) day.
+    ranked = with_position(
+        new_orders.select("request_id", "received_at").withColumn("_day", day_text),
+        [F.col("_day").asc(), F.col("received_at").asc(), F.col("request_id").asc()],
+        name="_pos",
+    )
+    firsts = ranked.groupBy("_day").agg(F.min("_pos").alias("_first"))
     numbered = (
-        new_orders.withColumn("_day", day_text)
+        ranked.join(firsts, "_day")
         .join(stored_max, "_day", "left")
-        .withColumn("_n", F.row_number().over(w) + F.coalesce(F.col("_offset"), F.lit(0)))
+        .withColumn("_n", F.col("_pos") - F.col("_first") + 1 + F.coalesce(F.col("_offset"), F.lit(0)))
     )
     return numbered.select(
         "request_id",

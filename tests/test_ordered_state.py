@@ -82,3 +82,28 @@ def test_ledger_in_many_chunks_matches_sequential_replay(spark, scale):
             continue
         r = rows[bid * 2 + ops.BATCH]
         assert (r["stock_before_milli"], r["accepted"]) == (int(before * 1000), ok), bid
+
+
+def test_order_numbers_match_brute_force(spark, sf001):
+    """Per UTC arrival day, numbers continue after the day's largest stored suffix."""
+    import datetime
+
+    import pyarrow.parquet as pq
+
+    got = {r["request_id"]: r["order_no"] for r in orders.assign_order_numbers(spark, sf001).collect()}
+    largest: dict[str, int] = {}
+    for o in pq.read_table(f"{sf001}/shop_orders.parquet").to_pylist():
+        no = o["order_no"]
+        if no.startswith("ORD") and no[3:].isdigit() and len(no) >= 12:
+            largest[no[3:11]] = max(largest.get(no[3:11], 0), int(no[11:]))
+    built = {r["request_id"] for r in orders.build_orders(spark, sf001).collect()}
+    requests = models.once(pq.read_table(f"{sf001}/order_requests.parquet").to_pylist(), "request_id")
+    arrivals = sorted(
+        ((r["received_at"].astimezone(datetime.timezone.utc), r["request_id"]) for r in requests if r["request_id"] in built)
+    )
+    per_day: dict[str, int] = {}
+    for when, rid in arrivals:
+        day = when.strftime("%Y%m%d")
+        per_day[day] = per_day.get(day, 0) + 1
+        assert got[rid] == f"ORD{day}{per_day[day] + largest.get(day, 0):04d}"
+    assert len(set(got.values())) == len(got) == len(arrivals)
