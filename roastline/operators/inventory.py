@@ -435,3 +435,43 @@ def reorder(balances: DataFrame, as_of: str) -> DataFrame:
         "generated_date",
         "is_processed",
     )
+
+
+#: Runs of ASCII spaces, tabs and full-width (ideographic) spaces inside supplier names.
+SUPPLIER_SPACES = "[ \t　]+"
+
+
+def supplier_key(c):
+    """Supplier free text folded for grouping: spaces collapsed and trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(c, SUPPLIER_SPACES, " ")))
+
+
+def supplier_receipt_summary(receipts: DataFrame, materials: DataFrame) -> DataFrame:
+    """Valid receipts per supplier (case and spacing variants folded together).
+
+    Receipt count, quantity, value, the quantity-weighted unit price, the number of
+    distinct materials and the first and last inbound dates; receipts without a
+    supplier form one group.
+    """
+    valid = valid_receipts(receipts, materials).withColumn("supplier", supplier_key(F.col("supplier")))
+    per_material = valid.groupBy("supplier", "material_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("quantity").alias("_q"),
+        F.sum("total_price").alias("_v"),
+        F.min("inbound_date").alias("_first"),
+        F.max("inbound_date").alias("_last"),
+    )
+    per = per_material.groupBy("supplier").agg(
+        F.sum("_n").cast("bigint").alias("receipt_count"),
+        F.sum("_q").cast(QTY).alias("total_quantity"),
+        F.sum("_v").cast(AMOUNT).alias("total_value"),
+        F.count(F.lit(1)).alias("material_count"),
+        F.min("_first").alias("first_inbound_date"),
+        F.max("_last").alias("last_inbound_date"),
+    )
+    return per.withColumn(
+        "avg_unit_price", F.col("total_value").cast("double") / F.col("total_quantity").cast("double")
+    ).select(
+        "supplier", "receipt_count", "total_quantity", "total_value", "avg_unit_price",
+        "material_count", "first_inbound_date", "last_inbound_date",
+    )

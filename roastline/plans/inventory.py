@@ -160,3 +160,25 @@ SELECT d.roast_date, coalesce(s.n, 0) AS batch_count, coalesce(s.o, 0) AS total_
        coalesce(s.ops, 0) AS operator_count
 FROM d LEFT JOIN s USING (roast_date)
 """
+
+
+def supplier_receipt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid receipts per supplier, spelling variants of case and spacing folded."""
+    t = ShopTables(spark, tables_dir)
+    return inventory.supplier_receipt_summary(t.material_receipts, t.raw_materials)
+
+
+SUPPLIER_RECEIPT_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM material_receipts),
+v AS (
+  SELECT lower(trim(regexp_replace(r.supplier, '[ \t　]+', ' ', 'g'))) AS supplier_key,
+         r.material_id, r.quantity, r.unit_price, r.inbound_date
+  FROM r JOIN raw_materials m ON m.id = r.material_id
+  WHERE r.quantity > 0 AND r.unit_price IS NOT NULL)
+SELECT v.supplier_key AS supplier, count(*) AS receipt_count, sum(quantity) AS total_quantity,
+       sum(quantity * unit_price) AS total_value,
+       CAST(sum(quantity * unit_price) AS DOUBLE) / CAST(sum(quantity) AS DOUBLE) AS avg_unit_price,
+       count(DISTINCT material_id) AS material_count, min(inbound_date) AS first_inbound_date,
+       max(inbound_date) AS last_inbound_date
+FROM v GROUP BY v.supplier_key
+"""
