@@ -232,11 +232,11 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
     changing; then every chunk started from its true stock (by induction over the
     chunks), which is the sequential answer. Cost: each chunk returns its cost as an
     affine map of its start cost, and each material composes its chunks' maps in
-    order, one row per chunk.
+    order, one row per chunk. Partitions are clustered by column only, so adaptive
+    execution sizes them from the data instead of a fixed count.
     """
     spark = events.sparkSession
     ship_package(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = events.count()
     buckets = max(1, -(-n // chunk_events))
     edges = events.approxQuantile("seq", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets)) if buckets > 1 else []
@@ -252,7 +252,7 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
         folded = materialize(
             ev.drop("open_milli", "open_cost")
             .join(starts, ["material_id", "bucket"])
-            .repartition(parts, "material_id", "bucket")
+            .repartition("material_id", "bucket")
             .sortWithinPartitions("material_id", "bucket", "seq")
             .mapInPandas(_fold_chunks, _CHUNK_OUT)
         )
@@ -275,7 +275,7 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
         F.max_by(F.struct(F.col("cost_a").alias("end_a"), F.col("cost_b").alias("end_b")), "seq").alias("_e")
     ).select("material_id", "bucket", "_e.*").join(opening.select("material_id", "open_cost"), "material_id")
     start_costs = (
-        ends.repartition(parts, "material_id")
+        ends.repartition("material_id")
         .sortWithinPartitions("material_id", "bucket")
         .mapInPandas(_start_costs, "material_id long, bucket int, start_cost double")
     )
