@@ -5,7 +5,6 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ from roastline.sources.schemas import AMOUNT, MONEY, QTY, RATE
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def dec(value: str) -> Column:
-    """An exact decimal literal."""
-    return F.lit(Decimal(value))
-
-
 def money(c: Column) -> Column:
     """Round half-up to cents and type as money."""
     return F.round(c, 2).cast(MONEY)

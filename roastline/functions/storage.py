@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +38,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), "warehouse")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder name under the checkpoint folder for one job run."""
-    return os.path.join(checkpoint_dir(spark), "scratch", f"{label}-{uuid.uuid4().hex}")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint (survives executor loss)."""
     checkpoint_dir(df.sparkSession)

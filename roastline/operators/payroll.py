@@ -290,12 +290,6 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
-SETTLEMENT_COLUMNS = [
-    "settlement_month", "employee_id", "role", "base_salary", "piecework_pay", "total_commission",
-    "total_bonus", "total_penalty", "total_output", "total_sales", "gross_salary",
-]
-
-
 def monthly_settlement(employees: DataFrame, summary: DataFrame, reward_totals: DataFrame, months: list[str]) -> DataFrame:
     """Gross pay per month for every currently active employee, idle staff included.
 

@@ -7,8 +7,6 @@ needs, and only then regroups by the dimension's id where the report asks for it
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -419,8 +417,3 @@ def operator_performance(batches: DataFrame, employees: DataFrame) -> DataFrame:
 def loss_rate_bands(batches: DataFrame) -> DataFrame:
     rate = loss_rate(F.col("material_used"), F.col("product_output"))
     return batches.select("id", rate.alias("loss_rate")).withColumn("band", loss_band(F.col("loss_rate")))
-
-
-def today_utc() -> str:
-    """Today's UTC date, for callers that want the dashboard of the current day."""
-    return dt.datetime.now(dt.timezone.utc).date().isoformat()

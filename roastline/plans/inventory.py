@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roastline.operators import inventory, production, reports
 from roastline.sources.tables import ShopTables
+from roastline.sources.writers import read_written, write_table
 
 AS_OF = "2025-12-31"
 MONTH_START, MONTH_END = "2025-12-01", "2025-12-31"
@@ -182,3 +183,14 @@ SELECT v.supplier_key AS supplier, count(*) AS receipt_count, sum(quantity) AS t
        max(inbound_date) AS last_inbound_date
 FROM v GROUP BY v.supplier_key
 """
+
+
+def publish_purchase_suggestions(spark: SparkSession, tables_dir: str, history_dir: str | None, out_dir: str) -> None:
+    """Write the suggestion table after a run to ``out_dir`` (a new folder).
+
+    Every earlier suggestion in ``history_dir`` (if given) is marked processed and the
+    new suggestions from the stored stock are appended open.
+    """
+    t = ShopTables(spark, tables_dir)
+    history = read_written(spark, history_dir) if history_dir else None
+    write_table(inventory.close_and_raise(history, inventory.generate_purchase_suggestions(t.raw_materials, AS_OF)), out_dir)

@@ -10,6 +10,7 @@ from roastline.operators import orders, payroll, refunds
 from roastline.operators.orders import INVALID
 from roastline.sources.requests import create_requests, request_flags, request_items
 from roastline.sources.tables import ShopTables
+from roastline.sources.writers import write_table
 
 MONTH_START, MONTH_END = "2025-12-01", "2025-12-31"
 
@@ -231,3 +232,12 @@ def claw_back_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = payroll.resolve_pay_rates(t.salary_config)
     summary = payroll.daily_pay(t.roasting_batches, t.shop_orders, rates)
     return refunds.claw_back_commission(summary, _refunded(t), rates)
+
+
+def publish_clawback(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the daily pay summary with refunded sales and commission clawed back."""
+    t = ShopTables(spark, tables_dir)
+    rates = payroll.resolve_pay_rates(t.salary_config)
+    summary = payroll.daily_pay(t.roasting_batches, t.shop_orders, rates)
+    changed = refunds.claw_back_commission(summary, _refunded(t), rates)
+    write_table(refunds.replace_pay_rows(summary, changed), out_dir)

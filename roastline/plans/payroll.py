@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roastline.operators import payroll
 from roastline.sources.tables import ShopTables
+from roastline.sources.writers import read_written, write_table
 
 MONTH_START, MONTH_END = "2025-12-01", "2025-12-31"
 #: Months the month-end close covers, and the month the settlement listings show.
@@ -191,3 +192,15 @@ def list_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payroll_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """November 2025 totals per recorded role and overall."""
     return payroll.payroll_totals(_closed_settlements(ShopTables(spark, tables_dir)), LISTED_MONTH)
+
+
+def publish_daily_pay_refresh(spark: SparkSession, tables_dir: str, stored_dir: str | None, out_dir: str) -> None:
+    """Write the daily pay summary with every December 2025 date rebuilt to ``out_dir``.
+
+    Dates of the range that now have no rows lose their stored rows too; rerunning
+    with the same inputs writes the same table.
+    """
+    t = ShopTables(spark, tables_dir)
+    fresh = payroll.daily_pay(t.roasting_batches, t.shop_orders, _rates(t), MONTH_START, MONTH_END)
+    stored = read_written(spark, stored_dir) if stored_dir else fresh.limit(0)
+    write_table(payroll.replace_dates(stored, fresh, MONTH_START, MONTH_END), out_dir)
