@@ -284,11 +284,19 @@ def admit_in_order(
             (F.col("opening") + F.col("_before")).cast("decimal(28,3)").alias("start"),
         )
 
+    def opening_starts() -> DataFrame:
+        # One chunk starts from opening stock: no boundaries to compute.
+        return stock.select(
+            F.lit(0).alias("chunk"), F.lit("start").alias("row_type"), "product_id",
+            F.col("opening").cast("decimal(28,3)").alias("start"),
+        )
+
     decisions = None
     rounds = 0
     while True:
         rounds += 1
-        rows = fold_rows.unionByName(boundaries(decisions), allowMissingColumns=True)
+        starts = opening_starts() if chunks == 1 else boundaries(decisions)
+        rows = fold_rows.unionByName(starts, allowMissingColumns=True)
         fresh = rows.groupBy("chunk").applyInPandas(_fold_chunk, _FOLD_OUTPUT)
         if decisions is None:
             fresh = materialize(fresh)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastline.sources.schemas import ORDER_BODY_JSON, ORDER_ITEMS_JSON, QTY
+from roastline.sources.schemas import ORDER_ITEMS_JSON, QTY
 
 #: Order type and membership level used when a submission leaves them out.
 DEFAULT_ORDER_TYPE = "retail"
@@ -28,29 +28,30 @@ def create_requests(requests: DataFrame) -> DataFrame:
     body has no list), order_date, salesperson_id, order_type, member_level,
     customer_name, customer_phone, remark, header_ok (order date and salesperson set).
     """
-    body = F.from_json("body", ORDER_BODY_JSON)
-    is_object = F.from_json("body", "map<string,string>").isNotNull()
+    # One parse per body: a map of field -> text (numbers and nested lists as their
+    # JSON text), NULL unless the body is a JSON object.
     parsed = requests.where(F.col("kind") == "create").select(
-        "request_id", "seq", "received_at", is_object.alias("is_object"), body.alias("b")
+        "request_id", "seq", "received_at", F.from_json("body", "map<string,string>").alias("b")
     )
-    order_type = F.coalesce(_blank_to_null(F.col("b.order_type")), F.lit(DEFAULT_ORDER_TYPE))
+    b = F.col("b")
+    order_type = F.coalesce(_blank_to_null(b["order_type"]), F.lit(DEFAULT_ORDER_TYPE))
     level = F.when(
-        (order_type == "wholesale") | F.coalesce(F.col("b.member_level"), F.lit("")).isin(""),
+        (order_type == "wholesale") | F.coalesce(b["member_level"], F.lit("")).isin(""),
         F.lit(DEFAULT_MEMBER_LEVEL),
-    ).otherwise(F.col("b.member_level"))
+    ).otherwise(b["member_level"])
     out = parsed.select(
         "request_id",
         "seq",
         "received_at",
-        "is_object",
-        F.when(F.col("is_object"), F.from_json("b.items", ORDER_ITEMS_JSON)).alias("items"),
-        F.col("b.order_date").try_cast("date").alias("order_date"),
-        F.col("b.salesperson_id").try_cast("bigint").alias("salesperson_id"),
+        b.isNotNull().alias("is_object"),
+        F.from_json(b["items"], ORDER_ITEMS_JSON).alias("items"),
+        b["order_date"].try_cast("date").alias("order_date"),
+        b["salesperson_id"].try_cast("bigint").alias("salesperson_id"),
         order_type.alias("order_type"),
         level.alias("member_level"),
-        _blank_to_null(F.col("b.customer_name")).alias("customer_name"),
-        _blank_to_null(F.col("b.customer_phone")).alias("customer_phone"),
-        _blank_to_null(F.col("b.remark")).alias("remark"),
+        _blank_to_null(b["customer_name"]).alias("customer_name"),
+        _blank_to_null(b["customer_phone"]).alias("customer_phone"),
+        _blank_to_null(b["remark"]).alias("remark"),
     )
     return out.withColumn(
         "header_ok", F.col("order_date").isNotNull() & F.col("salesperson_id").isNotNull()

@@ -13,7 +13,6 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -180,8 +179,8 @@ TABLES: dict[str, StructType] = {
 #: Tables whose rows may be delivered more than once; copies share the first column.
 REDELIVERED = {"material_receipts", "roasting_batches", "order_requests"}
 
-#: JSON body of an order request. Quantities arrive as numbers or numeric text,
-#: so they are read as strings and cast afterwards.
+#: Items of an order request body. Quantities arrive as numbers or numeric text,
+#: so every field is read as a string and cast afterwards.
 ORDER_ITEM_JSON = StructType(
     [
         StructField("product_id", StringType()),
@@ -189,18 +188,6 @@ ORDER_ITEM_JSON = StructType(
         StructField("unit_price", StringType()),
     ]
 )
-ORDER_BODY_JSON = StructType(
-    [
-        StructField("order_date", StringType()),
-        StructField("salesperson_id", StringType()),
-        StructField("order_type", StringType()),
-        StructField("member_level", StringType()),
-        StructField("customer_name", StringType()),
-        StructField("customer_phone", StringType()),
-        StructField("remark", StringType()),
-        StructField("items", StringType()),
-    ]
-)
 ORDER_ITEMS_JSON = ArrayType(ORDER_ITEM_JSON)
 
 #: Daily pay summary, one row per date, employee and role worked.
@@ -220,7 +207,6 @@ DAILY_PAY = _struct(
 __all__ = [
     "AMOUNT",
     "DAILY_PAY",
-    "IntegerType",
     "MONEY",
     "QTY",
     "RATE",
