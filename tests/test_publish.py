@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from roastline.plans import inventory, orders, payroll, quality
+from roastline.sources.writers import read_written
 
 
 def _folder() -> str:
@@ -19,8 +20,8 @@ def test_daily_pay_refresh_is_idempotent(spark, sf001):
     first, second = os.path.join(root, "v1"), os.path.join(root, "v2")
     payroll.publish_daily_pay_refresh(spark, sf001, None, first)
     payroll.publish_daily_pay_refresh(spark, sf001, first, second)
-    a = {tuple(r) for r in spark.read.parquet(first).collect()}
-    b = {tuple(r) for r in spark.read.parquet(second).collect()}
+    a = {tuple(r) for r in read_written(spark, first).collect()}
+    b = {tuple(r) for r in read_written(spark, second).collect()}
     assert a == b and len(a) == payroll.refresh_daily_pay(spark, sf001).count()
 
 
@@ -30,7 +31,7 @@ def test_purchase_suggestion_history_is_closed(spark, sf001):
     inventory.publish_purchase_suggestions(spark, sf001, None, first)
     inventory.publish_purchase_suggestions(spark, sf001, first, second)
     n = inventory.generate_purchase_suggestions(spark, sf001).count()
-    later = spark.read.parquet(second)
+    later = read_written(spark, second)
     assert later.where("is_processed").count() == n
     assert later.where("not is_processed").count() == n
 
@@ -38,7 +39,7 @@ def test_purchase_suggestion_history_is_closed(spark, sf001):
 def test_clawback_replaces_only_touched_rows(spark, sf001):
     out = os.path.join(_folder(), "pay")
     orders.publish_clawback(spark, sf001, out)
-    written = spark.read.parquet(out)
+    written = read_written(spark, out)
     assert written.count() == payroll.close_daily_pay(spark, sf001).count()
     touched = orders.claw_back_commission(spark, sf001)
     keys = ["summary_date", "employee_id"]
@@ -50,6 +51,6 @@ def test_validated_tables_split_into_accepted_and_quarantine(spark, sf001):
     out = _folder()
     counts = {r["table_name"]: r for r in quality.publish_validated_tables(spark, sf001, out).collect()}
     for name, row in counts.items():
-        accepted = spark.read.parquet(os.path.join(out, name)).count()
+        accepted = read_written(spark, os.path.join(out, name)).count()
         assert accepted == row["rows_kept"] - row["rows_rejected"], name
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == sum(r["rows_rejected"] for r in counts.values())
+    assert read_written(spark, os.path.join(out, "quarantine")).count() == sum(r["rows_rejected"] for r in counts.values())
