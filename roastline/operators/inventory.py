@@ -249,7 +249,7 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
     rounds = 0
     while True:
         rounds += 1
-        folded = materialize(
+        folded = (
             ev.drop("open_milli", "open_cost")
             .join(starts, ["material_id", "bucket"])
             .repartition("material_id", "bucket")
@@ -257,7 +257,11 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
             .mapInPandas(_fold_chunks, _CHUNK_OUT)
         )
         if buckets == 1:
+            # One range per material: nothing to iterate, and each chunk starts at the opening cost.
+            folded = keep(folded)
+            start_costs = opening.select("material_id", F.lit(0).alias("bucket"), F.col("open_cost").alias("start_cost"))
             break
+        folded = materialize(folded)
         nets = folded.groupBy("material_id", "bucket").agg(
             F.sum(F.col("stock_after_milli") - F.col("stock_before_milli")).alias("net")
         )
@@ -271,14 +275,8 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
         starts = fresh
         if not changed:
             break
-    ends = folded.groupBy("material_id", "bucket").agg(
-        F.max_by(F.struct(F.col("cost_a").alias("end_a"), F.col("cost_b").alias("end_b")), "seq").alias("_e")
-    ).select("material_id", "bucket", "_e.*").join(opening.select("material_id", "open_cost"), "material_id")
-    start_costs = (
-        ends.repartition("material_id")
-        .sortWithinPartitions("material_id", "bucket")
-        .mapInPandas(_start_costs, "material_id long, bucket int, start_cost double")
-    )
+    if buckets > 1:
+        start_costs = _compose_start_costs(folded, opening)
     return folded.join(start_costs, ["material_id", "bucket"]).select(
         "event_id",
         "kind",
@@ -291,6 +289,18 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
     )
 
 
+def _compose_start_costs(folded: DataFrame, opening: DataFrame) -> DataFrame:
+    """Start cost of every chunk: each material composes its chunks' cost maps in order."""
+    ends = folded.groupBy("material_id", "bucket").agg(
+        F.max_by(F.struct(F.col("cost_a").alias("end_a"), F.col("cost_b").alias("end_b")), "seq").alias("_e")
+    ).select("material_id", "bucket", "_e.*").join(opening.select("material_id", "open_cost"), "material_id")
+    return (
+        ends.repartition("material_id")
+        .sortWithinPartitions("material_id", "bucket")
+        .mapInPandas(_start_costs, "material_id long, bucket int, start_cost double")
+    )
+
+
 def _milli_to_qty(c: str):
     return (F.col(c).cast("decimal(21,0)") / F.lit(1000)).cast(QTY)
 

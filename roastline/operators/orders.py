@@ -298,9 +298,13 @@ def admit_in_order(
         starts = opening_starts() if chunks == 1 else boundaries(decisions)
         rows = fold_rows.unionByName(starts, allowMissingColumns=True)
         fresh = rows.groupBy("chunk").applyInPandas(_fold_chunk, _FOLD_OUTPUT)
-        if decisions is None:
+        if chunks == 1:
+            # A single chunk is folded from opening stock: exact at once, nothing to iterate.
+            fresh = keep(fresh)
+            changed = False
+        elif decisions is None:
             fresh = materialize(fresh)
-            changed = chunks > 1
+            changed = True
         else:
             fresh = materialize(fresh)
             changed = (
