@@ -241,3 +241,48 @@ def publish_clawback(spark: SparkSession, tables_dir: str, out_dir: str) -> None
     summary = payroll.daily_pay(t.roasting_batches, t.shop_orders, rates)
     changed = refunds.claw_back_commission(summary, _refunded(t), rates)
     write_table(refunds.replace_pay_rows(summary, changed), out_dir)
+
+
+_REFUNDED_CTE = """refunded AS (
+  SELECT * FROM shop_orders WHERE id IN (SELECT order_id FROM order_requests WHERE kind = 'refund'))"""
+
+RESTOCK_REFUNDS_SQL = "WITH " + _REFUNDED_CTE + """,
+back AS (
+  SELECT l.product_id, l.quantity AS q FROM order_lines l WHERE l.order_id IN (SELECT id FROM refunded)
+  UNION ALL
+  SELECT g.product_id, l.quantity * g.quantity
+  FROM order_lines l JOIN finished_products p ON p.id = l.product_id AND p.is_gift_box
+  JOIN gift_box_items g ON g.gift_box_id = l.product_id
+  WHERE l.order_id IN (SELECT id FROM refunded))
+SELECT p.id AS product_id, p.current_stock AS stock_before, CAST(sum(b.q) AS DECIMAL(18, 3)) AS returned,
+       CAST(p.current_stock + sum(b.q) AS DECIMAL(18, 3)) AS stock_after
+FROM back b JOIN finished_products p ON p.id = b.product_id GROUP BY p.id, p.current_stock
+"""
+
+
+
+def _claw_back_commission_sql() -> str:
+    from roastline.plans.payroll import _COMMISSION_SQL, _RATES_CTE
+
+    return (
+        "WITH " + _RATES_CTE + ", " + _REFUNDED_CTE + ", c AS (" + _COMMISSION_SQL.format(where="") + ")"
+        + """,
+r AS (SELECT order_date, salesperson_id,
+             coalesce(sum(total_amount) FILTER (WHERE order_type = 'retail'), 0) AS rr,
+             coalesce(sum(total_amount) FILTER (WHERE order_type IS DISTINCT FROM 'retail'), 0) AS ww
+      FROM refunded GROUP BY ALL),
+x AS (
+  SELECT c.order_date AS summary_date, c.salesperson_id AS employee_id,
+         greatest(c.retail_sales - r.rr, 0) AS retail_sales,
+         greatest(c.wholesale_sales - r.ww, 0) AS wholesale_sales,
+         CAST(greatest(c.retail_commission - r.rr * (SELECT retail_commission_rate FROM rates), 0)
+              AS DECIMAL(24, 6)) AS retail_commission,
+         CAST(greatest(c.wholesale_commission - r.ww * (SELECT wholesale_commission_rate FROM rates), 0)
+              AS DECIMAL(24, 6)) AS wholesale_commission
+  FROM c JOIN r USING (order_date, salesperson_id))
+SELECT *, retail_commission + wholesale_commission AS total_commission FROM x
+"""
+    )
+
+
+CLAW_BACK_COMMISSION_SQL = _claw_back_commission_sql()

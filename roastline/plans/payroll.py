@@ -204,3 +204,51 @@ def publish_daily_pay_refresh(spark: SparkSession, tables_dir: str, stored_dir:
     fresh = payroll.daily_pay(t.roasting_batches, t.shop_orders, _rates(t), MONTH_START, MONTH_END)
     stored = read_written(spark, stored_dir) if stored_dir else fresh.limit(0)
     write_table(payroll.replace_dates(stored, fresh, MONTH_START, MONTH_END), out_dir)
+
+
+_RATES_CTE = "rates AS (" + RESOLVE_PAY_RATES_SQL + ")"
+
+_PIECEWORK_SQL = """
+SELECT b.roast_date, b.operator_id, sum(b.product_output) AS total_output,
+       CAST(sum(b.product_output) * (SELECT piece_rate FROM rates) AS DECIMAL(24, 6)) AS piecework_pay
+FROM (SELECT DISTINCT * FROM roasting_batches) b {where} GROUP BY ALL
+"""
+
+_COMMISSION_SQL = """
+SELECT order_date, salesperson_id, retail_sales, wholesale_sales,
+       CAST(retail_sales * (SELECT retail_commission_rate FROM rates) AS DECIMAL(24, 6)) AS retail_commission,
+       CAST(wholesale_sales * (SELECT wholesale_commission_rate FROM rates) AS DECIMAL(24, 6)) AS wholesale_commission,
+       CAST(retail_sales * (SELECT retail_commission_rate FROM rates)
+            + wholesale_sales * (SELECT wholesale_commission_rate FROM rates) AS DECIMAL(24, 6)) AS total_commission
+FROM (SELECT order_date, salesperson_id,
+             coalesce(sum(total_amount) FILTER (WHERE order_type = 'retail'), 0) AS retail_sales,
+             coalesce(sum(total_amount) FILTER (WHERE order_type = 'wholesale'), 0) AS wholesale_sales
+      FROM shop_orders {where} GROUP BY ALL)
+"""
+
+_DECEMBER = "WHERE {col} BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'"
+
+DAILY_PIECEWORK_SQL = "WITH " + _RATES_CTE + _PIECEWORK_SQL.format(where=_DECEMBER.format(col="roast_date"))
+DAILY_COMMISSION_SQL = "WITH " + _RATES_CTE + _COMMISSION_SQL.format(where=_DECEMBER.format(col="order_date"))
+
+
+def _daily_pay_sql(where_batches: str, where_orders: str) -> str:
+    return (
+        "WITH " + _RATES_CTE
+        + ", p AS (" + _PIECEWORK_SQL.format(where=where_batches) + ")"
+        + ", c AS (" + _COMMISSION_SQL.format(where=where_orders) + ")"
+        + """
+SELECT roast_date AS summary_date, operator_id AS employee_id, 'operator' AS role, total_output, piecework_pay,
+       0 AS retail_sales, 0 AS wholesale_sales, 0 AS retail_commission, 0 AS wholesale_commission,
+       0 AS total_commission
+FROM p
+UNION ALL
+SELECT order_date, salesperson_id, 'salesperson', 0, 0, retail_sales, wholesale_sales, retail_commission,
+       wholesale_commission, total_commission
+FROM c
+"""
+    )
+
+
+CLOSE_DAILY_PAY_SQL = _daily_pay_sql("", "")
+REFRESH_DAILY_PAY_SQL = _daily_pay_sql(_DECEMBER.format(col="roast_date"), _DECEMBER.format(col="order_date"))
