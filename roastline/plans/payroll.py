@@ -232,12 +232,13 @@ DAILY_PIECEWORK_SQL = "WITH " + _RATES_CTE + _PIECEWORK_SQL.format(where=_DECEMB
 DAILY_COMMISSION_SQL = "WITH " + _RATES_CTE + _COMMISSION_SQL.format(where=_DECEMBER.format(col="order_date"))
 
 
-def _daily_pay_sql(where_batches: str, where_orders: str) -> str:
+def _daily_pay_ctes(where_batches: str, where_orders: str) -> str:
+    """CTEs rates, p, c and pay: the daily pay summary as plain SQL."""
     return (
-        "WITH " + _RATES_CTE
+        _RATES_CTE
         + ", p AS (" + _PIECEWORK_SQL.format(where=where_batches) + ")"
         + ", c AS (" + _COMMISSION_SQL.format(where=where_orders) + ")"
-        + """
+        + """, pay AS (
 SELECT roast_date AS summary_date, operator_id AS employee_id, 'operator' AS role, total_output, piecework_pay,
        0 AS retail_sales, 0 AS wholesale_sales, 0 AS retail_commission, 0 AS wholesale_commission,
        0 AS total_commission
@@ -245,10 +246,50 @@ FROM p
 UNION ALL
 SELECT order_date, salesperson_id, 'salesperson', 0, 0, retail_sales, wholesale_sales, retail_commission,
        wholesale_commission, total_commission
-FROM c
+FROM c)
 """
     )
 
 
-CLOSE_DAILY_PAY_SQL = _daily_pay_sql("", "")
-REFRESH_DAILY_PAY_SQL = _daily_pay_sql(_DECEMBER.format(col="roast_date"), _DECEMBER.format(col="order_date"))
+CLOSE_DAILY_PAY_SQL = "WITH " + _daily_pay_ctes("", "") + "SELECT * FROM pay"
+REFRESH_DAILY_PAY_SQL = (
+    "WITH " + _daily_pay_ctes(_DECEMBER.format(col="roast_date"), _DECEMBER.format(col="order_date")) + "SELECT * FROM pay"
+)
+
+LIST_DAILY_PAY_SQL = "WITH " + _daily_pay_ctes(_DECEMBER.format(col="roast_date"), _DECEMBER.format(col="order_date")) + """
+SELECT p.summary_date, p.employee_id, p.role AS recorded_role, e.name AS employee_name, e.role, p.total_output,
+       p.piecework_pay, p.retail_sales, p.wholesale_sales, p.total_commission,
+       CAST(row_number() OVER (ORDER BY p.summary_date DESC, p.employee_id DESC, p.role ASC) AS INTEGER) AS position
+FROM pay p LEFT JOIN employees e ON e.id = p.employee_id
+"""
+
+DAILY_PAY_PREVIEW_SQL = "WITH " + _daily_pay_ctes("", "") + """
+SELECT p.employee_id, p.role, e.name AS employee_name,
+       CASE WHEN p.role = 'operator' THEN p.total_output ELSE 0 END AS total_output,
+       CASE WHEN p.role = 'operator' THEN (SELECT piece_rate FROM rates) END AS piece_rate,
+       CASE WHEN p.role = 'operator' THEN p.piecework_pay ELSE 0 END AS piecework_pay,
+       CASE WHEN p.role = 'salesperson' THEN p.retail_sales + p.wholesale_sales ELSE 0 END AS total_sales,
+       CASE WHEN p.role = 'salesperson' THEN p.total_commission ELSE 0 END AS total_commission
+FROM pay p JOIN employees e ON e.id = p.employee_id
+WHERE p.summary_date = (SELECT max(order_date) FROM shop_orders)
+"""
+
+MONTHLY_SETTLEMENT_SQL = "WITH " + _daily_pay_ctes("", "") + """,
+months AS (SELECT strftime(CAST(d AS DATE), '%Y-%m') AS settlement_month
+           FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS d)),
+staff AS (SELECT id AS employee_id, role FROM employees WHERE status = 'active'),
+pm AS (SELECT employee_id, strftime(summary_date, '%Y-%m') AS settlement_month, sum(piecework_pay) AS pw,
+              sum(total_commission) AS cm, sum(total_output) AS outp, sum(retail_sales + wholesale_sales) AS sales
+       FROM pay GROUP BY ALL),
+rw AS (SELECT employee_id, strftime(reward_date, '%Y-%m') AS settlement_month,
+              coalesce(sum(amount) FILTER (WHERE reward_type = 'bonus'), 0) AS bonus,
+              coalesce(sum(amount) FILTER (WHERE reward_type = 'penalty'), 0) AS penalty
+       FROM salary_rewards GROUP BY ALL)
+SELECT m.settlement_month, s.employee_id, s.role, 0 AS base_salary, coalesce(pw, 0) AS piecework_pay,
+       coalesce(cm, 0) AS total_commission, coalesce(bonus, 0) AS total_bonus, coalesce(penalty, 0) AS total_penalty,
+       coalesce(outp, 0) AS total_output, coalesce(sales, 0) AS total_sales,
+       coalesce(pw, 0) + coalesce(cm, 0) + coalesce(bonus, 0) - coalesce(penalty, 0) AS gross_salary
+FROM staff s CROSS JOIN months m
+LEFT JOIN pm ON pm.employee_id = s.employee_id AND pm.settlement_month = m.settlement_month
+LEFT JOIN rw ON rw.employee_id = s.employee_id AND rw.settlement_month = m.settlement_month
+"""

@@ -123,6 +123,12 @@ def profit_margin_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.profit_margin_bands(profit_analysis(spark, tables_dir))
 
 
+PROFIT_MARGIN_BANDS_SQL = (
+    "SELECT product_id, profit_margin, CASE WHEN profit_margin IS NULL THEN NULL WHEN profit_margin > 30 THEN 'green' "
+    "WHEN profit_margin > 15 THEN 'orange' ELSE 'red' END AS band FROM (" + PROFIT_ANALYSIS_SQL + ")"
+)
+
+
 def slow_moving_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return reports.slow_moving_products(t.finished_products, t.order_lines, t.shop_orders, AS_OF)
