@@ -274,7 +274,7 @@ FROM pay p JOIN employees e ON e.id = p.employee_id
 WHERE p.summary_date = (SELECT max(order_date) FROM shop_orders)
 """
 
-MONTHLY_SETTLEMENT_SQL = "WITH " + _daily_pay_ctes("", "") + """,
+_SETTLEMENT_CTES = _daily_pay_ctes("", "") + """,
 months AS (SELECT strftime(CAST(d AS DATE), '%Y-%m') AS settlement_month
            FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS d)),
 staff AS (SELECT id AS employee_id, role FROM employees WHERE status = 'active'),
@@ -284,12 +284,66 @@ pm AS (SELECT employee_id, strftime(summary_date, '%Y-%m') AS settlement_month,
 rw AS (SELECT employee_id, strftime(reward_date, '%Y-%m') AS settlement_month,
               coalesce(sum(amount) FILTER (WHERE reward_type = 'bonus'), 0) AS bonus,
               coalesce(sum(amount) FILTER (WHERE reward_type = 'penalty'), 0) AS penalty
-       FROM salary_rewards GROUP BY ALL)
-SELECT m.settlement_month, s.employee_id, s.role, 0 AS base_salary, coalesce(pw, 0) AS piecework_pay,
-       coalesce(cm, 0) AS total_commission, coalesce(bonus, 0) AS total_bonus, coalesce(penalty, 0) AS total_penalty,
-       coalesce(outp, 0) AS total_output, coalesce(sales, 0) AS total_sales,
-       coalesce(pw, 0) + coalesce(cm, 0) + coalesce(bonus, 0) - coalesce(penalty, 0) AS gross_salary
-FROM staff s CROSS JOIN months m
-LEFT JOIN pm ON pm.employee_id = s.employee_id AND pm.settlement_month = m.settlement_month
-LEFT JOIN rw ON rw.employee_id = s.employee_id AND rw.settlement_month = m.settlement_month
+       FROM salary_rewards GROUP BY ALL),
+ms AS (
+  SELECT m.settlement_month, s.employee_id, s.role, 0 AS base_salary, coalesce(pw, 0) AS piecework_pay,
+         coalesce(cm, 0) AS total_commission, coalesce(bonus, 0) AS total_bonus, coalesce(penalty, 0) AS total_penalty,
+         coalesce(outp, 0) AS total_output, coalesce(sales, 0) AS total_sales,
+         coalesce(pw, 0) + coalesce(cm, 0) + coalesce(bonus, 0) - coalesce(penalty, 0) AS gross_salary
+  FROM staff s CROSS JOIN months m
+  LEFT JOIN pm ON pm.employee_id = s.employee_id AND pm.settlement_month = m.settlement_month
+  LEFT JOIN rw ON rw.employee_id = s.employee_id AND rw.settlement_month = m.settlement_month),
+chg AS (
+  SELECT seq, action, target_id AS employee_id, json_extract_string(payload, '$.month') AS settlement_month, payload
+  FROM admin_changes
+  WHERE entity = 'settlement' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+adj AS (
+  SELECT settlement_month, employee_id,
+         arg_max(coalesce(TRY_CAST(json_extract_string(payload, '$.manual_adjustment') AS DECIMAL(24, 6)), 0), seq) AS a_m,
+         arg_max(coalesce(json_extract_string(payload, '$.adjust_reason'), ''), seq) AS a_r,
+         arg_max(coalesce(json_extract_string(payload, '$.final_salary'), ''), seq) AS a_f
+  FROM chg WHERE action = 'adjust' AND settlement_month IS NOT NULL GROUP BY ALL),
+lk AS (SELECT DISTINCT settlement_month, employee_id FROM chg WHERE action = 'lock' AND settlement_month IS NOT NULL),
+closed AS (
+  SELECT ms.*,
+         CASE WHEN adj.employee_id IS NOT NULL THEN adj.a_m ELSE 0 END AS manual_adjustment,
+         CASE WHEN adj.employee_id IS NOT NULL THEN adj.a_r END AS adjust_reason,
+         CASE WHEN adj.employee_id IS NOT NULL
+              THEN coalesce(TRY_CAST(nullif(adj.a_f, '') AS DECIMAL(24, 6)), ms.gross_salary + adj.a_m)
+              ELSE ms.gross_salary END AS final_salary,
+         CASE WHEN lk.employee_id IS NOT NULL THEN 'locked' ELSE 'draft' END AS status
+  FROM ms LEFT JOIN adj ON adj.settlement_month = ms.settlement_month AND adj.employee_id = ms.employee_id
+  LEFT JOIN lk ON lk.settlement_month = ms.settlement_month AND lk.employee_id = ms.employee_id)
+"""
+
+MONTHLY_SETTLEMENT_SQL = "WITH " + _SETTLEMENT_CTES + "SELECT * FROM ms"
+
+CLOSE_MONTH_SETTLEMENTS_SQL = "WITH " + _SETTLEMENT_CTES + """
+SELECT settlement_month, employee_id, gross_salary, manual_adjustment, adjust_reason, final_salary, status FROM closed
+"""
+
+ADJUST_SETTLEMENTS_SQL = "WITH " + _SETTLEMENT_CTES + """
+SELECT settlement_month, employee_id, manual_adjustment, adjust_reason, final_salary
+FROM closed WHERE (settlement_month, employee_id) IN (SELECT (settlement_month, employee_id) FROM adj)
+"""
+
+LOCK_SETTLEMENTS_SQL = "WITH " + _SETTLEMENT_CTES + "SELECT settlement_month, employee_id, status FROM closed"
+
+LIST_SETTLEMENTS_SQL = "WITH " + _SETTLEMENT_CTES + """
+SELECT c.settlement_month, c.employee_id, e.name AS employee_name, e.role, c.role AS recorded_role, c.gross_salary,
+       c.manual_adjustment, c.final_salary, c.status
+FROM closed c LEFT JOIN employees e ON e.id = c.employee_id WHERE c.settlement_month = '2025-11'
+"""
+
+PAYROLL_TOTALS_SQL = "WITH " + _SETTLEMENT_CTES + """,
+nov AS (SELECT * FROM closed WHERE settlement_month = '2025-11')
+SELECT role, count(*) AS headcount, sum(base_salary) AS base_salary, sum(piecework_pay) AS piecework_pay,
+       sum(total_commission) AS total_commission, sum(total_bonus) AS total_bonus,
+       sum(total_penalty) AS total_penalty, sum(final_salary) AS final_salary
+FROM nov GROUP BY role
+UNION ALL
+SELECT NULL, count(*), coalesce(sum(base_salary), 0), coalesce(sum(piecework_pay), 0),
+       coalesce(sum(total_commission), 0), coalesce(sum(total_bonus), 0), coalesce(sum(total_penalty), 0),
+       coalesce(sum(final_salary), 0)
+FROM nov
 """
