@@ -286,3 +286,70 @@ SELECT *, retail_commission + wholesale_commission AS total_commission FROM x
 
 
 CLAW_BACK_COMMISSION_SQL = _claw_back_commission_sql()
+
+
+_INGEST_CTES = """r AS (SELECT DISTINCT request_id, body FROM order_requests WHERE kind = 'create'),
+o AS (SELECT request_id, body FROM r
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.items') = 'ARRAY'),
+it AS (SELECT request_id, body, unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS pos FROM o),
+lines AS (
+  SELECT request_id, CAST(pos AS INTEGER) AS item_pos,
+         TRY_CAST(json_extract_string(body, '$.items[' || pos || '].product_id') AS BIGINT) AS product_id,
+         TRY_CAST(json_extract_string(body, '$.items[' || pos || '].quantity') AS DECIMAL(18, 3)) AS quantity,
+         TRY_CAST(json_extract_string(body, '$.order_date') AS DATE) AS order_date,
+         TRY_CAST(json_extract_string(body, '$.salesperson_id') AS BIGINT) AS salesperson_id,
+         coalesce(nullif(json_extract_string(body, '$.order_type'), ''), 'retail') AS order_type,
+         CASE WHEN coalesce(nullif(json_extract_string(body, '$.order_type'), ''), 'retail') = 'wholesale'
+                   OR coalesce(json_extract_string(body, '$.member_level'), '') = '' THEN 'normal'
+              ELSE json_extract_string(body, '$.member_level') END AS member_level,
+         nullif(json_extract_string(body, '$.customer_name'), '') AS customer_name,
+         nullif(json_extract_string(body, '$.customer_phone'), '') AS customer_phone,
+         nullif(json_extract_string(body, '$.remark'), '') AS remark
+  FROM it)"""
+
+INGEST_ORDER_DOCUMENTS_SQL = "WITH " + _INGEST_CTES + " SELECT * FROM lines"
+
+_PRICED_CTE = """priced AS (
+  SELECT l.request_id, l.item_pos, l.product_id, l.quantity,
+         CAST(CASE WHEN p.id IS NULL THEN NULL
+                   WHEN l.order_type = 'wholesale'
+                     THEN CASE WHEN p.wholesale_price IS NULL OR p.wholesale_price = 0 THEN p.retail_price
+                               ELSE p.wholesale_price END
+                   WHEN p.is_gift_box THEN p.retail_price
+                   ELSE round(p.retail_price * CASE l.member_level WHEN 'silver' THEN 0.95 WHEN 'gold' THEN 0.90
+                                                                   ELSE 1 END, 2) END AS DECIMAL(18, 2)) AS unit_price
+  FROM lines l LEFT JOIN finished_products p ON p.id = l.product_id)"""
+
+PRICE_ORDER_LINES_SQL = "WITH " + _INGEST_CTES + ",\n" + _PRICED_CTE + """
+SELECT request_id, item_pos, product_id, unit_price, CAST(round(quantity * unit_price, 2) AS DECIMAL(18, 2)) AS subtotal
+FROM priced
+"""
+
+BUILD_ORDERS_SQL = "WITH " + _INGEST_CTES + ",\n" + _PRICED_CTE + """,
+ok AS (SELECT request_id FROM o WHERE request_id NOT IN (
+         SELECT l.request_id FROM lines l LEFT JOIN finished_products p ON p.id = l.product_id
+         WHERE l.product_id IS NULL OR l.quantity IS NULL OR l.quantity < 0 OR p.id IS NULL))
+SELECT ok.request_id, CAST(count(pr.item_pos) AS INTEGER) AS line_count,
+       CAST(coalesce(sum(round(pr.quantity * pr.unit_price, 2)), 0) AS DECIMAL(18, 2)) AS total_amount
+FROM ok LEFT JOIN priced pr ON pr.request_id = ok.request_id GROUP BY ok.request_id
+"""
+
+CONSOLIDATE_BASKETS_SQL = "WITH " + _INGEST_CTES + """
+SELECT l.request_id, l.product_id, CAST(least(sum(l.quantity), max(p.current_stock)) AS DECIMAL(18, 3)) AS quantity
+FROM lines l JOIN finished_products p ON p.id = l.product_id
+WHERE l.quantity IS NOT NULL
+GROUP BY l.request_id, l.product_id
+HAVING least(sum(l.quantity), max(p.current_stock)) > 0
+"""
+
+ADMIT_ORDERS_SNAPSHOT_SQL = "WITH " + _INGEST_CTES + """,
+pop AS (SELECT request_id FROM o WHERE request_id NOT IN (
+          SELECT request_id FROM lines WHERE product_id IS NULL OR quantity IS NULL OR quantity < 0)),
+f AS (SELECT l.request_id, l.item_pos,
+             CASE WHEN p.id IS NULL THEN 'unknown_product' WHEN l.quantity > p.current_stock THEN 'short_stock' END AS fail
+      FROM lines l LEFT JOIN finished_products p ON p.id = l.product_id
+      WHERE l.request_id IN (SELECT request_id FROM pop)),
+first_fail AS (SELECT request_id, arg_min(fail, item_pos) AS reason FROM f WHERE fail IS NOT NULL GROUP BY request_id)
+SELECT pop.request_id, first_fail.reason IS NULL AS accepted, first_fail.reason
+FROM pop LEFT JOIN first_fail ON first_fail.request_id = pop.request_id
+"""
