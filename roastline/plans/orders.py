@@ -353,3 +353,17 @@ first_fail AS (SELECT request_id, arg_min(fail, item_pos) AS reason FROM f WHERE
 SELECT pop.request_id, first_fail.reason IS NULL AS accepted, first_fail.reason
 FROM pop LEFT JOIN first_fail ON first_fail.request_id = pop.request_id
 """
+
+ASSIGN_ORDER_NUMBERS_SQL = "WITH " + _INGEST_CTES + """,
+ok AS (SELECT request_id FROM o WHERE request_id NOT IN (
+         SELECT l.request_id FROM lines l LEFT JOIN finished_products p ON p.id = l.product_id
+         WHERE l.product_id IS NULL OR l.quantity IS NULL OR l.quantity < 0 OR p.id IS NULL)),
+d AS (SELECT DISTINCT request_id, received_at, strftime(CAST(timezone('UTC', received_at) AS DATE), '%Y%m%d') AS day
+      FROM order_requests WHERE request_id IN (SELECT request_id FROM ok)),
+st AS (SELECT substr(order_no, 4, 8) AS day, max(CAST(substr(order_no, 12) AS DECIMAL(38, 0))) AS mx
+       FROM shop_orders WHERE regexp_full_match(order_no, 'ORD[0-9]{9,}') GROUP BY 1)
+SELECT d.request_id,
+       'ORD' || d.day || printf('%04d', CAST(row_number() OVER (PARTITION BY d.day ORDER BY d.received_at, d.request_id)
+                                             + coalesce(st.mx, 0) AS BIGINT)) AS order_no
+FROM d LEFT JOIN st ON st.day = d.day
+"""

@@ -61,8 +61,7 @@ SELECT 'shop_orders', id, NULL, coalesce(member_level, 'normal') FROM shop_order
 """
 
 
-VALIDATE_ROWS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM material_receipts),
+_VALIDATE_CTES = """r AS (SELECT DISTINCT * FROM material_receipts),
 b AS (SELECT DISTINCT * FROM roasting_batches),
 shared AS (SELECT order_no FROM shop_orders GROUP BY order_no HAVING count(*) > 1),
 checked AS (
@@ -108,6 +107,23 @@ checked AS (
          [CASE WHEN coalesce(reward_type NOT IN ('bonus', 'penalty'), true) THEN 'enum:reward_type' END,
           CASE WHEN employee_id NOT IN (SELECT id FROM employees) THEN 'missing:employee_id' END]
   FROM salary_rewards)
+"""
+
+VALIDATE_ROWS_SQL = "WITH " + _VALIDATE_CTES + """
 SELECT table_name, row_id, list_sort(list_distinct(rs)) AS reasons
 FROM checked WHERE len(list_distinct(rs)) > 0
 """
+
+_FIRST_COLUMNS = {"order_requests": "request_id", "admin_changes": "change_id"}
+
+LOAD_VALIDATED_TABLES_SQL = (
+    "WITH " + _VALIDATE_CTES + ", rej AS (SELECT table_name, count(DISTINCT row_id) AS n FROM checked "
+    "WHERE len(list_distinct(rs)) > 0 GROUP BY table_name), counts AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(DISTINCT {_FIRST_COLUMNS.get(name, 'id')}) AS rows_kept "
+        f"FROM {name}"
+        for name in TABLES
+    )
+    + ") SELECT c.table_name, c.rows_read, c.rows_kept, coalesce(rej.n, 0) AS rows_rejected "
+    "FROM counts c LEFT JOIN rej ON rej.table_name = c.table_name"
+)
