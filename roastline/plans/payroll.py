@@ -347,3 +347,37 @@ SELECT NULL, count(*), coalesce(sum(base_salary), 0), coalesce(sum(piecework_pay
        coalesce(sum(final_salary), 0)
 FROM nov
 """
+
+
+UPSERT_PAY_CONFIG_SQL = """
+WITH chg AS (
+  SELECT seq, action, target_id,
+         json_extract_string(payload, '$.role') AS role, json_extract_string(payload, '$.config_type') AS config_type,
+         json_extract_string(payload, '$.config_value') AS config_value,
+         json_extract_string(payload, '$.description') AS description,
+         json_extract_string(payload, '$.is_active') AS is_active
+  FROM admin_changes
+  WHERE entity = 'pay_rate' AND action IN ('insert', 'update')
+    AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+valid AS (
+  SELECT * FROM chg
+  WHERE coalesce(regexp_full_match(trim(config_value), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'), false)
+    AND (action <> 'insert' OR (role IS NOT NULL AND config_type IS NOT NULL))),
+fi AS (SELECT target_id, min(seq) AS first_insert FROM valid WHERE action = 'insert' GROUP BY target_id),
+eff AS (SELECT v.* FROM valid v LEFT JOIN fi ON fi.target_id = v.target_id
+        WHERE v.action = 'insert' OR v.target_id IN (SELECT id FROM salary_config) OR v.seq > fi.first_insert),
+last AS (SELECT target_id AS id,
+                arg_max({'config_value': config_value, 'description': description,
+                         'is_active': CASE WHEN action = 'insert' THEN true ELSE coalesce(is_active = 'true', false) END},
+                        seq) AS w
+         FROM eff GROUP BY target_id),
+ins AS (SELECT target_id AS id, arg_max({'role': role, 'config_type': config_type}, seq) AS k
+        FROM eff WHERE action = 'insert' GROUP BY target_id),
+base AS (SELECT id, role, config_type FROM salary_config WHERE id NOT IN (SELECT id FROM ins)
+         UNION ALL SELECT id, k.role, k.config_type FROM ins)
+SELECT id, role, config_type, config_value, description, is_active FROM salary_config
+WHERE id NOT IN (SELECT id FROM last)
+UNION ALL
+SELECT l.id, b.role, b.config_type, l.w.config_value, l.w.description, l.w.is_active
+FROM last l JOIN base b ON b.id = l.id
+"""
