@@ -194,3 +194,91 @@ def publish_purchase_suggestions(spark: SparkSession, tables_dir: str, history_d
     t = ShopTables(spark, tables_dir)
     history = read_written(spark, history_dir) if history_dir else None
     write_table(inventory.close_and_raise(history, inventory.generate_purchase_suggestions(t.raw_materials, AS_OF)), out_dir)
+
+
+_LEDGER_CTES = """RECURSIVE
+ev AS (
+  SELECT material_id, seq, 0 AS kind, id AS event_id, quantity AS q, unit_price AS p
+  FROM (SELECT DISTINCT * FROM material_receipts)
+  WHERE quantity > 0 AND unit_price IS NOT NULL AND material_id IN (SELECT id FROM raw_materials)
+  UNION ALL
+  SELECT material_id, seq, 1, id, material_used, NULL
+  FROM (SELECT DISTINCT * FROM roasting_batches) WHERE material_id IN (SELECT id FROM raw_materials)),
+n AS (SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY seq) AS k FROM ev),
+walk AS (
+  SELECT id AS material_id, CAST(0 AS BIGINT) AS k, CAST(current_stock AS DECIMAL(18, 3)) AS stock_after,
+         CAST(current_stock AS DECIMAL(18, 3)) AS stock_before, avg_cost AS cost, CAST(NULL AS BIGINT) AS event_id,
+         -1 AS kind, true AS accepted, CAST(NULL AS BIGINT) AS seq
+  FROM raw_materials
+  UNION ALL
+  SELECT w.material_id, n.k,
+         CAST(CASE WHEN n.kind = 0 THEN w.stock_after + n.q
+                   WHEN w.stock_after >= n.q THEN w.stock_after - n.q
+                   ELSE w.stock_after END AS DECIMAL(18, 3)),
+         w.stock_after,
+         CASE WHEN n.kind = 0 AND w.stock_after + n.q > 0
+              THEN (CAST(w.stock_after AS DOUBLE) * w.cost + CAST(n.q AS DOUBLE) * CAST(n.p AS DOUBLE))
+                   / CAST(w.stock_after + n.q AS DOUBLE)
+              ELSE w.cost END,
+         n.event_id, n.kind, n.kind = 0 OR w.stock_after >= n.q, n.seq
+  FROM walk w JOIN n ON n.material_id = w.material_id AND n.k = w.k + 1),
+final AS (
+  SELECT w.material_id, arg_max(w.stock_after, w.k) AS current_stock, arg_max(w.cost, w.k) AS avg_cost,
+         count(*) FILTER (WHERE w.kind = 0) AS receipts_posted,
+         count(*) FILTER (WHERE w.kind = 1 AND w.accepted) AS batches_accepted,
+         count(*) FILTER (WHERE w.kind = 1 AND NOT w.accepted) AS batches_rejected
+  FROM walk w GROUP BY w.material_id)"""
+
+POST_MATERIAL_EVENTS_SQL = "WITH " + _LEDGER_CTES + """
+SELECT f.material_id, f.current_stock, f.avg_cost, f.receipts_posted, f.batches_accepted, f.batches_rejected,
+       coalesce(f.current_stock < m.safety_stock, false) AS low_stock
+FROM final f JOIN raw_materials m ON m.id = f.material_id
+"""
+
+MOVING_AVERAGE_COST_SQL = "WITH " + _LEDGER_CTES + """
+SELECT event_id AS id, material_id, seq, stock_after, cost AS avg_cost_after FROM walk WHERE kind = 0
+"""
+
+ADMIT_BATCHES_SQL = "WITH " + _LEDGER_CTES + """
+SELECT b.id, b.material_id, w.stock_before, coalesce(w.accepted, false) AS accepted
+FROM (SELECT DISTINCT id, material_id FROM roasting_batches) b
+LEFT JOIN walk w ON w.kind = 1 AND w.event_id = b.id
+"""
+
+POST_PRODUCTION_SQL = "WITH " + _LEDGER_CTES + """,
+ok AS (SELECT b.* FROM (SELECT DISTINCT * FROM roasting_batches) b
+       JOIN walk w ON w.kind = 1 AND w.event_id = b.id AND w.accepted)
+SELECT 'material' AS kind, m.id, m.current_stock AS stock_before, CAST(-sum(ok.material_used) AS DECIMAL(18, 3)) AS change,
+       CAST(m.current_stock - sum(ok.material_used) AS DECIMAL(18, 3)) AS stock_after
+FROM ok JOIN raw_materials m ON m.id = ok.material_id GROUP BY m.id, m.current_stock
+UNION ALL
+SELECT 'product', p.id, p.current_stock, CAST(sum(ok.product_output) AS DECIMAL(18, 3)),
+       CAST(p.current_stock + sum(ok.product_output) AS DECIMAL(18, 3))
+FROM ok JOIN finished_products p ON p.id = ok.product_id GROUP BY p.id, p.current_stock
+"""
+
+RUN_REORDER_SQL = "WITH " + _LEDGER_CTES + """
+SELECT f.material_id, f.current_stock, m.safety_stock,
+       greatest(m.safety_stock - f.current_stock, 20) AS suggested_quantity,
+       f.avg_cost * CAST(greatest(m.safety_stock - f.current_stock, 20) AS DOUBLE) AS estimated_amount,
+       DATE '2025-12-31' AS generated_date, false AS is_processed
+FROM final f JOIN raw_materials m ON m.id = f.material_id WHERE f.current_stock < m.safety_stock
+"""
+
+PROFIT_AT_LEDGER_COST_SQL = "WITH " + _LEDGER_CTES + """,
+g AS (
+  SELECT p.id AS product_id, p.name AS product_name, p.category,
+         sum(l.quantity) AS total_quantity, sum(l.subtotal) AS total_revenue,
+         sum(CAST(l.quantity AS DOUBLE) * f.avg_cost) AS total_cost
+  FROM order_lines l JOIN finished_products p ON p.id = l.product_id
+  LEFT JOIN final f ON f.material_id = p.raw_material_id
+  WHERE NOT p.is_gift_box AND p.raw_material_id IS NOT NULL
+  GROUP BY p.id, p.name, p.category)
+SELECT product_id, product_name, category, total_quantity, total_revenue, total_cost,
+       CAST(total_revenue AS DOUBLE) - total_cost AS total_profit,
+       CASE WHEN total_cost IS NULL THEN NULL
+            WHEN total_revenue > 0 THEN round((CAST(total_revenue AS DOUBLE) - total_cost)
+                                              / CAST(total_revenue AS DOUBLE) * 100, 2)
+            ELSE 0 END AS profit_margin
+FROM g
+"""
