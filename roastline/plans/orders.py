@@ -367,3 +367,18 @@ SELECT d.request_id,
                                              + coalesce(st.mx, 0) AS BIGINT)) AS order_no
 FROM d LEFT JOIN st ON st.day = d.day
 """
+
+
+ORDER_DETAILS_SQL = """
+WITH ids AS (SELECT DISTINCT order_id FROM order_requests WHERE kind = 'refund' AND order_id IS NOT NULL),
+it AS (
+  SELECT l.order_id,
+         list({'line_id': l.id, 'product_id': l.product_id, 'product_name': p.name, 'unit': p.unit,
+               'quantity': l.quantity, 'unit_price': l.unit_price, 'subtotal': l.subtotal} ORDER BY l.id) AS items
+  FROM order_lines l LEFT JOIN finished_products p ON p.id = l.product_id
+  WHERE l.order_id IN (SELECT order_id FROM ids) GROUP BY l.order_id)
+SELECT o.id, o.order_no, o.order_date, o.salesperson_id, e.name AS salesperson_name, o.total_amount, o.order_type,
+       o.member_level, coalesce(it.items, []) AS items
+FROM shop_orders o LEFT JOIN employees e ON e.id = o.salesperson_id LEFT JOIN it ON it.order_id = o.id
+WHERE o.id IN (SELECT order_id FROM ids)
+"""

@@ -30,6 +30,8 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
