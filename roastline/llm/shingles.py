@@ -1,4 +1,4 @@
-"""Word shingles of texts as 64-bit fingerprints, computed for a whole slice of documents at once."""
+"""Words and word shingles of texts as 64-bit fingerprints, computed for a whole slice of documents at once."""
 
 from __future__ import annotations
 
@@ -21,9 +21,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and fingerprint of every word of UTF-8 bytes: lower-cased A-Z, cut at ASCII white space."""
-    inside = ~_SPACE[data]
+def word_hashes(data: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and fingerprint of every word of UTF-8 bytes, with A-Z in lower case.
+
+    ``apart`` tells for each byte value whether it parts words; by default ASCII white space does.
+    """
+    inside = ~apart[data]
     at = np.flatnonzero(inside)
     if not len(at):
         return at, np.empty(0, np.uint64)
