@@ -38,7 +38,8 @@ class Messages:
         return [fingerprint({self.items, f"{self.items}[]", *inside}), fingerprint({self.items})]
 
     def turns(self, record: dict) -> Turns:
-        return [{"role": ROLES.get(str(m.get(self.role)).lower(), str(m.get(self.role))), "text": _text(m.get(self.text))} for m in record[self.items] or []]
+        found = [(_text(m.get(self.role)), _text(m.get(self.text))) for m in record[self.items] or []]
+        return [{"role": ROLES.get(role.lower(), role), "text": text} for role, text in found]
 
 
 @dataclass(frozen=True)

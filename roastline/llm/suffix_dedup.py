@@ -229,8 +229,9 @@ def repeated_starts(texts: DataFrame, window: int = WINDOW, spacing: int = SPACI
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, spacing: int = SPACING) -> DataFrame:
     """Each row of ``documents`` with its text before and after the removal of repeated strings.
 
-    Returns ``id``, ``data`` (the text as UTF-8 bytes), ``kept`` (the bytes left),
-    ``n_removed`` and ``n_spans`` (maximal removed runs), one row per input row. A null
+    Returns ``row`` (a struct of the other columns), ``data`` (the text as UTF-8 bytes),
+    ``kept`` (the bytes left), ``n_removed`` and ``n_spans`` (maximal removed runs), one
+    row per input row. A null
     text is empty; texts under ``window`` bytes are never cut. Rows that share an id must
     be copies of each other, and then count as repeats; a row without an id is known by
     its text. An empty table gives an empty result.
@@ -238,13 +239,14 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     key = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
     texts = documents.select(key.alias("id"), text_bytes(text_column).alias("data"))
     starts = repeated_starts(texts, window, spacing).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
-    named = documents.select(key.alias("id"), F.col(id_column).cast("long").alias("name"), text_bytes(text_column).alias("data"))
-    return map_arrow(named.join(starts, "id", "left").drop("id"), _cut(window), "name long, data binary, kept binary, n_removed long, n_spans long").withColumnRenamed("name", "id")
+    rows = documents.select(key.alias("id"), F.struct(*(c for c in documents.columns if c != text_column)).alias("row"), text_bytes(text_column).alias("data"))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, data binary, kept binary, n_removed long, n_spans long"
+    return map_arrow(rows.join(starts, "id", "left").drop("id"), _cut(window), schema)
 
 
 def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the removal of strings of 400 bytes that repeat leaves of every document."""
     cut = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return cut.select(
-        F.col("id").alias("doc_id"), F.length("data").cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "row.doc_id", F.length("data").cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )

@@ -50,7 +50,7 @@ def made_up_texts(seed: int) -> list[str | None]:
 def test_matches_brute_force(spark, seed, window, spacing):
     texts = made_up_texts(seed)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("kept", F.lit(1))
-    rows = {r["id"]: (r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in remove_repeats(df, window=window, spacing=spacing).collect()}
+    rows = {r["row"]["doc_id"]: (r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in remove_repeats(df, window=window, spacing=spacing).collect()}
     assert [rows[i] for i in range(len(texts))] == brute_force(texts, window)
 
 
@@ -58,9 +58,9 @@ def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "ab" * 40 + "tail"), (1, "ab" * 40 + "tail"), (None, "lone text " * 3), (None, None)]
     out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=90, spacing=40).collect()
     assert len(out) == 4
-    assert sorted((r["id"] or 0, r["n_removed"]) for r in out) == [(0, 0), (0, 0), (1, 0), (1, 0)]
+    assert sorted((r["row"]["doc_id"] or 0, r["n_removed"]) for r in out) == [(0, 0), (0, 0), (1, 0), (1, 0)]
     out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=84, spacing=40).collect()
-    assert sorted((r["id"] or 0, r["n_removed"]) for r in out) == [(0, 0), (0, 0), (1, 84), (1, 84)]
+    assert sorted((r["row"]["doc_id"] or 0, r["n_removed"]) for r in out) == [(0, 0), (0, 0), (1, 84), (1, 84)]
 
 
 def test_empty_table(spark):
