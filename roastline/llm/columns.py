@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from roastline.functions.shipping import ship_package
 from roastline.functions.storage import checkpoint_dir
 
 #: Text bytes that a Python stage works on at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_bytes(column: str | Column) -> Column:
@@ -24,18 +24,29 @@ def text_bytes(column: str | Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def runs(ends: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Runs of rows with about ``limit`` bytes each; ``ends`` holds 0 and the running total of the rows' sizes."""
+    at = 0
+    while at < len(ends) - 1:
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
+        yield at, end
+        at = end
+
+
+def text_runs(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[Sequence[str | None]]:
+    """The same for a sequence of texts, measured in characters."""
+    for at, end in runs(np.cumsum([0, *(len(t or "") for t in texts)]), limit):
+        yield texts[at:end]
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose ``column`` (binary, no nulls) has about ``limit`` bytes."""
     for batch in batches:
         values = batch.column(column)
-        if not len(values):
-            continue
-        ends = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
-        at = 0
-        while at < len(values):
-            end = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
-            yield batch.slice(at, end - at)
-            at = end
+        if len(values):
+            ends = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+            for at, end in runs(ends.astype(np.int64), limit):
+                yield batch.slice(at, end - at)
 
 
 def signed(values: list[int] | np.ndarray) -> np.ndarray:

@@ -25,6 +25,8 @@ from roastline.llm.shingles import word_hashes
 PHRASE_WORDS = 10
 #: Benchmark items that one pass over the index looks for.
 BLOCK_ITEMS = 5000
+#: Text that a shard of the index covers, about.
+SHARD_BYTES = 4 << 20
 #: Unused places between the documents of a shard. No phrase or neighbourhood may be longer.
 GAP = 64
 
@@ -41,7 +43,7 @@ def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = pa.Codec("zstd", 1)
-    for batch in slices(batches, "data"):
+    for batch in slices(batches, "data", SHARD_BYTES):
         word, counts = words_of(batch.column("data").to_pylist())
         place = np.arange(len(word)) + np.repeat(np.arange(len(counts)) * GAP, counts)
         order = np.argsort(word, kind="stable")

@@ -34,8 +34,8 @@ WORDS = 4
 PERCENT = 85
 #: Documents that common shingles are looked for in, and the most of them that are kept.
 SAMPLE_DOCUMENTS, COMMON_SHINGLES = 4000, 50_000
-#: Rows of a group that one side of a tile holds.
-TILE_ROWS = 512
+#: Rows of a group that one side of a tile holds when bitmaps and when texts are compared.
+TILE_ROWS, TEXT_ROWS = 512, 128
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -199,9 +199,9 @@ def _links(words: int, percent: int):
     return run
 
 
-def _tiles(rows: DataFrame, key: str) -> DataFrame:
+def _tiles(rows: DataFrame, key: str, most: int) -> DataFrame:
     """Give each row the tiles of its group: one for a small group, else one per pair of blocks that it is in."""
-    blocks = rows.groupBy(key).agg(F.count("*").alias("rows")).filter(F.col("rows") > 2 * TILE_ROWS).select(key, F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("blocks"))
+    blocks = rows.groupBy(key).agg(F.count("*").alias("rows")).filter(F.col("rows") > 2 * most).select(key, F.ceil(F.col("rows") / most).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int")
     dealt = rows.join(blocks, key, "left").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
     return dealt.withColumn("tile", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))).drop("blocks", "own", "other", key)
@@ -245,9 +245,9 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     leading = first.select("id", "n", F.explode("leading").alias("shingle"))
     ranges = partitions(documents)
     met = written(map_arrow(leading.repartition(ranges, "shingle"), _meetings(percent), "shingle long, id long"))
-    tiles = _tiles(met.join(first.select("id", "n", "bits"), "id"), "shingle")
+    tiles = _tiles(met.join(first.select("id", "n", "bits"), "id"), "shingle", TILE_ROWS)
     groups = components(map_arrow(tiles.repartition(ranges, "tile"), _candidates(percent), "a long, b long"))
-    exact = _tiles(texts.join(groups, "id"), "component").groupBy("tile").applyInArrow(_links(words, percent), "a long, b long")
+    exact = _tiles(texts.join(groups, "id"), "component", TEXT_ROWS).groupBy("tile").applyInArrow(_links(words, percent), "a long, b long")
     linked = components(exact).select(F.col("id").alias("first"), "component")
     classes = equal.join(linked, "first", "left").select("print", "n", F.coalesce("component", "first").alias("component"))
     return features.select("id", "n", "print").join(classes, ["print", "n"], "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.functions.shipping import ship_package
+from roastline.llm.columns import text_runs
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -144,8 +145,8 @@ def _predictor(net: ByteNetwork):
         pairs = net.pairs()
         for texts in batches:
             best, score = [], []
-            for at in range(0, len(texts), 500):
-                part = [(t or "").encode() for t in texts.iloc[at : at + 500]]
+            for run in text_runs(texts.tolist()):
+                part = [(t or "").encode() for t in run]
                 windows, counts, real = _windows(part)
                 found = net.probabilities(windows, pairs) * real[:, None]
                 starts = np.cumsum(counts) - counts

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.functions.shipping import ship_package
+from roastline.llm.columns import text_runs
 from roastline.llm.shingles import word_hashes
 
 #: Labelled and unlabelled documents that the classifiers are trained on, about.
@@ -249,10 +250,10 @@ def score_documents(documents: DataFrame, model: QualityModel | None, names: tup
 
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for texts, *facts in batches:
-            parts = []
-            for at in range(0, len(texts), 1000):
-                some = [(t or "").encode() for t in texts.iloc[at : at + 1000]]
-                parts.append(pd.DataFrame(model.score(some, list(zip(*(f.iloc[at : at + 1000] for f in facts))))))
+            parts, rows = [], list(zip(*(f.tolist() for f in facts)))
+            for run in text_runs(texts.tolist()):
+                some, rows = rows[: len(run)], rows[len(run) :]
+                parts.append(pd.DataFrame(model.score([(t or "").encode() for t in run], some)))
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({n: pd.Series(dtype=float) for n in names})
 
     return documents.withColumn("scores", F.pandas_udf(score, schema)(F.col(text_column).cast("string"), *map(F.col, metadata)))

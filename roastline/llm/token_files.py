@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roastline.functions.storage import checkpoint_dir
-from roastline.llm.columns import map_arrow, partitions, written
+from roastline.llm.columns import map_arrow, partitions, text_runs, written
 
 VOCABULARY = "word_bpe_49k.json"
 #: Closes every document.
@@ -112,9 +112,10 @@ def _tokenize(vocabulary: str, end: int, edges: np.ndarray):
         words, codec = _word_ids(vocabulary), pa.Codec("zstd", 1)
         close = np.array([end], words.type).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                names = batch.column("id").slice(at, 1000)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").slice(at, 1000).to_pylist()]
+            at = 0
+            for run in text_runs(batch.column("text").to_pylist()):
+                names, at = batch.column("id").slice(at, len(run)), at + len(run)
+                texts = [(t or "").replace("\n", " ").split(" ") for t in run]
                 words.learn(set().union(*texts))
                 found = [b"".join(map(words.__getitem__, t)) + close for t in texts]
                 size = np.array([len(x) for x in found], dtype=np.int64)

@@ -47,6 +47,7 @@ def made_up_texts() -> dict[int, str | None]:
 @pytest.mark.parametrize(("words", "percent", "tile"), [(4, 85, 512), (2, 70, 3)])
 def test_matches_all_pairs(spark, monkeypatch, words, percent, tile):
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", tile)
+    monkeypatch.setattr(jaccard_join, "TEXT_ROWS", tile)
     texts = made_up_texts()
     out = similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=words, percent=percent).collect()
     assert {r["id"]: (r["n_shingles"], r["component"]) for r in out} == brute_force(texts, words, percent)
