@@ -84,14 +84,14 @@ def month_of(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Add the 1-based place of each row in a total order, without a one-task window.
 
     The rows are range-partitioned and sorted by ``order`` (which must end in a unique
     key), tagged with their partition and a consecutive in-partition number, and
     written once to the checkpoint folder so every later read sees the same tags.
     Each partition's offset is the number of rows in the partitions before it, taken
-    from a table with one row per partition.
+    from a table with one row per partition. ``kind`` is the type of the new column.
     """
     checkpoint_dir(df.sparkSession)
     tagged = (
@@ -108,7 +108,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+        name, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast(kind)
     )
     return out.drop("_part", "_row", "_first", "_before")
 

@@ -42,12 +42,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a result that several later steps reuse.
-
-    For short, deterministic lineage (a parse of source files), a lost block is
-    simply recomputed; iterations whose lineage grows use ``materialize`` instead.
-    """
-    return df.persist()

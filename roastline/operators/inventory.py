@@ -14,6 +14,7 @@ of a jin.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql.window import Window
 
 from roastline.functions.columns import between_dates, with_position
 from roastline.functions.shipping import ship_package
-from roastline.functions.storage import keep, materialize
+from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, QTY
 
 #: Smallest quantity suggested when a material is below its safety stock.
@@ -98,10 +99,12 @@ def list_receipts(
 # --------------------------------------------------------------------------- ledger fold
 
 
-#: Events per ledger chunk: a chunk is one material's events within one seq range,
-#: folded in one task, so this bounds a task whatever share one material holds.
+#: Events of all materials in the range of a ledger chunk: a chunk is one material's events
+#: within one range, folded in one task, so this bounds a task whatever share a material holds.
 CHUNK_EVENTS = 1_000_000
 
+log = logging.getLogger(__name__)
+
 _CHUNK_OUT = (
     "event_id long, kind long, material_id long, bucket int, seq long, stock_before_milli long, "
     "stock_after_milli long, accepted boolean, cost_a double, cost_b double"
@@ -224,60 +227,43 @@ def _chunk_starts(nets: DataFrame, opening: DataFrame) -> DataFrame:
 def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
     """Replay events per material in seq order: stock before/after, cost after, acceptance.
 
-    Events are cut into chunks of one material and one global seq range (about
-    ``chunk_events`` events per range), so a busy material spreads over many tasks.
-    Stock: every round folds all chunks in parallel from their start stock; the
-    first round assumes no batch is rejected, later rounds start each chunk from the
-    previous round's net of the earlier chunks, until the start stocks stop
-    changing; then every chunk started from its true stock (by induction over the
-    chunks), which is the sequential answer. Cost: each chunk returns its cost as an
-    affine map of its start cost, and each material composes its chunks' maps in
-    order, one row per chunk. Partitions are clustered by column only, so adaptive
-    execution sizes them from the data instead of a fixed count.
+    Events are cut into chunks of one material and ``chunk_events`` places in the order
+    of ``seq``, so a busy material spreads over many tasks. Stock: all chunks are
+    folded in parallel from their start stock, which at first assumes that no batch is
+    rejected. Where the result changes the start stock of later chunks, those are folded
+    again, the others are not; when none changes, every chunk started from its true
+    stock (by induction over the chunks), which is the sequential answer. Cost: each
+    chunk returns its cost as an affine map of its start cost, and each material
+    composes its chunks' maps in order, one row per chunk. Partitions are clustered by
+    column only, so adaptive execution sizes them from the data.
     """
-    spark = events.sparkSession
-    ship_package(spark)
-    n = events.count()
-    buckets = max(1, -(-n // chunk_events))
-    edges = events.approxQuantile("seq", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets)) if buckets > 1 else []
-    edge_col = F.array(*[F.lit(int(e)).cast("long") for e in edges]) if edges else F.array().cast("array<long>")
-    ev = keep(events.withColumn("bucket", F.size(F.filter(edge_col, lambda e: e < F.col("seq"))).cast("int")))
-    opening = ev.groupBy("material_id").agg(F.first("open_milli").alias("open_milli"), F.first("open_cost").alias("open_cost"))
+    ship_package(events.sparkSession)
+    keys = ["material_id", "bucket"]
+    placed = with_position(events, [F.col("seq").asc()], name="place", kind="bigint")
+    ev = materialize(placed.withColumn("bucket", F.floor((F.col("place") - 1) / F.lit(chunk_events)).cast("int")).drop("place"))
+    opening = materialize(ev.groupBy("material_id").agg(F.first("open_milli").alias("open_milli"), F.first("open_cost").alias("open_cost")))
     signed = F.when(F.col("kind") == RECEIPT, F.col("qty_milli")).otherwise(-F.col("qty_milli"))
-    nets = ev.groupBy("material_id", "bucket").agg(F.sum(signed).alias("net"))
-    starts = keep(_chunk_starts(nets, opening.select("material_id", "open_milli")))
-    rounds = 0
+    nets = ev.groupBy(*keys).agg(F.sum(signed).alias("net"))
+    starts = again = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
+    folded = None
     while True:
-        rounds += 1
-        folded = (
+        fresh = (
             ev.drop("open_milli", "open_cost")
-            .join(starts, ["material_id", "bucket"])
-            .repartition("material_id", "bucket")
-            .sortWithinPartitions("material_id", "bucket", "seq")
+            .join(again, keys)
+            .repartition(*keys)
+            .sortWithinPartitions(*keys, "seq")
             .mapInPandas(_fold_chunks, _CHUNK_OUT)
         )
-        if buckets == 1:
-            # One range per material: nothing to iterate, and each chunk starts at the opening cost.
-            folded = keep(folded)
-            start_costs = opening.select("material_id", F.lit(0).alias("bucket"), F.col("open_cost").alias("start_cost"))
-            break
-        folded = materialize(folded)
-        nets = folded.groupBy("material_id", "bucket").agg(
-            F.sum(F.col("stock_after_milli") - F.col("stock_before_milli")).alias("net")
-        )
-        fresh = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
-        changed = (
-            fresh.join(starts.withColumnRenamed("start_milli", "_was"), ["material_id", "bucket"])
-            .where(F.col("start_milli") != F.col("_was"))
-            .limit(1)
-            .count()
-        )
-        starts = fresh
-        if not changed:
+        folded = materialize(fresh if folded is None else fresh.unionByName(folded.join(again, keys, "left_anti")))
+        nets = folded.groupBy(*keys).agg(F.sum(F.col("stock_after_milli") - F.col("stock_before_milli")).alias("net"))
+        moved = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
+        again = materialize(moved.exceptAll(starts))
+        left = again.count()
+        log.info("material ledger: %d chunks to fold again", left)
+        if not left:
             break
-    if buckets > 1:
-        start_costs = _compose_start_costs(folded, opening)
-    return folded.join(start_costs, ["material_id", "bucket"]).select(
+        starts = moved
+    return folded.join(_compose_start_costs(folded, opening), keys).select(
         "event_id",
         "kind",
         "material_id",

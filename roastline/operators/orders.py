@@ -2,13 +2,8 @@
 
 Stock admission is sequential in the submission order: a request is all-or-nothing
 and a bundle couples several products, so no single key partitions the problem.
-``admit_in_order`` reaches the sequential answer with set-based rounds instead of a
-loop over requests. Every undecided request is checked against two bounds of its
-stock: the pessimistic one, as if every earlier undecided request were accepted, and
-the optimistic one, as if they were all rejected. A request that passes the
-pessimistic check is accepted; one that fails the optimistic check is rejected.
-The earliest undecided request has no undecided predecessors, so each round settles
-at least one request and usually almost all of them; there is no cap on rounds.
+``admit_in_order`` accepts at once what cannot fail and folds the contended rest in
+bounded chunks until their boundary stocks are consistent.
 """
 
 from __future__ import annotations
@@ -22,7 +17,7 @@ from pyspark.sql.window import Window
 
 from roastline.functions.columns import between_dates, money, with_position
 from roastline.functions.shipping import ship_package
-from roastline.functions.storage import keep, materialize
+from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, MONEY, QTY
 
 #: Member discounts on loose retail products (silver 5% off, gold 10% off).
@@ -109,6 +104,7 @@ def assign_order_numbers(new_orders: DataFrame, stored_orders: DataFrame) -> Dat
         new_orders.select("request_id", "received_at").withColumn("_day", day_text),
         [F.col("_day").asc(), F.col("received_at").asc(), F.col("request_id").asc()],
         name="_pos",
+        kind="bigint",
     )
     firsts = ranked.groupBy("_day").agg(F.min("_pos").alias("_first"))
     numbered = (
@@ -157,54 +153,54 @@ def explode_bundles(lines: DataFrame, products: DataFrame, components: DataFrame
 # --------------------------------------------------------------------------- admission
 
 
-#: Requests per admission chunk: each chunk is folded in one task, so this bounds
-#: what a single task holds whatever the data volume.
-CHUNK_REQUESTS = 200_000
+#: Requests and stock movements in an admission chunk, which one task folds.
+CHUNK_ROWS = 20_000
 
-_FOLD_INPUT = (
-    "chunk int, row_type string, request_id long, seq long, item_pos int, product_id long, "
-    "quantity decimal(18,3), demand decimal(18,3), start decimal(28,3)"
-)
-_FOLD_OUTPUT = "request_id long, accepted boolean, reason string"
+_FOLD_INPUT = ["chunk", "row_type", "request_id", "seq", "item_pos", "product_id", "quantity"]
+_FOLD_OUTPUT = "chunk long, request_id long, accepted boolean, reason string"
+#: Stands for a missing id: a column that is never null keeps 64-bit ids exact in pandas.
+_NO_ID = -(2**63)
 
 
 def _fold_chunk(pdf):
     """Sequential admission of one chunk from its boundary stock (pandas in, pandas out)."""
     import pandas as pd
 
-    stock = {}
-    for p, v in zip(pdf.loc[pdf.row_type == "start", "product_id"], pdf.loc[pdf.row_type == "start", "start"]):
-        stock[int(p)] = v
+    stock: dict[int, object] = {}
     checks: dict[int, list] = {}
     demand: dict[int, list] = {}
+    events = []
     for r in pdf.itertuples(index=False):
-        if r.row_type == "item":
-            checks.setdefault(int(r.request_id), []).append((r.item_pos, r.product_id, r.quantity))
+        if r.row_type == "start":
+            stock[r.product_id] = r.quantity
+        elif r.row_type == "item":
+            checks.setdefault(r.request_id, []).append((r.item_pos, r.product_id, r.quantity))
         elif r.row_type == "demand":
-            demand.setdefault(int(r.request_id), []).append((int(r.product_id), r.demand))
-    events = pdf.loc[pdf.row_type.isin(["request", "move"]), ["row_type", "seq", "request_id", "product_id", "demand"]]
+            demand.setdefault(r.request_id, []).append((r.product_id, r.quantity))
+        else:
+            events.append((r.seq, r.row_type == "request", r.request_id, r.product_id, r.quantity))
     out = []
-    for r in events.sort_values("seq", kind="stable").itertuples(index=False):
-        if r.row_type == "move":
-            key = int(r.product_id)
-            if key in stock:
-                stock[key] = stock[key] - r.demand
+    for _, is_request, request, product, quantity in sorted(events, key=lambda e: e[:4]):
+        if not is_request:
+            if product in stock:
+                stock[product] -= quantity
             continue
-        rid = int(r.request_id)
         reason = None
-        for _, pid, q in sorted(checks.get(rid, []), key=lambda c: c[0]):
-            if pd.isna(pid) or int(pid) not in stock:
-                reason = "unknown_product"
-                break
-            if q > stock[int(pid)]:
-                reason = "short_stock"
+        for _, wanted, q in sorted(checks.get(request, []), key=lambda c: c[0]):
+            if wanted not in stock:
+                reason = UNKNOWN_PRODUCT
+            elif q > stock[wanted]:
+                reason = SHORT_STOCK
+            if reason:
                 break
-        if reason is None:
-            for pid, d in demand.get(rid, []):
-                if pid in stock:
-                    stock[pid] = stock[pid] - d
-        out.append((rid, reason is None, reason))
-    return pd.DataFrame(out, columns=["request_id", "accepted", "reason"])
+        else:
+            for taken, q in demand.get(request, []):
+                if taken in stock:
+                    stock[taken] -= q
+        out.append((request, reason is None, reason))
+    found = pd.DataFrame(out, columns=["request_id", "accepted", "reason"])
+    found.insert(0, "chunk", pdf["chunk"].iloc[0])
+    return found
 
 
 def admit_in_order(
@@ -213,7 +209,7 @@ def admit_in_order(
     products: DataFrame,
     components: DataFrame,
     movements: DataFrame | None = None,
-    chunk_requests: int = CHUNK_REQUESTS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Sequential all-or-nothing stock admission, in bounded chunks folded in parallel.
 
@@ -226,100 +222,90 @@ def admit_in_order(
     accepted requests (equal passes); the first failing item rejects the request,
     which then takes nothing. Returns request_id, accepted, reason.
 
-    Requests are cut into consecutive seq ranges of about ``chunk_requests`` each.
-    Every round folds all chunks in parallel, each sequentially from its boundary
-    stock: opening stock less the demand the previous round accepted in earlier
-    chunks (plus earlier movements). When a round changes no decision, every chunk
-    started from its true stock, which by induction over the chunks is the
-    sequential answer; round k settles at least the first k chunks, so the
-    iteration ends without a cap, and within a chunk contention costs no rounds.
+    A product whose stock covers everything that is asked of it can fail nobody, so
+    requests for such products alone are accepted at once. The contended rest is cut
+    into runs of ``chunk_rows`` places in the order of ``seq``. Every chunk is
+    folded from its boundary stock: opening stock less what the decisions so far take
+    in earlier chunks. Chunks whose boundary stock changes by that are folded again,
+    the others are not. When none changes, every chunk started from its true stock,
+    which by induction over the chunks is the sequential answer; the first unsettled
+    chunk settles in every round, so this ends without a cap.
     """
     ship_package(requests.sparkSession)
-    stock = products.select(F.col("id").alias("product_id"), F.col("current_stock").alias("opening"))
-    n = requests.count()
-    chunks = max(1, -(-n // chunk_requests))
-    bounds = requests.approxQuantile("seq", [i / chunks for i in range(1, chunks)], 1.0 / (4 * chunks)) if chunks > 1 else []
-    edges = F.array(*[F.lit(int(b)).cast("long") for b in bounds]) if bounds else F.array().cast("array<long>")
-    chunk_of = F.size(F.filter(edges, lambda e: e < F.col("seq"))).cast("int")
-
-    keys = requests.select("request_id", "seq").withColumn("chunk", chunk_of)
+    stock = products.select(F.col("id").alias("product_id"), F.col("current_stock").cast("decimal(28,3)").alias("opening"))
+    seqs = requests.select("seq") if movements is None else requests.select("seq").union(movements.select("seq")).distinct()
+    places = with_position(seqs, [F.col("seq").asc()], name="place", kind="bigint")
+    chunks = places.select("seq", F.floor((F.col("place") - 1) / F.lit(chunk_rows)).alias("chunk"))
+    keys = materialize(requests.select("request_id", "seq").join(chunks, "seq"))
     checks = items.join(keys.select("request_id"), "request_id", "left_semi")
-    demand = (
-        explode_demand(checks.join(stock.select("product_id"), "product_id", "left_semi"), products, components, "request_id")
-        .join(stock.select("product_id"), "product_id", "left_semi")
-        .join(keys, "request_id")
+    known = stock.select("product_id")
+    demand = materialize(
+        explode_demand(checks.join(known, "product_id", "left_semi"), products, components, "request_id").join(known, "product_id", "left_semi")
     )
-    moves = None
+    moves = requests.sparkSession.createDataFrame([], "seq long, product_id long, quantity decimal(28,3)")
     if movements is not None:
-        moves = movements.join(stock.select("product_id"), "product_id", "left_semi").select(
-            "seq", "product_id", (-F.col("delta")).cast(QTY).alias("demand")
-        ).withColumn("chunk", chunk_of)
-    parts = [
-        keys.select("chunk", F.lit("request").alias("row_type"), "request_id", "seq"),
-        checks.join(keys, "request_id").select(
-            "chunk", F.lit("item").alias("row_type"), "request_id", "seq", "item_pos", "product_id", "quantity"
-        ),
-        demand.select("chunk", F.lit("demand").alias("row_type"), "request_id", "seq", "product_id", "demand"),
-    ]
-    if moves is not None:
-        parts.append(moves.select("chunk", F.lit("move").alias("row_type"), "seq", "product_id", "demand"))
-    fold_rows = parts[0]
-    for part in parts[1:]:
-        fold_rows = fold_rows.unionByName(part, allowMissingColumns=True)
-    fold_rows = keep(fold_rows.select(*[c.split()[0] for c in _FOLD_INPUT.split(", ") if c.split()[0] != "start"]))
-
-    # Net stock change per (chunk, product) given decisions; movements always count.
-    def boundaries(decisions: DataFrame | None) -> DataFrame:
-        d = demand if decisions is None else demand.join(decisions.where("accepted").select("request_id"), "request_id", "left_semi")
-        taken = d.select("chunk", "product_id", (-F.col("demand")).alias("net"))
-        if moves is not None:
-            taken = taken.unionByName(moves.select("chunk", "product_id", (-F.col("demand")).alias("net")))
-        per = taken.groupBy("chunk", "product_id").agg(F.sum("net").alias("net"))
-        touched = fold_rows.where(F.col("row_type").isin("item", "demand", "move")).select("chunk", "product_id").distinct()
-        rows = touched.join(per, ["chunk", "product_id"], "full").fillna(0, subset=["net"])
-        w = Window.partitionBy("product_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        start = rows.withColumn("_before", F.coalesce(F.sum("net").over(w), F.lit(0))).join(stock, "product_id")
-        return start.select(
-            "chunk", F.lit("start").alias("row_type"), "product_id",
-            (F.col("opening") + F.col("_before")).cast("decimal(28,3)").alias("start"),
-        )
+        moves = movements.join(known, "product_id", "left_semi").select("seq", "product_id", (-F.col("delta")).alias("quantity"))
 
-    def opening_starts() -> DataFrame:
-        # One chunk starts from opening stock: no boundaries to compute.
-        return stock.select(
-            F.lit(0).alias("chunk"), F.lit("start").alias("row_type"), "product_id",
-            F.col("opening").cast("decimal(28,3)").alias("start"),
-        )
-
-    decisions = None
-    rounds = 0
+    # What could at most be taken from each product, whatever is decided.
+    asked = demand.select("product_id", F.col("demand").alias("quantity")).unionByName(moves.where("quantity > 0").select("product_id", "quantity"))
+    contended = materialize(
+        asked.groupBy("product_id").agg(F.sum("quantity").alias("asked")).join(stock, "product_id", "right")
+        .where((F.coalesce("asked", F.lit(0)) > F.col("opening")) | (F.col("opening") < 0)).select("product_id", "opening")
+    )
+    safe = known.join(contended, "product_id", "left_anti")
+    hard_checks = materialize(checks.select("request_id", "item_pos", "product_id", "quantity").join(safe, "product_id", "left_anti"))
+    hard = keys.join(hard_checks.select("request_id"), "request_id", "left_semi")
+    taken = materialize(
+        demand.join(contended.select("product_id"), "product_id", "left_semi").join(keys, "request_id")
+        .join(hard.select("request_id", F.lit(True).alias("hard")), "request_id", "left")
+    )
+    free = taken.where("hard IS NULL").select("seq", "product_id", F.col("demand").alias("quantity"))
+    moves = materialize(moves.join(contended.select("product_id"), "product_id", "left_semi").unionByName(free).join(chunks, "seq"))
+    taken = taken.where("hard")
+
+    def rows(df: DataFrame, kind: str) -> DataFrame:
+        blank = {"request_id": F.lit(_NO_ID), "seq": F.lit(0).cast("long"), "item_pos": F.lit(0), "product_id": F.lit(_NO_ID), "quantity": F.lit(0)}
+        values = {c: F.coalesce(F.col(c), v) if c in df.columns else v for c, v in blank.items()}
+        values |= {"chunk": F.col("chunk"), "row_type": F.lit(kind), "quantity": values["quantity"].cast("decimal(28,3)")}
+        return df.select(*(values[c].alias(c) for c in _FOLD_INPUT))
+
+    events = materialize(
+        rows(hard, "request")
+        .unionByName(rows(hard_checks.join(keys.select("request_id", "chunk"), "request_id"), "item"))
+        .unionByName(rows(taken.select("chunk", "request_id", "product_id", F.col("demand").alias("quantity")), "demand"))
+        .unionByName(rows(moves, "move"))
+    )
+    touched = materialize(events.where("row_type != 'request'").select("chunk", "product_id").distinct().join(contended, "product_id"))
+
+    def boundaries(decided: DataFrame | None) -> DataFrame:
+        sure = taken if decided is None else taken.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
+        net = sure.select("chunk", "product_id", F.col("demand").alias("quantity")).unionByName(moves.select("chunk", "product_id", "quantity"))
+        per = net.groupBy("chunk", "product_id").agg(F.sum("quantity").alias("net"))
+        before = Window.partitionBy("product_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        left = F.col("opening") - F.coalesce(F.sum("net").over(before), F.lit(0))
+        return touched.join(per, ["chunk", "product_id"], "left").select("chunk", "product_id", left.cast("decimal(28,3)").alias("quantity"))
+
+    starts = materialize(boundaries(None))
+    again, decided = None, None
     while True:
-        rounds += 1
-        starts = opening_starts() if chunks == 1 else boundaries(decisions)
-        rows = fold_rows.unionByName(starts, allowMissingColumns=True)
-        fresh = rows.groupBy("chunk").applyInPandas(_fold_chunk, _FOLD_OUTPUT)
-        if chunks == 1:
-            # A single chunk is folded from opening stock: exact at once, nothing to iterate.
-            fresh = keep(fresh)
-            changed = False
-        elif decisions is None:
-            fresh = materialize(fresh)
-            changed = True
-        else:
-            fresh = materialize(fresh)
-            changed = (
-                fresh.join(decisions.select("request_id", F.col("accepted").alias("_was")), "request_id")
-                .where(F.col("accepted") != F.col("_was"))
-                .limit(1)
-                .count()
-                > 0
-            )
-        decisions = fresh
-        log.info("stock admission round %d over %d chunks: %s", rounds, chunks, "changed" if changed else "stable")
-        if not changed:
-            return keys.select("request_id").join(decisions, "request_id", "left").select(
-                "request_id", F.coalesce("accepted", F.lit(True)).alias("accepted"), "reason"
-            )
+        fold = events.unionByName(rows(starts, "start"))
+        if again is not None:
+            fold = fold.join(again, "chunk", "left_semi")
+        fresh = fold.groupBy("chunk").applyInPandas(_fold_chunk, _FOLD_OUTPUT)
+        if again is not None:
+            fresh = fresh.unionByName(decided.join(again, "chunk", "left_anti"))
+        decided = materialize(fresh)
+        moved = materialize(boundaries(decided))
+        again = materialize(moved.exceptAll(starts).select("chunk").distinct())
+        left = again.count()
+        log.info("stock admission: %d chunks to fold again", left)
+        if not left:
+            break
+        starts = moved
+    lost = F.raise_error(F.lit("a request was left without a decision")).cast("boolean")
+    answers = hard.select("request_id").join(decided, "request_id", "left").select("request_id", F.coalesce("accepted", lost).alias("accepted"), "reason")
+    at_once = keys.join(hard, "request_id", "left_anti").select("request_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
+    return answers.unionByName(at_once)
 
 
 def accepted_demand(

@@ -35,7 +35,7 @@ FROM raw_materials m LEFT JOIN s ON s.material_id = m.id
 def list_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """December 2025 receipts, newest first."""
     t = ShopTables(spark, tables_dir)
-    return inventory.list_receipts(t.material_receipts, t.raw_materials, t.employees, MONTH_START, MONTH_END)
+    return inventory.list_receipts(t.between("material_receipts", "inbound_date", MONTH_START, MONTH_END), t.raw_materials, t.employees, MONTH_START, MONTH_END)
 
 
 LIST_RECEIPTS_SQL = """
@@ -115,7 +115,8 @@ def list_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """December 2025 batches, newest first."""
     t = ShopTables(spark, tables_dir)
     return production.list_batches(
-        t.roasting_batches, t.employees, t.raw_materials, t.finished_products, MONTH_START, MONTH_END
+        t.between("roasting_batches", "roast_date", MONTH_START, MONTH_END), t.employees, t.raw_materials, t.finished_products,
+        MONTH_START, MONTH_END,
     )
 
 

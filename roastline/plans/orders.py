@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.functions.storage import keep
+from roastline.functions.storage import materialize
 from roastline.operators import orders, payroll, refunds
 from roastline.operators.orders import INVALID
 from roastline.sources.requests import create_requests, request_flags, request_items
@@ -22,10 +22,10 @@ class Submissions:
 
     def __init__(self, t: ShopTables):
         self.t = t
-        # Bodies are parsed once and the parsed rows kept, as every job below reuses them.
-        self.creates = keep(create_requests(t.order_requests))
-        self.items = keep(request_items(self.creates))
-        self.flags = keep(request_flags(self.creates, self.items, t.finished_products))
+        # Bodies are parsed once, into files of this run: a later run reads the tables anew.
+        self.creates = materialize(create_requests(t.order_requests))
+        self.items = request_items(self.creates)
+        self.flags = request_flags(self.creates, self.items, t.finished_products)
 
     def lines(self) -> DataFrame:
         """Every submitted item with its request's header fields."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ FROM salary_rewards GROUP BY ALL
 def daily_piecework(spark: SparkSession, tables_dir: str) -> DataFrame:
     """December 2025 piecework per operator and day."""
     t = ShopTables(spark, tables_dir)
-    return payroll.daily_piecework(t.roasting_batches, _rates(t), MONTH_START, MONTH_END)
+    return payroll.daily_piecework(t.between("roasting_batches", "roast_date", MONTH_START, MONTH_END), _rates(t), MONTH_START, MONTH_END)
 
 
 def daily_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,13 +118,13 @@ def close_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilt summary rows for December 2025."""
     t = ShopTables(spark, tables_dir)
-    return payroll.daily_pay(t.roasting_batches, t.shop_orders, _rates(t), MONTH_START, MONTH_END)
+    return payroll.daily_pay(t.between("roasting_batches", "roast_date", MONTH_START, MONTH_END), t.shop_orders, _rates(t), MONTH_START, MONTH_END)
 
 
 def list_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """December 2025 daily pay rows with current names and roles, newest first."""
     t = ShopTables(spark, tables_dir)
-    summary = payroll.daily_pay(t.roasting_batches, t.shop_orders, _rates(t), MONTH_START, MONTH_END)
+    summary = payroll.daily_pay(t.between("roasting_batches", "roast_date", MONTH_START, MONTH_END), t.shop_orders, _rates(t), MONTH_START, MONTH_END)
     return payroll.list_daily_pay(summary, t.employees, MONTH_START, MONTH_END)
 
 
@@ -141,9 +143,11 @@ def _months() -> list[str]:
 
 
 def _settlements(t: ShopTables, rewards: DataFrame | None = None, months: list[str] | None = None) -> DataFrame:
-    summary = payroll.daily_pay(t.roasting_batches, t.shop_orders, _rates(t))
-    totals = payroll.monthly_reward_totals(t.salary_rewards if rewards is None else rewards)
-    return payroll.monthly_settlement(t.employees, summary, totals, months or _months())
+    months = months or _months()
+    start, end = f"{months[0]}-01", f"{months[-1]}-{calendar.monthrange(*map(int, months[-1].split('-')))[1]}"
+    batches, orders = t.between("roasting_batches", "roast_date", start, end), t.between("shop_orders", "order_date", start, end)
+    totals = payroll.monthly_reward_totals(t.between("salary_rewards", "reward_date", start, end) if rewards is None else rewards)
+    return payroll.monthly_settlement(t.employees, payroll.daily_pay(batches, orders, _rates(t)), totals, months)
 
 
 def _closed_settlements(t: ShopTables, rewards: DataFrame | None = None, months: list[str] | None = None) -> DataFrame:
@@ -186,12 +190,12 @@ def lock_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """November 2025 settlements with current names and roles."""
     t = ShopTables(spark, tables_dir)
-    return payroll.list_settlements(_closed_settlements(t), t.employees, month=LISTED_MONTH)
+    return payroll.list_settlements(_closed_settlements(t, months=[LISTED_MONTH]), t.employees, month=LISTED_MONTH)
 
 
 def payroll_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """November 2025 totals per recorded role and overall."""
-    return payroll.payroll_totals(_closed_settlements(ShopTables(spark, tables_dir)), LISTED_MONTH)
+    return payroll.payroll_totals(_closed_settlements(ShopTables(spark, tables_dir), months=[LISTED_MONTH]), LISTED_MONTH)
 
 
 def publish_daily_pay_refresh(spark: SparkSession, tables_dir: str, stored_dir: str | None, out_dir: str) -> None:
@@ -201,7 +205,7 @@ def publish_daily_pay_refresh(spark: SparkSession, tables_dir: str, stored_dir:
     with the same inputs writes the same table.
     """
     t = ShopTables(spark, tables_dir)
-    fresh = payroll.daily_pay(t.roasting_batches, t.shop_orders, _rates(t), MONTH_START, MONTH_END)
+    fresh = payroll.daily_pay(t.between("roasting_batches", "roast_date", MONTH_START, MONTH_END), t.shop_orders, _rates(t), MONTH_START, MONTH_END)
     stored = read_written(spark, stored_dir) if stored_dir else fresh.limit(0)
     write_table(payroll.replace_dates(stored, fresh, MONTH_START, MONTH_END), out_dir)
 

@@ -1,9 +1,10 @@
 """Report jobs: read the shop tables under ``tables_dir`` and run one report each.
 
 Each job is a function of ``(spark, tables_dir)`` returning a DataFrame. Where a
-report's result can be stated in plain SQL, the statement sits beside it as a
-``*_SQL`` constant; the tests run it in DuckDB over the same Parquet files (each
-table registered as a view under its own name) and compare.
+job takes ``start`` and ``end``, it counts only orders or batches dated in that range,
+both ends included. Where a report's result can be stated in plain SQL, the statement
+sits beside it as a ``*_SQL`` constant; the tests run it in DuckDB over the same
+Parquet files (each table registered as a view under its own name) and compare.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ AS_OF = "2025-12-31"
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.dashboard_kpis(t.shop_orders, t.roasting_batches, t.raw_materials, t.employees, AS_OF)
+    return reports.dashboard_kpis(t.shop_orders, t.between("roasting_batches", "roast_date", AS_OF, AS_OF), t.raw_materials, t.employees, AS_OF)
 
 
 DASHBOARD_KPIS_SQL = """
@@ -78,9 +79,9 @@ FROM shop_orders GROUP BY 1
 """
 
 
-def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_sales(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.product_sales(t.order_lines, t.finished_products, top=20)
+    return reports.product_sales(t.lines_between(start, end), t.finished_products, top=20)
 
 
 PRODUCT_SALES_SQL = """
@@ -95,9 +96,9 @@ FROM g ORDER BY total_sales DESC, id ASC NULLS LAST LIMIT 20
 """
 
 
-def profit_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def profit_analysis(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.profit_analysis(t.order_lines, t.finished_products, t.raw_materials)
+    return reports.profit_analysis(t.lines_between(start, end), t.finished_products, t.raw_materials)
 
 
 PROFIT_ANALYSIS_SQL = """
@@ -149,9 +150,9 @@ FROM r WHERE sales_quantity = 0 OR sales_quantity < 0.1 * current_stock
 """
 
 
-def operator_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def operator_performance(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.operator_performance(t.roasting_batches, t.employees)
+    return reports.operator_performance(t.between("roasting_batches", "roast_date", start, end), t.employees)
 
 
 OPERATOR_PERFORMANCE_SQL = """
@@ -166,9 +167,9 @@ GROUP BY e.id, e.name
 """
 
 
-def salesperson_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def salesperson_performance(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.salesperson_performance(t.shop_orders, t.employees)
+    return reports.salesperson_performance(t.between("shop_orders", "order_date", start, end), t.employees)
 
 
 SALESPERSON_PERFORMANCE_SQL = """
@@ -180,8 +181,8 @@ GROUP BY e.id, e.name
 """
 
 
-def member_level_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.member_level_sales(ShopTables(spark, tables_dir).shop_orders)
+def member_level_sales(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return reports.member_level_sales(ShopTables(spark, tables_dir).between("shop_orders", "order_date", start, end))
 
 
 MEMBER_LEVEL_SALES_SQL = """
@@ -218,9 +219,9 @@ FROM b
 """
 
 
-def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_sales(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.category_sales(t.order_lines, t.finished_products)
+    return reports.category_sales(t.lines_between(start, end), t.finished_products)
 
 
 CATEGORY_SALES_SQL = """
@@ -235,9 +236,9 @@ FROM g
 """
 
 
-def monthly_loss_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_loss_statistics(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.monthly_loss_statistics(t.roasting_batches, t.raw_materials)
+    return reports.monthly_loss_statistics(t.between("roasting_batches", "roast_date", start, end), t.raw_materials)
 
 
 _YIELD_SQL = """
@@ -258,9 +259,9 @@ MONTHLY_LOSS_STATISTICS_SQL = _YIELD_SQL.format(
 )
 
 
-def loss_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loss_statistics(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.loss_statistics(t.roasting_batches, t.raw_materials)
+    return reports.loss_statistics(t.between("roasting_batches", "roast_date", start, end), t.raw_materials)
 
 
 LOSS_STATISTICS_SQL = _YIELD_SQL.format(
@@ -268,9 +269,9 @@ LOSS_STATISTICS_SQL = _YIELD_SQL.format(
 )
 
 
-def loss_statistics_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loss_statistics_by_product(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return reports.loss_statistics_by_product(t.roasting_batches, t.finished_products)
+    return reports.loss_statistics_by_product(t.between("roasting_batches", "roast_date", start, end), t.finished_products)
 
 
 LOSS_STATISTICS_BY_PRODUCT_SQL = _YIELD_SQL.format(

@@ -1,5 +1 @@
 """Reading the shop tables and raw requests, and writing results back out."""
-
-from roastline.sources.tables import ShopTables, read_table, table_path
-
-__all__ = ["ShopTables", "read_table", "table_path"]

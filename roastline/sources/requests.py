@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastline.sources.schemas import ORDER_ITEMS_JSON, QTY
+from roastline.sources.schemas import ORDER_ITEM_JSON, QTY
 
 #: Order type and membership level used when a submission leaves them out.
 DEFAULT_ORDER_TYPE = "retail"
@@ -21,6 +21,12 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _item_list(text: Column) -> Column:
+    """Items of a JSON list, NULL for anything else; an element that is no object is an item without fields."""
+    elements = F.when(F.ltrim(text).startswith("["), F.from_json(text, "array<string>"))
+    return F.transform(elements, lambda e: F.coalesce(F.from_json(F.when(F.ltrim(e).startswith("{"), e), ORDER_ITEM_JSON), F.from_json(F.lit("{}"), ORDER_ITEM_JSON)))
+
+
 def create_requests(requests: DataFrame) -> DataFrame:
     """Create requests with their parsed header and item list.
 
@@ -44,7 +50,7 @@ def create_requests(requests: DataFrame) -> DataFrame:
         "seq",
         "received_at",
         b.isNotNull().alias("is_object"),
-        F.from_json(b["items"], ORDER_ITEMS_JSON).alias("items"),
+        _item_list(b["items"]).alias("items"),
         b["order_date"].try_cast("date").alias("order_date"),
         b["salesperson_id"].try_cast("bigint").alias("salesperson_id"),
         order_type.alias("order_type"),

@@ -56,7 +56,7 @@ def test_admission_in_many_chunks_matches_sequential_model(spark):
     s = Submissions(t)
     population = s.admissible()
     items = s.items.join(population.select("request_id"), "request_id", "left_semi")
-    got = admit_in_order(population, items, t.finished_products, t.gift_box_items, chunk_requests=97)
+    got = admit_in_order(population, items, t.finished_products, t.gift_box_items, chunk_rows=97)
     want = models.admit_orders(folder)
     assert {r["request_id"]: (r["accepted"], r["reason"]) for r in got.collect()} == want
 
