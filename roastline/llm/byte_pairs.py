@@ -29,8 +29,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longest stretch in bytes that is encoded without halving.
 LEAF = 64
-#: Most pieces whose ids a Python worker remembers.
-REMEMBERED = 400_000
+#: Most pieces whose ids a task remembers.
+REMEMBERED = 200_000
 #: Ids that are decoded without halving.
 DECODE_LEAF = 8192
 
@@ -102,9 +102,10 @@ def encoded(text: Column, ranks: bytes) -> Column:
     """Ids of a text as little-endian unsigned 32-bit integers; null and empty texts have none."""
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = _encoder(ranks).__getitem__
+        encoder = _encoder(ranks)
         for texts in batches:
-            yield texts.map(lambda t: b"".join(map(ids, _split.findall(t))))
+            yield texts.map(lambda t: b"".join(map(encoder.__getitem__, _split.findall(t))))
+        encoder.clear()
 
     return F.pandas_udf(encode, "binary").asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
 

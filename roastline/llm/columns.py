@@ -15,7 +15,7 @@ from roastline.functions.shipping import ship_package
 from roastline.functions.storage import checkpoint_dir
 
 #: Text bytes that a Python stage works on at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_bytes(column: str | Column) -> Column:
@@ -55,9 +55,17 @@ def signed(values: list[int] | np.ndarray) -> np.ndarray:
 
 
 def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
-    """``DataFrame.mapInArrow`` with this package made importable on the executors."""
+    """``DataFrame.mapInArrow`` with this package made importable on the executors.
+
+    A worker gives Arrow's unused memory back after each task, as it stays for later ones.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def written(df: DataFrame) -> DataFrame:

@@ -111,16 +111,21 @@ def _may_link(n: np.ndarray, m: np.ndarray, different: np.ndarray, percent: int)
 class _Bitmaps:
     """Bitmaps of rows by width; each is also folded to half its width to meet smaller sets."""
 
-    def __init__(self, bits: list[np.ndarray]):
-        self.width = np.array([len(b) for b in bits], dtype=np.int64)
-        self.place = np.zeros((2, len(bits)), dtype=np.int64)
-        held: dict[int, list[np.ndarray]] = {}
-        for row, b in enumerate(bits):
-            for level, x in enumerate((b, b[: len(b) // 2] ^ b[len(b) // 2 :])):
-                rows = held.setdefault(len(x), [])
-                self.place[level, row] = len(rows)
-                rows.append(x)
-        self.held = {w: np.stack(x) for w, x in held.items()}
+    def __init__(self, bits: pa.BinaryArray):
+        ends = np.frombuffer(bits.buffers()[1], np.int32)[bits.offset : bits.offset + len(bits) + 1].astype(np.int64) // 8
+        words = np.frombuffer(bits.buffers()[2], np.uint8)[: 8 * ends[-1]].view(np.uint64)
+        self.width, self.place, self.held = np.diff(ends), np.zeros((2, len(bits)), dtype=np.int64), {}
+        found: dict[int, list[np.ndarray]] = {}
+        for width in np.unique(self.width).tolist():
+            rows = np.flatnonzero(self.width == width)
+            whole = words[ends[rows][:, None] + np.arange(width)]
+            for level, part in enumerate((whole, whole[:, : width // 2] ^ whole[:, width // 2 :])):
+                held = found.setdefault(part.shape[1], [])
+                self.place[level, rows] = sum(map(len, held)) + np.arange(len(rows))
+                held.append(part)
+        while found:
+            width, parts = found.popitem()
+            self.held[width] = np.concatenate(parts)
 
     def different(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Number of bits in which the rows differ; sizes of a pair are within a factor of two."""
@@ -158,8 +163,7 @@ def _candidates(percent: int):
         tile, size, ids = (table.column(n).to_numpy() for n in ("tile", "n", "id"))
         order = np.lexsort((ids, size, tile))
         tile, size, ids = tile[order], size[order], ids[order]
-        bits = table.column("bits").combine_chunks().take(pa.array(order)).to_pylist()
-        maps = _Bitmaps([np.frombuffer(b, np.uint64) for b in bits])
+        maps = _Bitmaps(pa.concat_arrays(table.column("bits").chunks).take(pa.array(order)))
         parent = list(range(len(ids)))
         for left, right in _near_sizes(tile, size, percent):
             ok = _may_link(size[left], size[right], maps.different(left, right), percent)
@@ -183,7 +187,7 @@ def _links(words: int, percent: int):
         order = sorted(range(len(ids)), key=lambda x: (len(found[x]), ids[x]))
         ids, found = np.array([ids[x] for x in order], dtype=np.int64), [found[x] for x in order]
         size = np.array([len(x) for x in found], dtype=np.int64)
-        maps, parent = _Bitmaps([bitmap(x) for x in found]), list(range(len(ids)))
+        maps, parent = _Bitmaps(pa.array([bitmap(x).tobytes() for x in found], pa.binary())), list(range(len(ids)))
         for left, right in _near_sizes(np.zeros(len(ids), np.int64), size, percent):
             ok = _may_link(size[left], size[right], maps.different(left, right), percent)
             for a, b in zip(left[ok].tolist(), right[ok].tolist()):
