@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.functions.storage import checkpoint_dir
-from roastline.llm.columns import map_arrow, text_bytes
+from roastline.llm.columns import map_arrow, text_bytes, written
 
 #: Records in a file at most.
 FILE_RECORDS = 10_000
@@ -59,7 +59,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_column:
     """
     payload = text_bytes(html_column)
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"), payload.alias("payload"), base32_sha1(payload).alias("digest"))
-    rows = rows.join(revisits(rows, min_bytes), "id", "left")
+    # Written first, so that Spark knows its size and moves the pages only if it is large.
+    rows = rows.join(written(revisits(rows, min_bytes)), "id", "left")
     name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     line = lambda key, value: F.coalesce(F.concat(F.lit(f"{key}: "), value, F.lit("\r\n")), F.lit(""))
     again = F.col("first").isNotNull()
