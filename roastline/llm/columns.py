@@ -33,8 +33,8 @@ def runs(ends: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         at = end
 
 
-def text_runs(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[Sequence[str | None]]:
-    """The same for a sequence of texts, measured in characters."""
+def text_runs[T: (bytes, str | None)](texts: Sequence[T], limit: int = SLICE_BYTES) -> Iterator[Sequence[T]]:
+    """The same for a sequence of texts, measured in characters, or in bytes if they are encoded."""
     for at, end in runs(np.cumsum([0, *(len(t or "") for t in texts)]), limit):
         yield texts[at:end]
 

@@ -62,6 +62,11 @@ def beginnings(data: np.ndarray, start: np.ndarray) -> list[tuple[np.ndarray, np
 
 def describe(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct words and beginnings of words of each text, and its measures: shares of character kinds, repetition, lengths."""
+    words, measures = zip(*map(_describe_run, text_runs(texts)))
+    return [w for run in words for w in run], np.concatenate(measures)
+
+
+def _describe_run(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     sizes = np.array([len(t) + 1 for t in texts], dtype=np.int64)
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     kinds = np.bincount(np.repeat(np.arange(len(texts)) * 8, sizes) + _KIND[data], minlength=8 * len(texts)).reshape(-1, 8)
