@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,6 +211,26 @@ def publish_daily_pay_refresh(spark: SparkSession, tables_dir: str, stored_dir:
     write_table(payroll.replace_dates(stored, fresh, MONTH_START, MONTH_END), out_dir)
 
 
+def publish_rewards(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write accepted rewards to ``posted`` and rejected ones to ``quarantine`` under ``out_dir``, with all their columns."""
+    t = ShopTables(spark, tables_dir)
+    decided = payroll.post_rewards(t.salary_rewards, t.employees)
+    for folder, rows in (("posted", decided.where("accepted")), ("quarantine", decided.where("NOT accepted"))):
+        write_table(t.salary_rewards.join(rows.select("id"), "id", "left_semi"), os.path.join(out_dir, folder))
+
+
+def publish_settlements(spark: SparkSession, tables_dir: str, stored_dir: str | None, out_dir: str) -> None:
+    """Write the monthly settlements, merged into stored ones if there are any, with logged adjustments and locks.
+
+    The table has every column that the next run needs as its stored one; rerunning
+    with the same inputs writes the same table.
+    """
+    t = ShopTables(spark, tables_dir)
+    fresh = _settlements(t)
+    merged = payroll.merge_settlements(read_written(spark, stored_dir), fresh) if stored_dir else payroll.as_drafts(fresh)
+    write_table(payroll.apply_settlement_changes(merged, t.admin_changes), out_dir)
+
+
 _RATES_CTE = "rates AS (" + RESOLVE_PAY_RATES_SQL + ")"
 
 _PIECEWORK_SQL = """

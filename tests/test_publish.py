@@ -54,3 +54,25 @@ def test_validated_tables_split_into_accepted_and_quarantine(spark, sf001):
         accepted = read_written(spark, os.path.join(out, name)).count()
         assert accepted == row["rows_kept"] - row["rows_rejected"], name
     assert read_written(spark, os.path.join(out, "quarantine")).count() == sum(r["rows_rejected"] for r in counts.values())
+
+
+def test_rewards_split_into_posted_and_quarantine(spark, sf0001):
+    out = _folder()
+    payroll.publish_rewards(spark, sf0001, out)
+    decided = {r["id"]: r["accepted"] for r in payroll.post_rewards(spark, sf0001).collect()}
+    for folder, accepted in (("posted", True), ("quarantine", False)):
+        written = read_written(spark, os.path.join(out, folder))
+        assert "created_at" in written.columns
+        assert sorted(r["id"] for r in written.collect()) == sorted(k for k, v in decided.items() if v == accepted)
+
+
+def test_stored_settlements_feed_the_next_run(spark, sf0001):
+    root = _folder()
+    first, second = os.path.join(root, "v1"), os.path.join(root, "v2")
+    payroll.publish_settlements(spark, sf0001, None, first)
+    payroll.publish_settlements(spark, sf0001, first, second)
+    a, b = read_written(spark, first), read_written(spark, second)
+    assert a.columns == b.columns
+    assert {tuple(r) for r in a.collect()} == {tuple(r) for r in b.collect()}
+    closed = payroll.close_month_settlements(spark, sf0001)
+    assert {tuple(r) for r in a.select(*closed.columns).collect()} == {tuple(r) for r in closed.collect()}
