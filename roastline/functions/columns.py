@@ -5,7 +5,6 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -80,6 +79,11 @@ def between_dates(c: Column, start: str | None, end: str | None) -> Column:
     return cond
 
 
+def utc_date(c: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
 def month_of(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 

@@ -16,14 +16,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roastline.functions.columns import between_dates, with_position
+from roastline.functions.columns import attach_one_row, between_dates, month_of, utc_date, with_position
 from roastline.functions.shipping import ship_package
 from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, QTY
@@ -366,6 +367,40 @@ def accepted_batches(events: DataFrame, batches: DataFrame) -> DataFrame:
     return batches.join(ok, "id", "left_semi")
 
 
+def month_end_balances(
+    materials: DataFrame, events: DataFrame, receipts: DataFrame, batches: DataFrame, months: list[str]
+) -> DataFrame:
+    """Stock and average cost of every material at the end of each month, from a replayed ledger.
+
+    An event counts from the month in which it arrived (UTC), so a backdated receipt
+    never changes an earlier month. A month without events repeats the one before;
+    before its first event a material has its stored balance. ``months`` are
+    consecutive; events that arrived before them count in the first.
+    """
+    arrivals = receipts.select(F.lit(RECEIPT).cast("long").alias("kind"), F.col("id").alias("event_id"), "created_at").unionByName(
+        batches.select(F.lit(BATCH).cast("long").alias("kind"), F.col("id").alias("event_id"), "created_at")
+    )
+    last = F.max(F.struct("seq", "stock_after", "cost_after"))
+    per_month = (
+        events.join(arrivals, ["kind", "event_id"])
+        .withColumn("month", F.greatest(month_of(utc_date(F.col("created_at"))), F.lit(months[0])))
+        .groupBy("material_id", "month")
+        .agg(last.alias("_last"))
+    )
+    grid = materials.select(
+        F.col("id").alias("material_id"), "current_stock", "avg_cost", "safety_stock",
+        F.explode(F.array(*[F.lit(m) for m in months])).alias("month"),
+    )
+    so_far = F.max("_last").over(Window.partitionBy("material_id").orderBy("month"))
+    return grid.join(per_month, ["material_id", "month"], "left").withColumn("_last", so_far).select(
+        "month",
+        "material_id",
+        F.coalesce("_last.stock_after", "current_stock").cast(QTY).alias("current_stock"),
+        F.coalesce("_last.cost_after", "avg_cost").alias("avg_cost"),
+        "safety_stock",
+    )
+
+
 # --------------------------------------------------------------------------- reordering
 
 
@@ -433,6 +468,82 @@ def reorder(balances: DataFrame, as_of: str) -> DataFrame:
     )
 
 
+def month_end_reorders(history: DataFrame) -> DataFrame:
+    """The suggestion table after one reorder run at the end of every month of ``history``.
+
+    Each run closes all earlier suggestions and raises one for every material that is
+    low then, so only those of the last month stay open.
+    """
+    low = history.where(F.col("current_stock") < F.col("safety_stock"))
+    last_run = history.agg(F.max("month").alias("_last_run"))
+    gap = F.greatest(F.col("safety_stock") - F.col("current_stock"), F.lit(MIN_SUGGESTED_QUANTITY).cast(QTY)).cast(QTY)
+    return attach_one_row(low.withColumn("suggested_quantity", gap), last_run).select(
+        F.last_day(F.to_date(F.concat("month", F.lit("-01")))).alias("generated_date"),
+        "material_id",
+        "current_stock",
+        "safety_stock",
+        "suggested_quantity",
+        (F.col("avg_cost") * F.col("suggested_quantity").cast("double")).alias("estimated_amount"),
+        (F.col("month") < F.col("_last_run")).alias("is_processed"),
+    )
+
+
+# --------------------------------------------------------------------------- suppliers
+
+
+def spelling_key(c: Column) -> Column:
+    """Supplier text compared without the case of A-Z or ordinary and full-width spaces at its ends; blank is NULL."""
+    trimmed = F.btrim(c, F.lit(" \u3000"))
+    return F.when(trimmed != "", F.translate(trimmed, ascii_uppercase, ascii_lowercase))
+
+
+def _with_supplier(receipts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Receipts that name a supplier, with its id from the alias list (lowest row id first), else NULL."""
+    ids = aliases.groupBy(spelling_key(F.col("spelling")).alias("_key")).agg(F.min_by("supplier_id", "id").alias("supplier_id"))
+    keyed = receipts.withColumn("_key", spelling_key(F.col("supplier"))).where(F.col("_key").isNotNull())
+    return keyed.join(ids, "_key", "left").drop("_key")
+
+
+def supplier_prices(receipts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Quantity-weighted price of each material at each supplier over valid receipts, half-up to 4 places.
+
+    The division runs on whole numbers, so no intermediate rounding can tip a half.
+    """
+    sums = (
+        _with_supplier(receipts, aliases)
+        .where(F.col("supplier_id").isNotNull())
+        .groupBy("material_id", "supplier_id")
+        .agg(
+            F.sum((F.col("quantity") * F.col("unit_price") * 100000).cast("decimal(38,0)")).alias("_value"),
+            F.sum((F.col("quantity") * 1000).cast("decimal(28,0)")).alias("_quantity"),
+        )
+    )
+    ten_thousandths = F.expr("cast(sign(_value) as bigint) * ((abs(_value) * 200 + _quantity) div (_quantity * 2))")
+    return sums.select(
+        "material_id", "supplier_id", (ten_thousandths.cast("decimal(18,0)") / F.lit(10000)).cast("decimal(18,4)").alias("unit_price")
+    )
+
+
+def plan_supplier_orders(suggestions: DataFrame, receipts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each suggested purchase at the supplier with the lowest price (ties: lowest id), NULL if none is known."""
+    cheapest = supplier_prices(receipts, aliases).groupBy("material_id").agg(
+        F.min(F.struct("unit_price", "supplier_id")).alias("_best")
+    )
+    return suggestions.join(cheapest, "material_id", "left").select(
+        "material_id",
+        "suggested_quantity",
+        "_best.supplier_id",
+        "_best.unit_price",
+        (F.col("_best.unit_price").cast("double") * F.col("suggested_quantity").cast("double")).alias("amount"),
+    )
+
+
+def unlisted_suppliers(receipts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Supplier texts without an alias, with the number of receipts that use them."""
+    unknown = _with_supplier(receipts, aliases).where(F.col("supplier_id").isNull())
+    return unknown.groupBy("supplier").agg(F.count(F.lit(1)).alias("receipt_count"))
+
+
 #: Runs of ASCII spaces, tabs and full-width (ideographic) spaces inside supplier names.
 SUPPLIER_SPACES = "[ \t　]+"
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roastline.functions.columns import between_dates, money, with_position
+from roastline.functions.columns import between_dates, money, utc_date, with_position
 from roastline.functions.shipping import ship_package
 from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, MONEY, QTY
@@ -86,9 +86,7 @@ def assign_order_numbers(new_orders: DataFrame, stored_orders: DataFrame) -> Dat
     ``new_orders`` has request_id and received_at. The sequence is zero-padded to at
     least four digits and widens past 9999, so numbers never collide.
     """
-    # The UTC calendar day of arrival, whatever the session time zone.
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
-    day_text = F.date_format(utc_day, "yyyyMMdd")
+    day_text = F.date_format(utc_date(F.col("received_at")), "yyyyMMdd")
     stored_max = (
         stored_orders.where(F.col("order_no").rlike(r"^ORD[0-9]{9,}$"))
         .select(

@@ -356,9 +356,17 @@ def settlement_changes(changes: DataFrame, action: str) -> DataFrame:
     )
 
 
-def latest_adjustments(changes: DataFrame) -> DataFrame:
-    """The last adjust change per settlement key with its parsed fields."""
-    adj = settlement_changes(changes, "adjust").select(
+def latest_adjustments(changes: DataFrame, protect_locked: bool = False) -> DataFrame:
+    """The last adjust change per settlement key with its parsed fields.
+
+    With ``protect_locked``, adjustments logged after the key's first lock do not count.
+    """
+    logged = settlement_changes(changes, "adjust")
+    if protect_locked:
+        keys = ["settlement_month", "employee_id"]
+        first_lock = settlement_changes(changes, "lock").groupBy(*keys).agg(F.min("seq").alias("_locked_at"))
+        logged = logged.join(first_lock, keys, "left").where(F.col("_locked_at").isNull() | (F.col("seq") < F.col("_locked_at")))
+    adj = logged.select(
         "settlement_month",
         "employee_id",
         "seq",
@@ -376,12 +384,13 @@ def locked_keys(changes: DataFrame) -> DataFrame:
     return settlement_changes(changes, "lock").select("settlement_month", "employee_id").distinct()
 
 
-def adjust_settlements(settlements: DataFrame, changes: DataFrame) -> DataFrame:
+def adjust_settlements(settlements: DataFrame, changes: DataFrame, protect_locked: bool = False) -> DataFrame:
     """Apply the last adjustment per settlement; final salary defaults to gross + adjustment.
 
-    Returns only the settlements touched by an adjustment. Locked rows are adjusted too.
+    Returns only the settlements touched by an adjustment. Locked rows are adjusted too,
+    unless ``protect_locked`` ends adjustments at the lock.
     """
-    adj = latest_adjustments(changes)
+    adj = latest_adjustments(changes, protect_locked)
     touched = settlements.join(adj, ["settlement_month", "employee_id"])
     final = F.coalesce(F.col("_final"), F.col("gross_salary") + F.col("manual_adjustment")).cast(AMOUNT)
     return touched.select(
@@ -389,14 +398,15 @@ def adjust_settlements(settlements: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_settlement_changes(settlements: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_settlement_changes(settlements: DataFrame, changes: DataFrame, protect_locked: bool = False) -> DataFrame:
     """Apply logged adjustments and locks to settlements; nothing unlocks.
 
     Adjustments apply to locked rows too, so the order of locks and adjustments does
-    not matter: the last adjustment per key and the presence of any lock decide.
+    not matter: the last adjustment per key and the presence of any lock decide. With
+    ``protect_locked``, only adjustments logged before the lock count.
     """
     keys = ["settlement_month", "employee_id"]
-    adj = latest_adjustments(changes).select(
+    adj = latest_adjustments(changes, protect_locked).select(
         *keys,
         F.col("manual_adjustment").alias("_adj_manual"),
         F.col("adjust_reason").alias("_adj_reason"),
@@ -419,17 +429,20 @@ def apply_settlement_changes(settlements: DataFrame, changes: DataFrame) -> Data
     return joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in settlements.columns])
 
 
-def merge_settlements(stored: DataFrame, computed: DataFrame) -> DataFrame:
+def merge_settlements(stored: DataFrame, computed: DataFrame, protect_locked: bool = False) -> DataFrame:
     """Upsert computed settlements into stored ones on (month, employee).
 
     A stored key takes the fresh measures and gross salary but keeps role, manual
     adjustment, reason, final salary and status, even when locked. A new key enters
-    as a draft with final salary equal to gross. Stored keys not recomputed stay.
+    as a draft with final salary equal to gross. Stored keys not recomputed stay. With
+    ``protect_locked``, locked rows keep their measures too.
     """
     keys = ["settlement_month", "employee_id"]
     measures = ["piecework_pay", "total_commission", "total_bonus", "total_penalty", "total_output", "total_sales", "gross_salary"]
     kept_fields = ["role", "base_salary", "manual_adjustment", "adjust_reason", "final_salary", "status"]
     fresh = computed.select(*keys, *measures)
+    if protect_locked:
+        fresh = fresh.join(stored.where(F.col("status") == "locked").select(*keys), keys, "left_anti")
     refreshed = stored.select(*keys, *kept_fields).join(fresh, keys)
     untouched = stored.join(fresh.select(*keys), keys, "left_anti")
     new = as_drafts(computed.join(stored.select(*keys), keys, "left_anti"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
 from roastline.functions.columns import (
@@ -348,6 +349,92 @@ def category_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_sales_trend(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per month and stored category text, with the category's share of the month."""
+    dated = orders.select(F.col("id").alias("order_id"), month_of(F.col("order_date")).alias("month"))
+    per_product = lines.join(dated, "order_id").groupBy("month", "product_id").agg(F.sum("subtotal").alias("s"))
+    cat = products.select(F.col("id").alias("product_id"), "category")
+    per_cat = per_product.join(cat, "product_id").groupBy("month", "category").agg(
+        F.sum("s").cast(MONEY).alias("total_revenue")
+    )
+    total = F.sum("total_revenue").over(Window.partitionBy("month"))
+    return per_cat.withColumn(
+        "share",
+        F.when(total > 0, F.col("total_revenue").cast("double") / total.cast("double")).otherwise(F.lit(0.0)),
+    )
+
+
+def products_bought_together(lines: DataFrame, products: DataFrame, per_thousand: int = 1) -> DataFrame:
+    """Pairs of products found together in at least ``per_thousand`` of a thousand baskets.
+
+    A pair is never more frequent than either of its products, so rarer products leave
+    before pairs are formed. At most ``1000 / per_thousand`` times the mean basket size
+    products can stay, which bounds the pairs of any one basket, however large.
+    """
+    known = products.select(F.col("id").alias("product_id"))
+    picks = lines.select("order_id", "product_id").join(known, "product_id", "left_semi").distinct()
+    baskets = picks.agg(F.count_distinct("order_id").alias("_baskets"))
+    often = F.col("order_count") * 1000 >= F.col("_baskets") * per_thousand
+    per_product = attach_one_row(picks.groupBy("product_id").agg(F.count(F.lit(1)).alias("order_count")), baskets).where(often)
+    frequent = (
+        picks.join(per_product.select("product_id"), "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_list("product_id")).alias("ids"))
+        .where(F.size("ids") > 1)
+    )
+    pairs = frequent.select("ids", F.posexplode("ids").alias("at", "product_a")).select(
+        "product_a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("product_b")
+    )
+    counted = attach_one_row(pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count")), baskets).where(often)
+    for side in ("product_a", "product_b"):
+        counted = counted.join(
+            per_product.select(F.col("product_id").alias(side), F.col("order_count").cast("double").alias(f"_{side}")), side
+        )
+    return counted.select(
+        "product_a",
+        "product_b",
+        "order_count",
+        (F.col("order_count") / F.col("_baskets")).alias("support"),
+        (F.col("order_count").cast("double") * F.col("_baskets") / (F.col("_product_a") * F.col("_product_b"))).alias("lift"),
+    )
+
+
+def monthly_material_cost(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, components: DataFrame, costs: DataFrame
+) -> DataFrame:
+    """Cost of the goods sold per month, at that month's average material cost.
+
+    Bundles cost what their loose components cost, one level deep; products without a
+    known material cost nothing. ``costs`` has month, material_id and avg_cost.
+    """
+    dated = orders.select(F.col("id").alias("order_id"), month_of(F.col("order_date")).alias("month"))
+    sold = lines.join(dated, "order_id").groupBy("month", "product_id").agg(F.sum("quantity").cast("double").alias("quantity"))
+    bundles = products.where("is_gift_box").select(F.col("id").alias("gift_box_id"))
+    parts = components.join(bundles, "gift_box_id", "left_semi").select(
+        "gift_box_id", F.col("product_id").alias("_part"), F.col("quantity").cast("double").alias("_each")
+    )
+    in_bundles = sold.join(parts, sold["product_id"] == parts["gift_box_id"]).select(
+        "month", F.col("_part").alias("product_id"), (F.col("quantity") * F.col("_each")).alias("quantity")
+    )
+    loose = products.where(~F.col("is_gift_box")).select(F.col("id").alias("product_id"), F.col("raw_material_id").alias("material_id"))
+    used = sold.unionByName(in_bundles).join(loose, "product_id").groupBy("month", "material_id").agg(F.sum("quantity").alias("quantity"))
+    return used.join(costs, ["month", "material_id"]).groupBy("month").agg(
+        F.sum(F.col("quantity") * F.col("avg_cost")).alias("material_cost")
+    )
+
+
+#: Number columns of the reports that name or rank a row, and the margin that its readers grade instead.
+NOT_MEASURES = ("id", "product_id", "material_id", "rank", "profit_margin")
+
+
+def as_measures(report: DataFrame, name: str, row_key: Column) -> DataFrame:
+    """One row per report row and measure, so that reports of any shape fit one table."""
+    measures = [f.name for f in report.schema if isinstance(f.dataType, NumericType) and f.name not in NOT_MEASURES]
+    return report.select(
+        F.lit(name).alias("report"), row_key.cast("string").alias("row_key"), *[F.col(m).cast("double") for m in measures]
+    ).unpivot(["report", "row_key"], measures, "measure", "value")
+
+
 # --------------------------------------------------------------------------- yield
 
 

@@ -143,7 +143,8 @@ def _months() -> list[str]:
     return payroll.month_range(FIRST_MONTH, LAST_MONTH)
 
 
-def _settlements(t: ShopTables, rewards: DataFrame | None = None, months: list[str] | None = None) -> DataFrame:
+def settlements_of(t: ShopTables, rewards: DataFrame | None = None, months: list[str] | None = None) -> DataFrame:
+    """Computed settlements of the months (all by default), before adjustments and locks."""
     months = months or _months()
     start, end = f"{months[0]}-01", f"{months[-1]}-{calendar.monthrange(*map(int, months[-1].split('-')))[1]}"
     batches, orders = t.between("roasting_batches", "roast_date", start, end), t.between("shop_orders", "order_date", start, end)
@@ -152,12 +153,12 @@ def _settlements(t: ShopTables, rewards: DataFrame | None = None, months: list[s
 
 
 def _closed_settlements(t: ShopTables, rewards: DataFrame | None = None, months: list[str] | None = None) -> DataFrame:
-    drafts = payroll.as_drafts(_settlements(t, rewards, months))
+    drafts = payroll.as_drafts(settlements_of(t, rewards, months))
     return payroll.apply_settlement_changes(drafts, t.admin_changes)
 
 
 def monthly_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _settlements(ShopTables(spark, tables_dir))
+    return settlements_of(ShopTables(spark, tables_dir))
 
 
 def close_month_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,18 +174,18 @@ def merge_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _closed_settlements(
         t, rewards=t.salary_rewards.where(F.lit(False)), months=payroll.month_range(FIRST_MONTH, "2025-11")
     )
-    merged = payroll.merge_settlements(stored, _settlements(t))
+    merged = payroll.merge_settlements(stored, settlements_of(t))
     return merged.select("settlement_month", "employee_id", "gross_salary", "manual_adjustment", "final_salary", "status")
 
 
 def adjust_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return payroll.adjust_settlements(_settlements(t), t.admin_changes)
+    return payroll.adjust_settlements(settlements_of(t), t.admin_changes)
 
 
 def lock_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    drafts = payroll.as_drafts(_settlements(t))
+    drafts = payroll.as_drafts(settlements_of(t))
     return payroll.lock_settlements(drafts, t.admin_changes)
 
 
@@ -226,7 +227,7 @@ def publish_settlements(spark: SparkSession, tables_dir: str, stored_dir: str |
     with the same inputs writes the same table.
     """
     t = ShopTables(spark, tables_dir)
-    fresh = _settlements(t)
+    fresh = settlements_of(t)
     merged = payroll.merge_settlements(read_written(spark, stored_dir), fresh) if stored_dir else payroll.as_drafts(fresh)
     write_table(payroll.apply_settlement_changes(merged, t.admin_changes), out_dir)
 

@@ -9,13 +9,19 @@ Parquet files (each table registered as a view under its own name) and compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roastline.operators import production, reports
 from roastline.sources.tables import ShopTables
+from roastline.sources.writers import write_table
 
 #: Business day the dashboard and trailing-window reports look at.
 AS_OF = "2025-12-31"
+#: Period of the published statistics unless the caller names another.
+PERIOD_START, PERIOD_END = "2025-12-01", "2025-12-31"
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,3 +296,96 @@ SELECT DISTINCT id, material_used - product_output AS loss_weight,
             ELSE 0 END AS loss_rate
 FROM roasting_batches
 """
+
+
+def category_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return reports.category_sales_trend(t.order_lines, t.shop_orders, t.finished_products)
+
+
+CATEGORY_SALES_TREND_SQL = """
+WITH g AS (
+  SELECT strftime(o.order_date, '%Y-%m') AS month, p.category, sum(l.subtotal) AS total_revenue
+  FROM order_lines l JOIN shop_orders o ON o.id = l.order_id JOIN finished_products p ON p.id = l.product_id
+  GROUP BY ALL),
+m AS (SELECT month, sum(total_revenue) AS revenue FROM g GROUP BY month)
+SELECT g.month, g.category, g.total_revenue,
+       CASE WHEN m.revenue > 0 THEN CAST(g.total_revenue AS DOUBLE) / CAST(m.revenue AS DOUBLE) ELSE 0 END AS share
+FROM g JOIN m ON m.month = g.month
+"""
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return reports.products_bought_together(t.order_lines, t.finished_products)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IN (SELECT id FROM finished_products)),
+n AS (SELECT count(DISTINCT order_id) AS baskets FROM b),
+c AS (SELECT product_id, count(*) AS k FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS order_count
+      FROM b x JOIN b y ON y.order_id = x.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, order_count, order_count / baskets AS support,
+       CAST(order_count AS DOUBLE) * baskets / (CAST(ca.k AS DOUBLE) * cb.k) AS lift
+FROM p, n, c ca, c cb
+WHERE ca.product_id = product_a AND cb.product_id = product_b AND order_count * 1000 >= baskets
+"""
+
+
+def _period_reports(spark: SparkSession, tables_dir: str, start: str | None, end: str | None) -> list[tuple]:
+    """Name, report and text that identifies a row, for every report of the period."""
+    month_and_material = F.concat_ws("/", "month", "material_id")
+    return [
+        (job.__name__, job(spark, tables_dir, start, end), key)
+        for job, key in [
+            (product_sales, F.col("id")),
+            (profit_analysis, F.col("product_id")),
+            (loss_statistics, F.col("material_id")),
+            (operator_performance, F.col("id")),
+            (salesperson_performance, F.col("id")),
+            (member_level_sales, F.col("member_level")),
+            (category_sales, F.col("category")),
+            (monthly_loss_statistics, month_and_material),
+        ]
+    ]
+
+
+def publish_period_statistics(
+    spark: SparkSession, tables_dir: str, start: str | None = PERIOD_START, end: str | None = PERIOD_END, out_dir: str | None = None
+) -> DataFrame:
+    """All statistics reports of a period as one table of measures; either date may be None.
+
+    With ``out_dir``, each report is also written there as a table with all its columns.
+    """
+    measures = None
+    for name, report, key in _period_reports(spark, tables_dir, start, end):
+        if out_dir is not None:
+            write_table(report, os.path.join(out_dir, name))
+        rows = reports.as_measures(report, name, key)
+        measures = rows if measures is None else measures.unionByName(rows)
+    return measures
+
+
+_YIELD = ["roast_count", "total_material_used", "total_product_output", "total_loss", "avg_loss_rate"]
+
+_PERIOD_MEASURES = [
+    ("product_sales", PRODUCT_SALES_SQL, "id", ["total_quantity", "total_sales", "order_count"]),
+    ("profit_analysis", PROFIT_ANALYSIS_SQL, "product_id", ["total_quantity", "total_revenue", "total_cost", "total_profit"]),
+    ("loss_statistics", LOSS_STATISTICS_SQL, "material_id", _YIELD),
+    ("operator_performance", OPERATOR_PERFORMANCE_SQL, "id", ["roast_count", "total_output", "total_loss", "avg_loss_rate"]),
+    ("salesperson_performance", SALESPERSON_PERFORMANCE_SQL, "id", ["order_count", "total_sales", "retail_sales", "wholesale_sales"]),
+    ("member_level_sales", MEMBER_LEVEL_SALES_SQL, "member_level", ["order_count", "total_sales", "percentage", "grand_total"]),
+    ("category_sales", CATEGORY_SALES_SQL, "category", ["total_revenue", "total_quantity", "order_count", "share"]),
+    ("monthly_loss_statistics", MONTHLY_LOSS_STATISTICS_SQL, "month || '/' || material_id", _YIELD),
+]
+
+PUBLISH_PERIOD_STATISTICS_SQL = """
+WITH shop_orders AS (SELECT * FROM main.shop_orders WHERE order_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'),
+order_lines AS (SELECT * FROM main.order_lines WHERE order_id IN (SELECT id FROM shop_orders)),
+roasting_batches AS (SELECT * FROM main.roasting_batches WHERE roast_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'),
+""" + ",\n".join(f"r_{name} AS ({sql})" for name, sql, _, _ in _PERIOD_MEASURES) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST({key} AS VARCHAR) AS row_key, '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM r_{name}"
+    for name, _, key, measures in _PERIOD_MEASURES
+    for m in measures
+)

@@ -160,6 +160,13 @@ ADMIN_CHANGES = _struct(
     ("changed_at", TimestampType(), False),
 )
 
+SUPPLIER_ALIASES = _struct(
+    ("id", LongType(), False),
+    ("spelling", StringType(), True),
+    ("supplier_id", LongType(), True),
+    ("created_at", TimestampType(), True),
+)
+
 #: Table name -> declared schema, in load order.
 TABLES: dict[str, StructType] = {
     "employees": EMPLOYEES,
@@ -176,6 +183,9 @@ TABLES: dict[str, StructType] = {
     "admin_changes": ADMIN_CHANGES,
 }
 
+#: Small hand-kept lists beside the shop's own tables.
+LOOKUPS: dict[str, StructType] = {"supplier_aliases": SUPPLIER_ALIASES}
+
 #: Tables whose rows may be delivered more than once; copies share the first column.
 REDELIVERED = {"material_receipts", "roasting_batches", "order_requests"}
 
@@ -210,6 +220,7 @@ __all__ = [
     "MONEY",
     "QTY",
     "RATE",
+    "LOOKUPS",
     "REDELIVERED",
     "TABLES",
 ]

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.functions.columns import between_dates
-
-from roastline.sources.schemas import REDELIVERED, TABLES
+from roastline.sources.schemas import LOOKUPS, REDELIVERED, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,7 +23,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table with its declared schema; filters and projections reach Parquet."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema((TABLES | LOOKUPS)[name]).parquet(table_path(root, name))
 
 
 def distinct_on_first_column(df: DataFrame) -> DataFrame:
@@ -94,6 +93,6 @@ class ShopTables:
         return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
+        if name in TABLES or name in LOOKUPS:
             return self.table(name)
         raise AttributeError(name)
