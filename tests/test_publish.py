@@ -7,7 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from roastline.plans import inventory, orders, payroll, quality
+from roastline.plans import close, inventory, orders, payroll, quality
+from roastline.sources.tables import ShopTables
 from roastline.sources.writers import read_written
 
 
@@ -76,3 +77,17 @@ def test_stored_settlements_feed_the_next_run(spark, sf0001):
     assert {tuple(r) for r in a.collect()} == {tuple(r) for r in b.collect()}
     closed = payroll.close_month_settlements(spark, sf0001)
     assert {tuple(r) for r in a.select(*closed.columns).collect()} == {tuple(r) for r in closed.collect()}
+
+
+def test_master_data_snapshots_can_start_the_next_replay(spark, sf0001):
+    out = _folder()
+    t = ShopTables(spark, sf0001)
+    close.publish_admin_changes(spark, sf0001, out)
+    for name, snapshot in close.admin_snapshots(t).items():
+        written = read_written(spark, os.path.join(out, name))
+        assert written.columns == t.table(name).columns
+        assert written.where("id IS NULL").count() == 0 and written.select("id").distinct().count() == written.count()
+        assert written.select(*snapshot.columns).exceptAll(snapshot).count() == 0 and written.count() == snapshot.count()
+        dated = t.table(name).select("id", F.col("created_at").alias("before")).join(written, "id")
+        assert dated.where("NOT (before <=> created_at)").count() == 0, name
+        assert written.where("created_at IS NULL").count() == t.table(name).where("created_at IS NULL").count(), name
