@@ -16,6 +16,8 @@ from roastline.llm.columns import text_bytes, written
 
 #: Near copies share at least so many percent of their runs of so many words.
 NEAR_WORDS, NEAR_PERCENT = 5, 80
+#: Passages of so many words that occur more than once are cut out.
+PASSAGE_WORDS = 51
 
 
 def _key() -> Column:
@@ -38,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long strings that occur more than once; documents of which nothing is left go."""
-    cut = suffix_dedup.remove_repeats(docs).filter("n_removed = 0 OR length(kept) > 0")
+    """Cut out passages of over 50 words, and other long strings, that occur more than once; documents of which nothing is left go."""
+    cut = suffix_dedup.remove_repeats(docs, words=PASSAGE_WORDS).filter("n_removed = 0 OR length(kept) > 0")
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     whole = F.when(F.instr(F.col("data").cast("string"), "�") > 0, text).otherwise(F.replace(text, F.lit("�"), F.lit("")))
     columns = {"text": whole, "n_chars": F.length(whole).cast("long")}

@@ -19,12 +19,15 @@ repeated string is lost:
 
 A passage that a third of all documents share is dealt over many ranges in the first
 step and is reduced to one suffix per distinct surrounding text before the second.
+
+Passages measured in words are found the same way, in texts written as one fingerprint
+of fixed size per word: so many words are then a window of so many bytes.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -34,16 +37,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.llm.columns import map_arrow, partitions, signed, slices, text_bytes, written
+from roastline.llm.shingles import word_hashes
 
 WINDOW = 400
 SPACING = 112
 #: Bytes hashed to choose anchors.
 GRAM = 8
+#: Bytes of a word's fingerprint where passages are measured in words.
+WORD_BYTES = 4
 #: Most documents, and suffixes for each range, that the splitters are sampled from.
 SAMPLE_DOCUMENTS, SAMPLE_SUFFIXES = 4000, 60
 
 Records = Iterable[pa.RecordBatch]
 Splitters = list[tuple[int, int, int, int]]
+#: What becomes of the texts before they are searched, in the same Python stage.
+View = Callable[[Records], Records]
 
 
 def anchors(data: bytes, window: int, spacing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +181,12 @@ def _compare_starts(batches: Records) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(first[rows])], ["id", "first"])
 
 
-def _cut(window: int):
+def _word_starts(data: bytes) -> np.ndarray:
+    """Where each word of a text starts, the first one with the white space before it, and where the text ends."""
+    return np.concatenate([[0], word_hashes(np.frombuffer(data, np.uint8))[0][1:], [len(data)]])
+
+
+def _cut(window: int, words: int | None):
     """Remove what the repeated starts cover from each text."""
 
     def run(batches: Records) -> Iterator[pa.RecordBatch]:
@@ -183,9 +196,14 @@ def _cut(window: int):
                 if not starts.is_valid or not len(starts.values):
                     kept.append(data), removed.append(0), spans.append(0)
                     continue
-                first, last = (starts.values.field(n).to_numpy() for n in ("first", "last"))
-                order = np.argsort(first)
-                begin, end = first[order].astype(np.int64), np.maximum.accumulate(last[order].astype(np.int64) + window)
+                first, last = (starts.values.field(n).to_numpy().astype(np.int64) for n in ("first", "last"))
+                begin, end = first, last + window
+                if words and (counted := starts.values.field("in_words").to_numpy(zero_copy_only=False)).any():
+                    places = _word_starts(data)
+                    begin, end = first.copy(), end.copy()
+                    begin[counted], end[counted] = places[first[counted]], places[last[counted] + words]
+                order = np.argsort(begin)
+                begin, end = begin[order], np.maximum.accumulate(end[order])
                 new = np.append(True, begin[1:] > end[:-1])
                 begin, end = begin[new], end[np.append(new[1:], True)]
                 edges = [0, *np.stack([begin, end], 1).ravel().tolist(), len(data)]
@@ -197,51 +215,98 @@ def _cut(window: int):
     return run
 
 
-def sampled_splitters(texts: DataFrame, window: int, spacing: int, ranges: int) -> Splitters:
+def _as_they_are(batches: Records) -> Records:
+    return batches
+
+
+def _after(view: View, function):
+    return lambda batches: function(view(batches))
+
+
+def sampled_splitters(texts: DataFrame, window: int, spacing: int, ranges: int, view: View = _as_they_are) -> Splitters:
     """Splitters between ranges of about equal size; a very frequent token gets several."""
     total = texts.count()
     sample = texts.sample(fraction=min(1.0, SAMPLE_DOCUMENTS / max(total, 1)), seed=7)
-    found = map_arrow(sample, _suffixes(window, spacing, []), "id long, first int, last int, lead long, span long, bucket int")
+    found = map_arrow(sample, _after(view, _suffixes(window, spacing, [])), "id long, first int, last int, lead long, span long, bucket int")
     drawn = found.orderBy(F.xxhash64("lead", "span", "id", "first")).limit(SAMPLE_SUFFIXES * ranges).collect()
     keys = sorted((r["lead"], r["span"], r["id"], r["first"]) for r in drawn)
     return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
 
-def repeated_starts(texts: DataFrame, window: int = WINDOW, spacing: int = SPACING) -> DataFrame:
+def repeated_starts(texts: DataFrame, window: int = WINDOW, spacing: int = SPACING, view: View = _as_they_are) -> DataFrame:
     """Stretches ``first``..``last`` of starts whose ``window`` bytes also start elsewhere.
 
     ``texts`` has ``id`` (long) and ``data`` (binary). Rows that share an id are copies.
+    ``view`` may replace ``data`` or leave out rows.
     """
     if window < spacing + GRAM:
         raise ValueError(f"a window must have at least {spacing + GRAM} bytes")
     ranges = partitions(texts)
-    splitters = sampled_splitters(texts, window, spacing, ranges)
-    suffixes = map_arrow(texts, _suffixes(window, spacing, splitters), "id long, first int, last int, lead long, span long, bucket int")
+    splitters = sampled_splitters(texts, window, spacing, ranges, view)
+    suffixes = map_arrow(texts, _after(view, _suffixes(window, spacing, splitters)), "id long, first int, last int, lead long, span long, bucket int")
     compared = written(
         map_arrow(suffixes.repartitionById(ranges, "bucket"), _compare_suffixes, "id long, first int, last int, whole boolean")
     )
     stretches = compared.filter("NOT whole").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
-    starts = map_arrow(texts.join(stretches, "id"), _starts(window, ranges), "id long, first int, lead long, rest int, bucket int")
+    starts = map_arrow(texts.join(stretches, "id"), _after(view, _starts(window, ranges)), "id long, first int, lead long, rest int, bucket int")
     single = map_arrow(starts.repartitionById(ranges, "bucket"), _compare_starts, "id long, first int")
     return compared.filter("whole").select("id", "first", "last").unionByName(single.withColumn("last", F.col("first")))
 
 
-def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, spacing: int = SPACING) -> DataFrame:
+def _word_texts(batches: Records) -> Iterator[pa.RecordBatch]:
+    """Each text as the fingerprints of its words, one after another."""
+    for batch in slices(batches, "data"):
+        texts = batch.column("data").to_pylist()
+        start, word = word_hashes(np.frombuffer(b"\n".join(texts) + b"\n", np.uint8))
+        ends = np.searchsorted(start, np.cumsum([len(t) + 1 for t in texts]))
+        parts = np.split((word >> np.uint64(32)).astype(np.uint32), ends[:-1])
+        yield batch.set_column(batch.schema.get_field_index("data"), "data", pa.array([p.tobytes() for p in parts], pa.binary()))
+
+
+def _with_long_words(window: int, words: int):
+    """Texts in which some ``window`` bytes hold fewer than ``words`` whole words."""
+
+    def run(batches: Records) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "data"):
+            keep = []
+            for data in batch.column("data").to_pylist():
+                # So many words and the one cut off before them; a text's edges count as words.
+                places = np.concatenate([np.zeros(1, np.int64), _word_starts(data), np.full(words, len(data))])
+                keep.append(len(data) >= window and bool((places[words + 1 :] - places[: -words - 1] >= window).any()))
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def repeated_passages(texts: DataFrame, words: int, window: int = WINDOW, spacing: int = SPACING) -> DataFrame:
+    """Starts of ``words`` words (``in_words``, counted in words) or ``window`` bytes that also start elsewhere.
+
+    Words are parted by white space and compared without regard to the case of A-Z. The
+    bytes are only compared in texts that have as many bytes with fewer words.
+    """
+    found = repeated_starts(texts, WORD_BYTES * words, min(spacing, WORD_BYTES * words // 2), _word_texts)
+    whole = found.selectExpr("id", f"int(ceil(first / {WORD_BYTES})) AS first", f"int(floor(last / {WORD_BYTES})) AS last", "true AS in_words").filter("first <= last")
+    return whole.unionByName(repeated_starts(texts, window, spacing, _with_long_words(window, words)).withColumn("in_words", F.lit(False)))
+
+
+def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, spacing: int = SPACING, words: int | None = None) -> DataFrame:
     """Each row of ``documents`` with its text before and after the removal of repeated strings.
 
     Returns ``row`` (a struct of the other columns), ``data`` (the text as UTF-8 bytes),
     ``kept`` (the bytes left), ``n_removed`` and ``n_spans`` (maximal removed runs), one
     row per input row. A null
-    text is empty; texts under ``window`` bytes are never cut. Rows that share an id must
+    text is empty; texts under ``window`` bytes are only cut by ``words``. Rows that share an id must
     be copies of each other, and then count as repeats; a row without an id is known by
-    its text. An empty table gives an empty result.
+    its text. An empty table gives an empty result. With ``words``, strings of so many
+    words go as well, however few bytes they have.
     """
     key = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
     texts = documents.select(key.alias("id"), text_bytes(text_column).alias("data"))
-    starts = repeated_starts(texts, window, spacing).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    found = repeated_passages(texts, words, window, spacing) if words else repeated_starts(texts, window, spacing)
+    starts = found.groupBy("id").agg(F.collect_list(F.struct(*(c for c in found.columns if c != "id"))).alias("starts"))
     rows = documents.select(key.alias("id"), F.struct(*(c for c in documents.columns if c != text_column)).alias("row"), text_bytes(text_column).alias("data"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, data binary, kept binary, n_removed long, n_spans long"
-    return map_arrow(rows.join(starts, "id", "left").drop("id"), _cut(window), schema)
+    return map_arrow(rows.join(starts, "id", "left").drop("id"), _cut(window, words), schema)
 
 
 def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,20 @@ def test_matches_brute_force(spark, seed, window, spacing):
     assert [rows[i] for i in range(len(texts))] == brute_force(texts, window)
 
 
+def test_passages_in_words(spark):
+    """Invented texts: a passage goes if it has 12 words or 90 bytes, whichever it reaches."""
+    rng = random.Random(4)
+    prose = lambda n, size: " ".join("".join(rng.choice("abcdefghijk") for _ in range(size)) for _ in range(n))
+    many, few, long_words, one_word = prose(12, 2), prose(11, 3), prose(6, 17), prose(1, 100)
+    shared = [many, few, long_words, one_word]
+    rows = [(2 * k + j, f"{prose(5, 6)} {j} {x}\n{j} {prose(4, 7)}") for k, x in enumerate(shared) for j in (0, 1)]
+    found = {r["row"]["doc_id"]: r["kept"].decode() for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=90, spacing=40, words=12).collect()}
+    for key, text in rows:
+        passage = shared[key // 2]
+        expected = text if passage == few else text.replace(passage, "")
+        assert "".join(found[key].split()) == "".join(expected.split())
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "ab" * 40 + "tail"), (1, "ab" * 40 + "tail"), (None, "lone text " * 3), (None, None)]
     out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=90, spacing=40).collect()
