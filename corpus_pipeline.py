@@ -18,6 +18,8 @@ from roastline.llm.columns import text_bytes, written
 NEAR_WORDS, NEAR_PERCENT = 5, 80
 #: Passages of so many words that occur more than once are cut out.
 PASSAGE_WORDS = 51
+#: Benchmark texts of fewer words, such as "the", also stand in documents that know nothing of the benchmark.
+LEAST_ITEM_WORDS = 5
 
 
 def _key() -> Column:
@@ -49,8 +51,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words of a benchmark text."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=False)
+    """Drop documents that contain ten consecutive words of a benchmark text, or all of a shorter one."""
+    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), least_words=LEAST_ITEM_WORDS)
     leaked = found.filter("n_hit > 0").select(F.col("id").alias("leaked_id"))
     return docs.join(leaked, _key() == F.col("leaked_id"), "left_anti")
 

@@ -154,12 +154,12 @@ def _search(items: list[tuple[str, np.ndarray]], phrase_words: int, reach: int |
     return run
 
 
-def find_items(index: DataFrame, items: DataFrame, item_column: str = "item_id", text_column: str = "text", phrase_words: int = PHRASE_WORDS, reach: int | None = None, short_items: bool = True) -> DataFrame:
+def find_items(index: DataFrame, items: DataFrame, item_column: str = "item_id", text_column: str = "text", phrase_words: int = PHRASE_WORDS, reach: int | None = None, least_words: int = 1) -> DataFrame:
     """Where phrases of ``items`` stand in the indexed documents: ``id``, ``item``, words ``first`` to ``end`` (not included).
 
     Every run of ``phrase_words`` words of an item is a phrase; a shorter item is one, and
-    an item without words or text has none, nor has a shorter one unless ``short_items``. With ``reach``, the words of a phrase may stand
-    in any order, all within that many places of its rarest one.
+    an item of fewer than ``least_words`` words has none. With ``reach``, the words of a
+    phrase may stand in any order, all within that many places of its rarest one.
     """
     if phrase_words > GAP or (reach or 0) >= GAP:
         raise ValueError(f"phrases and reach must stay below {GAP} words")
@@ -169,23 +169,24 @@ def find_items(index: DataFrame, items: DataFrame, item_column: str = "item_id",
     while block := list(islice(rows, BLOCK_ITEMS)):
         words, counts = words_of([bytes(r[1]) for r in block])
         parts = np.split(words, np.cumsum(counts)[:-1])
-        sought = [(r[0], w) for r, w in zip(block, parts) if short_items or len(w) >= phrase_words]
+        sought = [(r[0], w) for r, w in zip(block, parts) if len(w) >= least_words]
         found.append(map_arrow(index, _search(sought, phrase_words, reach), schema))
     return reduce(DataFrame.unionByName, found) if found else index.sparkSession.createDataFrame([], schema)
 
 
-def contamination(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrase_words: int = PHRASE_WORDS, short_items: bool = True) -> DataFrame:
+def contamination(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrase_words: int = PHRASE_WORDS, least_words: int = 1) -> DataFrame:
     """What each document shares with benchmark ``items`` (``item_id``, ``text``).
 
     One row per input row: ``id``, ``n_words``, ``n_hit`` (words inside any phrase of an
     item) and ``items``, the sorted ids of the items found. A null text has no words.
+    Items of fewer than ``least_words`` words are not looked for.
     Rows that share an id must be copies; a row without an id is known by its text.
     """
     key = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
     index = build_index(documents.select(key.alias("id"), text_bytes(text_column).alias("data")))
     covered = """aggregate(array_sort(collect_list(struct(first, end))), struct(0L AS words, 0L AS reached),
         (s, x) -> struct(s.words + greatest(0L, x.end - greatest(x.first, s.reached)) AS words, greatest(s.reached, x.end) AS reached), s -> s.words)"""
-    hits = find_items(index, items, phrase_words=phrase_words, short_items=short_items).groupBy("id").agg(F.expr(covered).alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
+    hits = find_items(index, items, phrase_words=phrase_words, least_words=least_words).groupBy("id").agg(F.expr(covered).alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
     sizes = index.select(F.explode(F.arrays_zip("ids", "words")).alias("x")).select(F.col("x.ids").alias("id"), F.col("x.words").alias("n_words"))
     return sizes.join(hits, "id", "left").select("id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
