@@ -4,15 +4,13 @@ The corpus is indexed in shards of whole documents. A shard stores, for each of
 words, the places where the word stands. Benchmark texts are cut into phrases; a phrase
 is looked up from its rarest word in the shard on, by intersecting lists of places that
 are shifted by each word's offset, so common words are only checked where rare ones
-already agree. The same lists answer proximity queries. Benchmarks of any size are read
-in blocks, each of which passes over the index once.
+already agree. The same lists answer proximity queries. Benchmarks of any size are cut
+into blocks on the executors, and Spark brings each block together with every shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +21,10 @@ from roastline.llm.columns import map_arrow, slices, text_bytes, written
 from roastline.llm.shingles import word_hashes
 
 PHRASE_WORDS = 10
-#: Benchmark items that one pass over the index looks for.
-BLOCK_ITEMS = 5000
+#: Text of the benchmark items that one pass over the index looks for, about.
+BLOCK_BYTES = 1 << 20
+#: Phrases looked up at a time.
+LOOKUPS = 1 << 17
 #: Text that a shard of the index covers, about.
 SHARD_BYTES = 4 << 20
 #: Unused places between the documents of a shard. No phrase or neighbourhood may be longer.
@@ -112,23 +112,39 @@ class _Shard:
         return first, last
 
 
-def _search(items: list[tuple[str, np.ndarray]], phrase_words: int, reach: int | None):
-    """Stretches of each document that phrases of each item cover."""
-    phrases: dict[int, tuple[list[np.ndarray], list[int]]] = {}
-    for k, (_, words) in enumerate(items):
-        size = min(len(words), phrase_words)
-        for at in range(len(words) - size + 1 if size else 0):
-            found, owner = phrases.setdefault(size, ([], []))
-            found.append(words[at : at + size])
-            owner.append(k)
-    names = np.array([name for name, _ in items], dtype=object)
-    tables = [(np.stack(found), np.array(owner)) for found, owner in phrases.values()]
+def _blocks(limit: int, least_words: int):
+    """Benchmark items in blocks: their names, how many words each has, and the fingerprints of these."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "data", limit):
+            words, counts = words_of([bytes(t) for t in batch.column("data").to_pylist()])
+            keep = counts >= max(least_words, 1)
+            names = batch.column("item").filter(pa.array(keep)).to_pylist()
+            arrays = [pa.array([names], pa.list_(pa.string())), pa.array([counts[keep].tolist()], pa.list_(pa.int64())), pa.array([words[np.repeat(keep, counts)].tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["names", "counts", "sought"])
+
+    return run
+
+
+def _phrases(words: np.ndarray, counts: np.ndarray, phrase_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of the same length, one a row, and the item that each belongs to."""
+    sizes, item = np.minimum(counts, phrase_words), np.repeat(np.arange(len(counts)), counts)
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))
+    for size in np.unique(sizes).tolist():
+        starts = np.flatnonzero((sizes[item] == size) & (left >= size))
+        for at in range(0, len(starts), LOOKUPS):
+            some = starts[at : at + LOOKUPS]
+            yield words[some[:, None] + np.arange(size)], item[some]
+
+
+def _search(phrase_words: int, reach: int | None):
+    """Stretches of each document of a shard that phrases of each item of a block cover."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, words, *index in zip(*(batch.column(n).to_pylist() for n in ("ids", "words", "terms", "rows", "postings"))):
+            for ids, words, names, counts, sought, *index in zip(*(batch.column(n).to_pylist() for n in ("ids", "words", "names", "counts", "sought", "terms", "rows", "postings"))):
                 shard, hits = _Shard(*index), []
-                for table, owner in tables:
+                for table, owner in _phrases(np.frombuffer(sought, np.uint64), np.array(counts, dtype=np.int64), phrase_words):
                     rows, counts = shard.lists(table)
                     for k in np.flatnonzero(counts.min(1) > 0).tolist():
                         order = np.argsort(counts[k], kind="stable")
@@ -147,7 +163,7 @@ def _search(items: list[tuple[str, np.ndarray]], phrase_words: int, reach: int |
                 last = np.append(new[1:], True)
                 owner = document[new]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(ids)[owner]), pa.array(names[item[new]], pa.string()), pa.array(first[new] - begin[owner]), pa.array(reached[last] - begin[owner])],
+                    [pa.array(np.array(ids)[owner]), pa.array(np.array(names, dtype=object)[item[new]], pa.string()), pa.array(first[new] - begin[owner]), pa.array(reached[last] - begin[owner])],
                     ["id", "item", "first", "end"],
                 )
 
@@ -163,15 +179,12 @@ def find_items(index: DataFrame, items: DataFrame, item_column: str = "item_id",
     """
     if phrase_words > GAP or (reach or 0) >= GAP:
         raise ValueError(f"phrases and reach must stay below {GAP} words")
-    schema = "id long, item string, first long, end long"
-    rows = items.select(F.col(item_column).cast("string"), text_bytes(text_column)).toLocalIterator()
-    found = []
-    while block := list(islice(rows, BLOCK_ITEMS)):
-        words, counts = words_of([bytes(r[1]) for r in block])
-        parts = np.split(words, np.cumsum(counts)[:-1])
-        sought = [(r[0], w) for r, w in zip(block, parts) if len(w) >= least_words]
-        found.append(map_arrow(index, _search(sought, phrase_words, reach), schema))
-    return reduce(DataFrame.unionByName, found) if found else index.sparkSession.createDataFrame([], schema)
+    texts = items.select(F.col(item_column).cast("string").alias("item"), text_bytes(text_column).alias("data"))
+    n = 1 + (texts.agg(F.sum(F.length("data").cast("long"))).first()[0] or 0) // BLOCK_BYTES
+    blocks = map_arrow(texts.repartition(n), _blocks(BLOCK_BYTES, least_words), "names array<string>, counts array<long>, sought binary")
+    blocks = written(blocks.withColumn("block", F.spark_partition_id())).repartitionById(n, "block")
+    pairs = index.crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return map_arrow(pairs, _search(phrase_words, reach), "id long, item string, first long, end long")
 
 
 def contamination(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", phrase_words: int = PHRASE_WORDS, least_words: int = 1) -> DataFrame:

@@ -34,7 +34,7 @@ def brute_force(texts, items, size):
 
 def test_matches_plain_search(spark, monkeypatch):
     """Invented texts over few words, so that phrases occur, overlap and repeat."""
-    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 3)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 40)
     rng = random.Random(8)
     prose = lambda n: "".join(rng.choice(["Ab", "ab", "é", "x1", "of"]) + rng.choice([" ", "-", ". ", "\n"]) for _ in range(n))
     texts = [(i, prose(rng.choice([0, 1, 3, 30, 200]))) for i in range(30)] + [(30, None), (31, ""), (32, "!!!")]
@@ -53,6 +53,28 @@ def test_proximity(spark):
     assert find_items(index, items).count() == 0
 
 
+def test_items_stay_on_executors(spark, monkeypatch):
+    """Invented items in many blocks; none of their rows may be gathered."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 60)
+    docs = spark.createDataFrame([(k, f"start w{k} x{k} y{k} end") for k in range(20)], "id long, text string")
+    items = spark.createDataFrame([(k, f"w{k} x{k} y{k}") for k in range(0, 40, 2)], "item_id long, text string")
+    index = build_index(docs.select("id", text_bytes("text").alias("data")))
+
+    frame, collect = type(items), type(items).collect
+
+    def one_row(df):
+        rows = collect(df)
+        assert len(rows) <= 1
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "collect", one_row)
+        for name in ("toLocalIterator", "toPandas", "toArrow"):
+            patch.delattr(frame, name)
+        found = find_items(index, items)
+    assert sorted(map(tuple, found.collect())) == [(k, str(k), 1, 4) for k in range(0, 20, 2)]
+
+
 def test_report_matches_plain_search(spark, sf0001):
     read = lambda name: [tuple(r)[:2] for r in spark.read.parquet(f"{sf0001}/{name}.parquet").collect()]
     expected = [(i, n, h, len(x), hashlib.sha256(",".join(x).encode()).hexdigest(), h > 0) for i, n, h, x in brute_force(read("documents"), read("benchmark"), 10)]
