@@ -107,10 +107,11 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     of = lambda test: F.filter("secrets", test)
     count = lambda test: F.size(of(test)).cast("long")
+    is_kind = lambda rank: lambda x: x["rank"] == rank
     places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
     return found.select(
         "doc_id",
-        *(count(lambda x, name=kind.name: x["kind"] == name).alias(f"n_{kind.name}") for kind in NAMED),
+        *(count(is_kind(rank)).alias(f"n_{kind.name}") for rank, kind in enumerate(NAMED)),
         F.sha2(places(of(lambda x: x["rank"] < len(NAMED))).cast("binary"), 256).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
         count(lambda x: ~x["copied"]).alias("n_live"),
