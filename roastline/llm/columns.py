@@ -83,3 +83,9 @@ def written(df: DataFrame) -> DataFrame:
 def partitions(df: DataFrame) -> int:
     """Number of shuffle partitions the session asks for."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(df: DataFrame, column: str = "text", limit: int = 64 << 20) -> int:
+    """Enough partitions for about ``limit`` bytes of a text column in each, and no fewer than the session asks for."""
+    total = df.agg(F.sum(F.octet_length(F.col(column).cast("string")))).first()[0] or 0
+    return max(partitions(df), -(-total // limit))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.functions.shipping import ship_package
-from roastline.llm.columns import partitions, text_bytes
+from roastline.llm.columns import partitions_for, text_bytes
 
 PREFIX, MIDDLE, SUFFIX = b"<P>", b"<M>", b"<S>"
 #: Where each marked part stands in the text.
@@ -114,7 +114,7 @@ def _sorted_pieces(documents: DataFrame, id_column: str, text_column: str, seed:
 
     ship_package(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("long"), text_bytes(text_column)).rdd
-    return rows.mapPartitions(run).repartitionAndSortWithinPartitions(partitions(documents), _document)
+    return rows.mapPartitions(run).repartitionAndSortWithinPartitions(partitions_for(documents, text_column), _document)
 
 
 def _outputs(records: Iterable[tuple]) -> Iterator[tuple[bytes, tuple, int, Iterator[bytes]]]:
@@ -171,8 +171,9 @@ def output_digests(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     No output or text is ever held whole after it left its row.
     """
-    arranged = _sorted_pieces(documents, id_column, text_column, seed).mapPartitions(_digest_outputs, preservesPartitioning=True)
-    found = arranged.repartitionAndSortWithinPartitions(partitions(documents), _document).mapPartitions(_digest_texts)
+    arranged = _sorted_pieces(documents, id_column, text_column, seed)
+    digested = arranged.mapPartitions(_digest_outputs, preservesPartitioning=True)
+    found = digested.repartitionAndSortWithinPartitions(arranged.getNumPartitions(), _document).mapPartitions(_digest_texts)
     return documents.sparkSession.createDataFrame(found, f"`{id_column}` long, {FACTS}, output_sha256 string, restored_sha256 string", verifySchema=False)
 
 
