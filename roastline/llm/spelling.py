@@ -3,9 +3,10 @@
 Two words so close share at least one of two halves, as a single edit cannot touch both.
 So one word gives two disjoint chunks, its first and its last half, and the other gives the
 grams of that length that can meet them: an edit shifts the last chunk by one place at most,
-and the lengths of the words tell by how many. Spark joins chunks and grams, and only the
-pairs that meet are compared letter by letter. A word of one length is compared with those
-of the same length and of one more, which finds every pair.
+and the lengths of the words tell by how many. Spark joins chunks and grams. Of the pairs
+that meet, those whose letters differ too much are sorted out by one bit per letter, and
+the rest is compared letter by letter. A word of one length is compared with those of the
+same length and of one more, which finds every pair.
 """
 
 from __future__ import annotations
@@ -21,17 +22,22 @@ from pyspark.sql import functions as F
 from roastline.llm.columns import map_arrow, slices, text_bytes, written
 
 #: Letters of the Latin alphabets of western Europe; between them stand two signs, which count as letters.
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+LETTERS = "A-Za-zÀ-ÿ"
+#: A-Z in lower case, in texts as UTF-8 bytes.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Words of fewer letters or occurrences tell nothing about spelling.
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: A word is a variant of a near one that occurs so many times as often.
 RATIO = 2
+#: Whether each letter occurs an odd number of times, in 64 bits; one edit changes two bits at most.
+LETTER_BITS = "aggregate(split(word, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) % 64))"
 #: Most distinct words that a task counts before it hands them on.
 COUNTED = 300_000
 
 
 def _count_words(letters: int):
+    word = re.compile(f"[{LETTERS}]{{{letters},}}")
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def handed() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
@@ -39,7 +45,7 @@ def _count_words(letters: int):
         counts: Counter[str] = Counter()
         for batch in slices(batches, "data"):
             for text in batch.column("data").to_pylist():
-                counts.update(w for w in WORD.findall(text.decode(errors="replace").translate(LOWER)) if len(w) >= letters)
+                counts.update(word.findall(text.translate(LOWER).decode(errors="replace")))
             if len(counts) > COUNTED:
                 yield handed()
                 counts.clear()
@@ -54,22 +60,23 @@ def count_words(documents: DataFrame, text_column: str = "text", letters: int =
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _ends(size: Column, half: Column) -> Column:
-    """First and last gram of ``half`` letters, keyed by the length of the word whose chunks they may meet."""
+def _ends(size: Column) -> Column:
+    """First and last gram that may meet the chunks of a word of ``size`` letters."""
+    half = F.floor(size / 2).cast("int")
     gram = lambda last, text: F.struct(size.alias("size"), F.lit(last).alias("last"), text.alias("gram"))
-    return F.array(gram(False, F.left("word", half)), gram(True, F.when(half > 0, F.right("word", half)).otherwise("")))
+    return F.array(gram(False, F.left("word", half)), gram(True, F.right("word", size - half)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Both directions of every pair of words one edit apart: ``word``, ``n``, ``near``, ``near_n``."""
     size = F.length("word")
-    half = F.floor(size / 2).cast("int")
-    shorter = F.floor((size - 1) / 2).cast("int")
-    chunks = words.select(F.col("word").alias("one"), F.col("n").alias("one_n"), F.inline(_ends(size, half)))
-    grams = words.select("word", "n", F.inline(F.concat(_ends(size, half), _ends(size - 1, shorter))))
-    met = chunks.join(grams, ["size", "last", "gram"])
+    words = words.select("word", "n", F.expr(LETTER_BITS).alias("bits"))
+    chunks = words.select(F.col("word").alias("one"), F.col("n").alias("one_n"), F.col("bits").alias("one_bits"), F.inline(_ends(size)))
+    grams = words.select("word", "n", "bits", F.inline(F.concat(_ends(size), _ends(size - 1))))
+    met = chunks.join(grams, ["size", "last", "gram"]).filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("one_bits"))) <= 2)
     # Pairs that share both chunks have met at the first one already.
-    again = F.col("last") & (F.left("one", F.length("gram")) == F.left("word", F.length("gram")))
+    half = F.floor(F.col("size") / 2).cast("int")
+    again = F.col("last") & (F.left("one", half) == F.left("word", half))
     pairs = met.filter(~again & (F.levenshtein("one", "word", 1) == 1))
     pair = lambda word, n, near, near_n: F.struct(F.col(word).alias("word"), F.col(n).alias("n"), F.col(near).alias("near"), F.col(near_n).alias("near_n"))
     found = F.array(pair("one", "one_n", "word", "n"))
