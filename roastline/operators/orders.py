@@ -151,54 +151,99 @@ def explode_bundles(lines: DataFrame, products: DataFrame, components: DataFrame
 # --------------------------------------------------------------------------- admission
 
 
-#: Requests and stock movements in an admission chunk, which one task folds.
-CHUNK_ROWS = 20_000
+def _milli(quantity: str) -> Column:
+    """A quantity in whole thousandths of a jin."""
+    return (F.col(quantity) * 1000).cast("long")
 
-_FOLD_INPUT = ["chunk", "row_type", "request_id", "seq", "item_pos", "product_id", "quantity"]
-_FOLD_OUTPUT = "chunk long, request_id long, accepted boolean, reason string"
+
+#: Requests and stock movements in an admission chunk, and consecutive chunks that one task folds.
+CHUNK_ROWS, RUN_CHUNKS = 5_000, 4
+
+_FOLD_INPUT = ["run", "chunk", "row_type", "request_id", "seq", "item_pos", "product_id", "quantity", "low", "high"]
+_FOLD_OUTPUT = "chunk long, request_id long, reason string, product_id long, taken long, low long, high long"
 #: Stands for a missing id: a column that is never null keeps 64-bit ids exact in pandas.
 _NO_ID = -(2**63)
+#: A stock beyond every real one, in thousandths of a jin.
+_NO_LIMIT = 2**62
+
+
+class _Chunk:
+    """Requests and movements of one chunk, and what came out when it was last folded."""
+
+    def __init__(self, rows):
+        self.checks: dict[int, list] = {}
+        self.demand: dict[int, list] = {}
+        self.events, self.last = [], []
+        for r in rows.itertuples(index=False):
+            if r.row_type == "item":
+                self.checks.setdefault(r.request_id, []).append((r.item_pos, r.product_id, r.quantity))
+            elif r.row_type == "demand":
+                self.demand.setdefault(r.request_id, []).append((r.product_id, r.quantity))
+            elif r.row_type == "last":
+                self.last.append((r.product_id, r.quantity, r.low, r.high))
+            else:
+                self.events.append((r.seq, r.row_type == "request", r.request_id, r.product_id, r.quantity))
+
+    def holds(self, stock: dict[int, int]) -> bool:
+        """Whether the last decisions are also those from this stock."""
+        return bool(self.last) and all(low <= stock[p] < high for p, _, low, high in self.last)
+
+    def fold(self, stock: dict[int, int]) -> tuple[list, list]:
+        """Decide the requests in order, taking from ``stock``.
+
+        Returns the decisions, and for each product what was taken and the range of
+        start stocks for which every decision stays the same. An accepted request needs
+        enough of all its items. For a rejected one it is enough that the item which is
+        short by most stays short.
+        """
+        start = dict(stock)
+        low, high = dict.fromkeys(stock, -_NO_LIMIT), dict.fromkeys(stock, _NO_LIMIT)
+        seen, decided = set(), []
+        for _, is_request, request, product, quantity in sorted(self.events, key=lambda e: e[:4]):
+            if not is_request:
+                stock[product] -= quantity
+                seen.add(product)
+                continue
+            unknown, enough, short = False, [], []
+            for _, wanted, q in sorted(self.checks.get(request, [])):
+                if wanted not in stock:
+                    unknown = True
+                    break
+                # The start stock from which this item is there in time.
+                needed = q + start[wanted] - stock[wanted]
+                (short if q > stock[wanted] else enough).append((needed - start[wanted], wanted, needed))
+                seen.add(wanted)
+            if short:
+                _, wanted, needed = max(short)
+                high[wanted] = min(high[wanted], needed)
+            else:
+                for _, wanted, needed in enough:
+                    low[wanted] = max(low[wanted], needed)
+            for taken, q in self.demand.get(request, []):
+                seen.add(taken)
+                if not unknown and not short:
+                    stock[taken] -= q
+            decided.append((request, SHORT_STOCK if short else UNKNOWN_PRODUCT if unknown else None))
+        return decided, [(p, start[p] - stock[p], low[p], high[p]) for p in seen]
 
 
-def _fold_chunk(pdf):
-    """Sequential admission of one chunk from its boundary stock (pandas in, pandas out)."""
+def _fold_run(pdf):
+    """Fold consecutive chunks from the stock before the first; skip those whose decisions still hold."""
     import pandas as pd
 
-    stock: dict[int, object] = {}
-    checks: dict[int, list] = {}
-    demand: dict[int, list] = {}
-    events = []
-    for r in pdf.itertuples(index=False):
-        if r.row_type == "start":
-            stock[r.product_id] = r.quantity
-        elif r.row_type == "item":
-            checks.setdefault(r.request_id, []).append((r.item_pos, r.product_id, r.quantity))
-        elif r.row_type == "demand":
-            demand.setdefault(r.request_id, []).append((r.product_id, r.quantity))
-        else:
-            events.append((r.seq, r.row_type == "request", r.request_id, r.product_id, r.quantity))
+    starts = pdf[pdf["row_type"] == "start"]
+    stock = dict(zip(starts["product_id"].tolist(), starts["quantity"].tolist()))
     out = []
-    for _, is_request, request, product, quantity in sorted(events, key=lambda e: e[:4]):
-        if not is_request:
-            if product in stock:
-                stock[product] -= quantity
+    for number, rows in pdf[pdf["row_type"] != "start"].groupby("chunk"):
+        chunk = _Chunk(rows)
+        if chunk.holds(stock):
+            for product, taken, _, _ in chunk.last:
+                stock[product] -= taken
             continue
-        reason = None
-        for _, wanted, q in sorted(checks.get(request, []), key=lambda c: c[0]):
-            if wanted not in stock:
-                reason = UNKNOWN_PRODUCT
-            elif q > stock[wanted]:
-                reason = SHORT_STOCK
-            if reason:
-                break
-        else:
-            for taken, q in demand.get(request, []):
-                if taken in stock:
-                    stock[taken] -= q
-        out.append((request, reason is None, reason))
-    found = pd.DataFrame(out, columns=["request_id", "accepted", "reason"])
-    found.insert(0, "chunk", pdf["chunk"].iloc[0])
-    return found
+        decided, products = chunk.fold(stock)
+        out += [(number, request, reason, _NO_ID, 0, 0, 0) for request, reason in decided]
+        out += [(number, _NO_ID, None, *product) for product in products]
+    return pd.DataFrame(out, columns=["chunk", "request_id", "reason", "product_id", "taken", "low", "high"])
 
 
 def admit_in_order(
@@ -208,6 +253,7 @@ def admit_in_order(
     components: DataFrame,
     movements: DataFrame | None = None,
     chunk_rows: int = CHUNK_ROWS,
+    run_chunks: int = RUN_CHUNKS,
 ) -> DataFrame:
     """Sequential all-or-nothing stock admission, in bounded chunks folded in parallel.
 
@@ -222,30 +268,34 @@ def admit_in_order(
 
     A product whose stock covers everything that is asked of it can fail nobody, so
     requests for such products alone are accepted at once. The contended rest is cut
-    into runs of ``chunk_rows`` places in the order of ``seq``. Every chunk is
-    folded from its boundary stock: opening stock less what the decisions so far take
-    in earlier chunks. Chunks whose boundary stock changes by that are folded again,
-    the others are not. When none changes, every chunk started from its true stock,
-    which by induction over the chunks is the sequential answer; the first unsettled
-    chunk settles in every round, so this ends without a cap.
+    into chunks of ``chunk_rows`` places in the order of ``seq``. A chunk is folded
+    from the opening stock less what earlier chunks take, as far as that is known, and
+    tells for each product which range of start stocks leaves all its decisions as they
+    are. Chunks whose start stock turns out to lie outside are folded again, ``run_chunks``
+    neighbours in one task, which hands the stock from chunk to chunk. When every start
+    stock lies in its range, the decisions are by induction over the chunks the
+    sequential ones; the first unsettled run settles in every round, so this ends
+    without a cap.
     """
     ship_package(requests.sparkSession)
-    stock = products.select(F.col("id").alias("product_id"), F.col("current_stock").cast("decimal(28,3)").alias("opening"))
+    stock = products.select(F.col("id").alias("product_id"), _milli("current_stock").alias("opening"))
     seqs = requests.select("seq") if movements is None else requests.select("seq").union(movements.select("seq")).distinct()
     places = with_position(seqs, [F.col("seq").asc()], name="place", kind="bigint")
     chunks = places.select("seq", F.floor((F.col("place") - 1) / F.lit(chunk_rows)).alias("chunk"))
     keys = materialize(requests.select("request_id", "seq").join(chunks, "seq"))
-    checks = items.join(keys.select("request_id"), "request_id", "left_semi")
+    checks = items.join(keys.select("request_id"), "request_id", "left_semi").withColumn("quantity", _milli("quantity"))
     known = stock.select("product_id")
+    wanted = items.join(keys.select("request_id"), "request_id", "left_semi").join(known, "product_id", "left_semi")
     demand = materialize(
-        explode_demand(checks.join(known, "product_id", "left_semi"), products, components, "request_id").join(known, "product_id", "left_semi")
+        explode_demand(wanted, products, components, "request_id").join(known, "product_id", "left_semi")
+        .select("request_id", "product_id", _milli("demand").alias("quantity"))
     )
-    moves = requests.sparkSession.createDataFrame([], "seq long, product_id long, quantity decimal(28,3)")
+    moves = requests.sparkSession.createDataFrame([], "seq long, product_id long, quantity long")
     if movements is not None:
-        moves = movements.join(known, "product_id", "left_semi").select("seq", "product_id", (-F.col("delta")).alias("quantity"))
+        moves = movements.join(known, "product_id", "left_semi").select("seq", "product_id", (-_milli("delta")).alias("quantity"))
 
     # What could at most be taken from each product, whatever is decided.
-    asked = demand.select("product_id", F.col("demand").alias("quantity")).unionByName(moves.where("quantity > 0").select("product_id", "quantity"))
+    asked = demand.select("product_id", "quantity").unionByName(moves.where("quantity > 0").select("product_id", "quantity"))
     contended = materialize(
         asked.groupBy("product_id").agg(F.sum("quantity").alias("asked")).join(stock, "product_id", "right")
         .where((F.coalesce("asked", F.lit(0)) > F.col("opening")) | (F.col("opening") < 0)).select("product_id", "opening")
@@ -253,56 +303,54 @@ def admit_in_order(
     safe = known.join(contended, "product_id", "left_anti")
     hard_checks = materialize(checks.select("request_id", "item_pos", "product_id", "quantity").join(safe, "product_id", "left_anti"))
     hard = keys.join(hard_checks.select("request_id"), "request_id", "left_semi")
-    taken = materialize(
-        demand.join(contended.select("product_id"), "product_id", "left_semi").join(keys, "request_id")
-        .join(hard.select("request_id", F.lit(True).alias("hard")), "request_id", "left")
+    taken = demand.join(contended.select("product_id"), "product_id", "left_semi").join(keys, "request_id").join(
+        hard.select("request_id", F.lit(True).alias("hard")), "request_id", "left"
     )
-    free = taken.where("hard IS NULL").select("seq", "product_id", F.col("demand").alias("quantity"))
-    moves = materialize(moves.join(contended.select("product_id"), "product_id", "left_semi").unionByName(free).join(chunks, "seq"))
-    taken = taken.where("hard")
+    free = taken.where("hard IS NULL").select("seq", "chunk", "product_id", "quantity")
+    moves = moves.join(contended.select("product_id"), "product_id", "left_semi").join(chunks, "seq").unionByName(free, allowMissingColumns=True)
 
     def rows(df: DataFrame, kind: str) -> DataFrame:
-        blank = {"request_id": F.lit(_NO_ID), "seq": F.lit(0).cast("long"), "item_pos": F.lit(0), "product_id": F.lit(_NO_ID), "quantity": F.lit(0)}
-        values = {c: F.coalesce(F.col(c), v) if c in df.columns else v for c, v in blank.items()}
-        values |= {"chunk": F.col("chunk"), "row_type": F.lit(kind), "quantity": values["quantity"].cast("decimal(28,3)")}
-        return df.select(*(values[c].alias(c) for c in _FOLD_INPUT))
+        blank = {c: 0 for c in _FOLD_INPUT} | {"request_id": _NO_ID, "product_id": _NO_ID}
+        values = {c: F.coalesce(F.col(c), F.lit(v)) if c in df.columns else F.lit(v) for c, v in blank.items()} | {"row_type": F.lit(kind)}
+        return df.select(*((v if c == "row_type" else v.cast("long")).alias(c) for c, v in values.items()))
 
     events = materialize(
         rows(hard, "request")
         .unionByName(rows(hard_checks.join(keys.select("request_id", "chunk"), "request_id"), "item"))
-        .unionByName(rows(taken.select("chunk", "request_id", "product_id", F.col("demand").alias("quantity")), "demand"))
+        .unionByName(rows(taken.where("hard"), "demand"))
         .unionByName(rows(moves, "move"))
     )
-    touched = materialize(events.where("row_type != 'request'").select("chunk", "product_id").distinct().join(contended, "product_id"))
-
-    def boundaries(decided: DataFrame | None) -> DataFrame:
-        sure = taken if decided is None else taken.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
-        net = sure.select("chunk", "product_id", F.col("demand").alias("quantity")).unionByName(moves.select("chunk", "product_id", "quantity"))
-        per = net.groupBy("chunk", "product_id").agg(F.sum("quantity").alias("net"))
-        before = Window.partitionBy("product_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        left = F.col("opening") - F.coalesce(F.sum("net").over(before), F.lit(0))
-        return touched.join(per, ["chunk", "product_id"], "left").select("chunk", "product_id", left.cast("decimal(28,3)").alias("quantity"))
-
-    starts = materialize(boundaries(None))
-    again, decided = None, None
+    # At first every chunk is taken to get all it asks for.
+    last = events.where(F.col("product_id") != _NO_ID).join(contended.select("product_id"), "product_id", "left_semi").groupBy("chunk", "product_id").agg(
+        F.sum(F.when(F.col("row_type").isin("demand", "move"), F.col("quantity")).otherwise(0)).alias("taken")
+    )
+    folded, unsettled = None, events.select("chunk").distinct()
+    before = Window.partitionBy("product_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     while True:
-        fold = events.unionByName(rows(starts, "start"))
-        if again is not None:
-            fold = fold.join(again, "chunk", "left_semi")
-        fresh = fold.groupBy("chunk").applyInPandas(_fold_chunk, _FOLD_OUTPUT)
-        if again is not None:
-            fresh = fresh.unionByName(decided.join(again, "chunk", "left_anti"))
-        decided = materialize(fresh)
-        moved = materialize(boundaries(decided))
-        again = materialize(moved.exceptAll(starts).select("chunk").distinct())
-        left = again.count()
-        log.info("stock admission: %d chunks to fold again", left)
+        starts = last.join(contended, "product_id").withColumn("start", F.col("opening") - F.coalesce(F.sum("taken").over(before), F.lit(0)))
+        if folded is not None:
+            starts = materialize(starts)
+            unsettled = starts.where((F.col("start") < F.col("low")) | (F.col("start") >= F.col("high"))).select("chunk").distinct()
+        first, left = unsettled.agg(F.min("chunk"), F.count(F.lit(1))).first()
+        if folded is not None:
+            log.info("stock admission: %d chunks to fold again", left)
         if not left:
             break
-        starts = moved
+        run = F.floor((F.col("chunk") - first) / F.lit(run_chunks))
+        again = unsettled.select(run.alias("run")).distinct()
+        stocks = starts.groupBy(run.alias("run"), "product_id").agg(F.min_by("start", "chunk").alias("quantity"))
+        fold = events.withColumn("run", run).unionByName(rows(stocks, "start"))
+        if folded is not None:
+            fold = fold.unionByName(rows(starts.withColumn("run", run).withColumn("quantity", F.col("taken")), "last"))
+        fresh = materialize(fold.join(again, "run", "left_semi").groupBy("run").applyInPandas(_fold_run, _FOLD_OUTPUT))
+        folded = fresh if folded is None else materialize(fresh.unionByName(folded.join(fresh.select("chunk").distinct(), "chunk", "left_anti")))
+        last = folded.where(F.col("request_id") == _NO_ID).select("chunk", "product_id", "taken", "low", "high")
+    at_once = keys.join(hard, "request_id", "left_anti").select("request_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
+    if folded is None:
+        return at_once
+    decided = folded.where(F.col("request_id") != _NO_ID).select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
     lost = F.raise_error(F.lit("a request was left without a decision")).cast("boolean")
     answers = hard.select("request_id").join(decided, "request_id", "left").select("request_id", F.coalesce("accepted", lost).alias("accepted"), "reason")
-    at_once = keys.join(hard, "request_id", "left_anti").select("request_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
     return answers.unionByName(at_once)
 
 

@@ -61,6 +61,76 @@ def test_admission_in_many_chunks_matches_sequential_model(spark):
     assert {r["request_id"]: (r["accepted"], r["reason"]) for r in got.collect()} == want
 
 
+def test_neighbouring_chunks_settle_in_few_rounds(spark, caplog):
+    """Requests made up for the test compete for three products in 14 chunks; each refold settles a run of them."""
+    import logging
+    import random
+
+    from tests.test_current_data import admission
+
+    rng = random.Random(1)
+    asked = [(k, k, rng.randrange(3), rng.choice((1, 2, 5, 40))) for k in range(700)]
+    stock = {0: 400, 1: 900, 2: 60}
+    with caplog.at_level(logging.INFO, "roastline.operators.orders"):
+        found = admission(spark, list(stock.items()), asked, chunk_rows=50)
+    for request, _, product, quantity in asked:
+        assert found[request][0] == (quantity <= stock[product])
+        stock[product] -= quantity * found[request][0]
+    assert len(caplog.records) <= 5
+
+
+def test_decisions_hold_within_their_stock_range():
+    """Folding from any start stock in the reported range gives the same decisions, beyond it others."""
+    import random
+
+    import pandas as pd
+
+    from roastline.operators.orders import _Chunk
+
+    rng = random.Random(2)
+    rows = []
+    for request in range(40):
+        rows.append(("request", request, request, 0, 0, 0))
+        for pos in range(rng.randint(1, 3)):
+            product, quantity = rng.randrange(3), rng.randint(0, 9)
+            rows += [("item", request, 0, pos, product, quantity), ("demand", request, 0, 0, product, quantity)]
+    chunk = _Chunk(pd.DataFrame(rows, columns=["row_type", "request_id", "seq", "item_pos", "product_id", "quantity"]))
+    for _ in range(200):
+        start = {p: rng.randint(0, 90) for p in range(3)}
+        decided, products = chunk.fold(dict(start))
+        chunk.last = products
+        assert chunk.holds(start)
+        for product, taken, low, high in products:
+            for other in {max(low, -5), min(high, 200) - 1}:
+                again, after = chunk.fold(start | {product: other})
+                assert again == decided and {(p, t) for p, t, _, _ in after} == {(p, t) for p, t, _, _ in products}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stock_after_admitted_sales(spark, scale):
+    """Stock left by every admitted request, bundles lowering their components too."""
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    accepted = {request for request, (ok, _) in models.admit_orders(folder).items() if ok}
+    products = {p["id"]: p for p in models.table(folder, "finished_products")}
+    parts: dict[int, list] = {}
+    for g in models.table(folder, "gift_box_items"):
+        parts.setdefault(g["gift_box_id"], []).append((g["product_id"], g["quantity"]))
+    sold: dict[int, object] = {}
+    for r in models.once(models.table(folder, "order_requests"), "request_id"):
+        for item in models._items(r["body"])[1] if r["request_id"] in accepted else []:
+            quantity = models._qty(item["quantity"])
+            taken = [(int(item["product_id"]), quantity)]
+            if products[taken[0][0]]["is_gift_box"]:
+                taken += [(part, quantity * per) for part, per in parts.get(taken[0][0], [])]
+            for product, q in taken:
+                if product in products:
+                    sold[product] = sold.get(product, 0) + q
+    got = {r["product_id"]: (r["stock_before"], r["demand"], r["stock_after"]) for r in orders.post_sales_stock(spark, folder).collect()}
+    assert got == {p: (products[p]["current_stock"], q, products[p]["current_stock"] - q) for p, q in sold.items()}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ledger_in_many_chunks_matches_sequential_replay(spark, scale):
     """Small chunks spread each material over many tasks and need several rounds."""
