@@ -117,6 +117,23 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", ki
     return out.drop("_part", "_row", "_first", "_before")
 
 
+def range_number(df: DataFrame, column: str, rows: int) -> Column | None:
+    """Number of the range of about ``rows`` rows that a whole-number column falls into, from 0.
+
+    The ranges follow the order of the column and are cut at its approximate quantiles, so
+    nothing is sorted. None if one range holds all rows.
+    """
+    count = -(-df.count() // rows)
+    if count < 2:
+        return None
+    cuts = sorted({int(x) for x in df.approxQuantile(column, [i / count for i in range(1, count)], 0.1 / count)})
+    step = max(1, round(len(cuts) ** 0.5))
+    below = lambda values: F.size(F.filter(values, lambda x: x < F.col(column)))
+    # First among every step-th cut, then among the cuts that follow it.
+    skipped = below(F.lit(cuts[step - 1 :: step]).cast("array<bigint>")) * step
+    return (skipped + below(F.slice(F.lit(cuts).cast("array<bigint>"), skipped + 1, step))).cast("int")
+
+
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row table beside every row of ``df``.
 

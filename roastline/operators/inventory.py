@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roastline.functions.columns import attach_one_row, between_dates, month_of, utc_date, with_position
+from roastline.functions.columns import attach_one_row, between_dates, month_of, range_number, utc_date, with_position
 from roastline.functions.shipping import ship_package
 from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, QTY
@@ -112,6 +112,55 @@ _CHUNK_OUT = (
 )
 
 
+#: Events that are summed up at first, before the next short batch is looked for in four times as many.
+_WINDOW = 32
+
+
+def _replay_stock(start: int, receipt: np.ndarray, quantity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stock after each event, and which events were accepted.
+
+    A running sum over the events tells where the next batch is short, so only rejections
+    interrupt it. Until the next receipt stock can only fall, so all batches up to there
+    that need more than is left are rejected together.
+    """
+    n = len(quantity)
+    change = np.where(receipt, quantity, -quantity)
+    live, after = ~receipt, np.empty(n, dtype="int64")
+    receipts = np.append(np.flatnonzero(receipt), n)
+    at, stock, window = 0, start, _WINDOW
+    while at < n:
+        level = stock + np.cumsum(change[at : at + window])
+        short = live[at : at + window] & (level < 0)
+        found = int(short.argmax())
+        found = found if short[found] else len(level)
+        after[at : at + found] = level[:found]
+        if found:
+            stock = int(level[found - 1])
+        at += found
+        if found < len(level):
+            end = receipts[np.searchsorted(receipts, at)]
+            rejected = at + np.flatnonzero(quantity[at:end] > stock)
+            live[rejected], change[rejected] = False, 0
+            window = _WINDOW
+        else:
+            window *= 4
+    return after, live | receipt
+
+
+def _cost_maps(a: float, b: float, before: np.ndarray, after: np.ndarray, quantity: np.ndarray, price: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cost after each receipt as ``a * start_cost + b``; a receipt that leaves no stock keeps it."""
+    keep = after <= 0
+    total = np.where(keep, 1, after) / 1000.0
+    old = np.where(keep, 1.0, before / 1000.0 / total).tolist()
+    new = np.where(keep, 0.0, quantity / 1000.0 * price / total).tolist()
+    maps = np.empty((len(old) + 1, 2))
+    maps[0] = a, b
+    for i, (x, y) in enumerate(zip(old, new), 1):
+        a, b = x * a, x * b + y
+        maps[i] = a, b
+    return maps[:, 0], maps[:, 1]
+
+
 def _fold_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fold chunks arriving sorted by (material, bucket, seq); a new chunk starts from its start stock.
 
@@ -130,32 +179,24 @@ def _fold_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         qty = pdf["qty_milli"].to_numpy()
         price = pdf["price"].to_numpy(dtype="float64", na_value=0.0)
         start = pdf["start_milli"].to_numpy()
-        before = np.empty(n, dtype="int64")
-        after = np.empty(n, dtype="int64")
+        receipt = kind == RECEIPT
+        before, after = np.empty(n, dtype="int64"), np.empty(n, dtype="int64")
         accepted = np.empty(n, dtype="bool")
-        ca = np.empty(n, dtype="float64")
-        cb = np.empty(n, dtype="float64")
-        for i in range(n):
-            key = (mat[i], bucket[i])
-            if key != current:
-                current, stock, a, b = key, int(start[i]), 1.0, 0.0
-            before[i] = stock
-            q = int(qty[i])
-            if kind[i] == RECEIPT:
-                new_stock = stock + q
-                if new_stock > 0:
-                    alpha = (stock / 1000.0) / (new_stock / 1000.0)
-                    beta = (q / 1000.0 * price[i]) / (new_stock / 1000.0)
-                    a, b = alpha * a, alpha * b + beta
-                stock = new_stock
-                accepted[i] = True
-            elif stock >= q:
-                stock -= q
-                accepted[i] = True
-            else:
-                accepted[i] = False
-            after[i] = stock
-            ca[i], cb[i] = a, b
+        ca, cb = np.empty(n, dtype="float64"), np.empty(n, dtype="float64")
+        edges = np.flatnonzero((mat[1:] != mat[:-1]) | (bucket[1:] != bucket[:-1])) + 1
+        for i, j in zip([0, *edges.tolist()], [*edges.tolist(), n]):
+            if i == j:
+                continue
+            if (mat[i], bucket[i]) != current:
+                current, stock, a, b = (mat[i], bucket[i]), int(start[i]), 1.0, 0.0
+            own = slice(i, j)
+            after[own], accepted[own] = _replay_stock(stock, receipt[own], qty[own])
+            before[i], before[i + 1 : j] = stock, after[i : j - 1]
+            came = i + np.flatnonzero(receipt[own])
+            map_a, map_b = _cost_maps(a, b, before[came], after[came], qty[came], price[came])
+            latest = np.cumsum(receipt[own])
+            ca[own], cb[own] = map_a[latest], map_b[latest]
+            stock, a, b = int(after[j - 1]), float(map_a[-1]), float(map_b[-1])
         yield pd.DataFrame(
             {
                 "event_id": pdf["event_id"].to_numpy(),
@@ -211,60 +252,67 @@ def material_events(materials: DataFrame, receipts: DataFrame, batches: DataFram
     return r.unionByName(b).join(opening, "material_id")
 
 
-def _chunk_starts(nets: DataFrame, opening: DataFrame) -> DataFrame:
+def _chunk_starts(nets: DataFrame) -> DataFrame:
     """Start stock of each (material, bucket): opening plus the net of earlier buckets.
 
     The window holds one row per bucket of a material, so its size is the bucket
     count, not the material's event count.
     """
     w = Window.partitionBy("material_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return nets.join(opening, "material_id").select(
-        "material_id",
-        "bucket",
-        (F.col("open_milli") + F.coalesce(F.sum("net").over(w), F.lit(0))).cast("long").alias("start_milli"),
-    )
+    start = F.col("open_milli") + F.coalesce(F.sum("net").over(w), F.lit(0))
+    return nets.select("material_id", "bucket", "open_milli", "open_cost", start.cast("long").alias("start_milli"))
+
+
+def _folded(events: DataFrame) -> DataFrame:
+    """Chunks folded in parallel; ``events`` carry the start stock of theirs."""
+    keys = ["material_id", "bucket"]
+    rows = events.drop("open_milli", "open_cost").repartition(*keys).sortWithinPartitions(*keys, "seq")
+    return rows.mapInPandas(_fold_chunks, _CHUNK_OUT)
 
 
 def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
     """Replay events per material in seq order: stock before/after, cost after, acceptance.
 
-    Events are cut into chunks of one material and ``chunk_events`` places in the order
-    of ``seq``, so a busy material spreads over many tasks. Stock: all chunks are
-    folded in parallel from their start stock, which at first assumes that no batch is
-    rejected. Where the result changes the start stock of later chunks, those are folded
-    again, the others are not; when none changes, every chunk started from its true
+    Events are cut into chunks of one material and a range of ``seq`` with about
+    ``chunk_events`` events, so a busy material spreads over many tasks. Stock: all
+    chunks are folded in parallel from their start stock, which at first assumes that no
+    batch is rejected. Where the result changes the start stock of later chunks, those are
+    folded again, the others are not; when none changes, every chunk started from its true
     stock (by induction over the chunks), which is the sequential answer. Cost: each
     chunk returns its cost as an affine map of its start cost, and each material
-    composes its chunks' maps in order, one row per chunk. Partitions are clustered by
+    composes its chunks' maps in order, one row per chunk. If one range holds all events,
+    each material is one chunk with a known start. Partitions are clustered by
     column only, so adaptive execution sizes them from the data.
     """
     ship_package(events.sparkSession)
     keys = ["material_id", "bucket"]
-    placed = with_position(events, [F.col("seq").asc()], name="place", kind="bigint")
-    ev = materialize(placed.withColumn("bucket", F.floor((F.col("place") - 1) / F.lit(chunk_events)).cast("int")).drop("place"))
-    opening = materialize(ev.groupBy("material_id").agg(F.first("open_milli").alias("open_milli"), F.first("open_cost").alias("open_cost")))
+    bucket = range_number(events, "seq", chunk_events)
+    if bucket is None:
+        folded = materialize(_folded(events.withColumn("bucket", F.lit(0)).withColumn("start_milli", F.col("open_milli"))))
+        openings = events.groupBy("material_id").agg(F.first("open_cost").alias("start_cost"))
+        return _with_cost(folded.join(openings, "material_id"))
+    ev = materialize(events.withColumn("bucket", bucket))
     signed = F.when(F.col("kind") == RECEIPT, F.col("qty_milli")).otherwise(-F.col("qty_milli"))
-    nets = ev.groupBy(*keys).agg(F.sum(signed).alias("net"))
-    starts = again = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
+    opening = (F.first(c).alias(c) for c in ("open_milli", "open_cost"))
+    starts = again = materialize(_chunk_starts(ev.groupBy(*keys).agg(F.sum(signed).alias("net"), *opening)))
     folded = None
     while True:
-        fresh = (
-            ev.drop("open_milli", "open_cost")
-            .join(again, keys)
-            .repartition(*keys)
-            .sortWithinPartitions(*keys, "seq")
-            .mapInPandas(_fold_chunks, _CHUNK_OUT)
-        )
+        fresh = _folded(ev.join(again.select(*keys, "start_milli"), keys))
         folded = materialize(fresh if folded is None else fresh.unionByName(folded.join(again, keys, "left_anti")))
         nets = folded.groupBy(*keys).agg(F.sum(F.col("stock_after_milli") - F.col("stock_before_milli")).alias("net"))
-        moved = materialize(_chunk_starts(nets, opening.select("material_id", "open_milli")))
-        again = materialize(moved.exceptAll(starts))
+        moved = _chunk_starts(nets.join(starts.drop("start_milli"), keys))
+        again = materialize(moved.join(starts, [*keys, "start_milli"], "left_anti"))
         left = again.count()
         log.info("material ledger: %d chunks to fold again", left)
         if not left:
             break
-        starts = moved
-    return folded.join(_compose_start_costs(folded, opening), keys).select(
+        starts = materialize(starts.join(again, keys, "left_anti").unionByName(again))
+    return _with_cost(folded.join(_compose_start_costs(folded, starts), keys))
+
+
+def _with_cost(folded: DataFrame) -> DataFrame:
+    """Events of folded chunks with the cost that follows from their chunk's start cost."""
+    return folded.select(
         "event_id",
         "kind",
         "material_id",
@@ -276,11 +324,11 @@ def fold_ledger(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFram
     )
 
 
-def _compose_start_costs(folded: DataFrame, opening: DataFrame) -> DataFrame:
+def _compose_start_costs(folded: DataFrame, starts: DataFrame) -> DataFrame:
     """Start cost of every chunk: each material composes its chunks' cost maps in order."""
     ends = folded.groupBy("material_id", "bucket").agg(
         F.max_by(F.struct(F.col("cost_a").alias("end_a"), F.col("cost_b").alias("end_b")), "seq").alias("_e")
-    ).select("material_id", "bucket", "_e.*").join(opening.select("material_id", "open_cost"), "material_id")
+    ).select("material_id", "bucket", "_e.*").join(starts.select("material_id", "bucket", "open_cost"), ["material_id", "bucket"])
     return (
         ends.repartition("material_id")
         .sortWithinPartitions("material_id", "bucket")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roastline.functions.columns import between_dates, money, utc_date, with_position
+from roastline.functions.columns import between_dates, money, range_number, utc_date, with_position
 from roastline.functions.shipping import ship_package
 from roastline.functions.storage import materialize
 from roastline.sources.schemas import AMOUNT, MONEY, QTY
@@ -268,7 +268,7 @@ def admit_in_order(
 
     A product whose stock covers everything that is asked of it can fail nobody, so
     requests for such products alone are accepted at once. The contended rest is cut
-    into chunks of ``chunk_rows`` places in the order of ``seq``. A chunk is folded
+    into chunks of about ``chunk_rows`` rows in the order of ``seq``. A chunk is folded
     from the opening stock less what earlier chunks take, as far as that is known, and
     tells for each product which range of start stocks leaves all its decisions as they
     are. Chunks whose start stock turns out to lie outside are folded again, ``run_chunks``
@@ -280,9 +280,9 @@ def admit_in_order(
     ship_package(requests.sparkSession)
     stock = products.select(F.col("id").alias("product_id"), _milli("current_stock").alias("opening"))
     seqs = requests.select("seq") if movements is None else requests.select("seq").union(movements.select("seq")).distinct()
-    places = with_position(seqs, [F.col("seq").asc()], name="place", kind="bigint")
-    chunks = places.select("seq", F.floor((F.col("place") - 1) / F.lit(chunk_rows)).alias("chunk"))
-    keys = materialize(requests.select("request_id", "seq").join(chunks, "seq"))
+    chunk = range_number(seqs, "seq", chunk_rows)
+    chunk = (F.lit(0) if chunk is None else chunk).cast("long").alias("chunk")
+    keys = materialize(requests.select("request_id", "seq", chunk))
     checks = items.join(keys.select("request_id"), "request_id", "left_semi").withColumn("quantity", _milli("quantity"))
     known = stock.select("product_id")
     wanted = items.join(keys.select("request_id"), "request_id", "left_semi").join(known, "product_id", "left_semi")
@@ -306,8 +306,8 @@ def admit_in_order(
     taken = demand.join(contended.select("product_id"), "product_id", "left_semi").join(keys, "request_id").join(
         hard.select("request_id", F.lit(True).alias("hard")), "request_id", "left"
     )
-    free = taken.where("hard IS NULL").select("seq", "chunk", "product_id", "quantity")
-    moves = moves.join(contended.select("product_id"), "product_id", "left_semi").join(chunks, "seq").unionByName(free, allowMissingColumns=True)
+    free = taken.where("hard IS NULL").select("seq", "product_id", "quantity", "chunk")
+    moves = moves.join(contended.select("product_id"), "product_id", "left_semi").select("*", chunk).unionByName(free)
 
     def rows(df: DataFrame, kind: str) -> DataFrame:
         blank = {c: 0 for c in _FOLD_INPUT} | {"request_id": _NO_ID, "product_id": _NO_ID}
