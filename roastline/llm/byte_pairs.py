@@ -12,23 +12,24 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from roastline.functions.shipping import ship_package
+from roastline.llm.columns import map_arrow, slices, text_bytes
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: Each match is encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longest stretch in bytes that is encoded without halving.
-LEAF = 64
+LEAF = 4
 #: Most pieces whose ids a task remembers.
 REMEMBERED = 200_000
 #: Ids that are decoded without halving.
@@ -98,45 +99,45 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
-def encoded(text: Column, ranks: bytes) -> Column:
-    """Ids of a text as little-endian unsigned 32-bit integers; null and empty texts have none."""
+def _encode(ranks: bytes, decode: bool):
+    """Replace texts by their ids, and by what these decode to."""
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for texts in batches:
-            yield texts.map(lambda t: b"".join(map(encoder.__getitem__, _split.findall(t))))
+        for batch in slices(batches, "data"):
+            texts = (text.decode(errors="replace") for text in batch.column("data").to_pylist())
+            ids = [b"".join(map(encoder.__getitem__, _split.findall(text))) for text in texts]
+            arrays = [*(batch.column(n) for n in batch.schema.names if n != "data"), pa.array(ids, pa.binary())]
+            if decode:
+                arrays.append(pa.array([encoder.decode(np.frombuffer(x, "<u4")) for x in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(arrays, [f"c{i}" for i in range(len(arrays))])
         encoder.clear()
 
-    return F.pandas_udf(encode, "binary").asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
+    return run
 
 
-def decoded(ids: Column, ranks: bytes) -> Column:
-    """UTF-8 bytes of the ids that ``encoded`` gives; null has none."""
+def encode_texts(documents: DataFrame, ranks: bytes, text_column: str = "text", decode: bool = False) -> DataFrame:
+    """Every row with the ids of its text in place of the text.
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(ranks)
-        for values in batches:
-            yield values.map(lambda x: encoder.decode(np.frombuffer(x, "<u4")))
-
-    return F.pandas_udf(decode, "binary")(F.coalesce(ids, F.lit(b"")))
-
-
-def encode_texts(documents: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
-    """Add a binary column ``ids`` to every row; it replaces one of that name.
-
-    Repeated rows, rows with nulls and empty tables come out as they are, with their ids.
+    ``ids`` are little-endian unsigned 32-bit integers; with ``decode``, ``decoded`` has the
+    UTF-8 bytes that they give back. Both replace columns of these names. A null text is
+    empty and has no ids. Repeated rows, rows with nulls and empty tables come out as they are.
     """
-    ship_package(documents.sparkSession)
-    return documents.withColumn("ids", encoded(F.col(text_column), ranks))
+    new = ["ids", "decoded"][: 1 + decode]
+    others = [c for c in documents.columns if c not in (text_column, *new)]
+    rows = documents.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)), text_bytes(text_column).alias("data"))
+    fields = [StructField(f"c{i}", documents.schema[c].dataType) for i, c in enumerate(others)]
+    fields += [StructField(f"c{len(others) + i}", BinaryType()) for i in range(len(new))]
+    return map_arrow(rows, _encode(ranks, decode), StructType(fields)).toDF(*others, *new)
 
 
 def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's ids, and the digest of what they decode to."""
     ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return encode_texts(documents, ranks).select(
+    return encode_texts(documents, ranks, decode=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roastline.functions.shipping import ship_package
 from roastline.functions.storage import checkpoint_dir
@@ -54,7 +55,7 @@ def signed(values: list[int] | np.ndarray) -> np.ndarray:
     return np.array(values, dtype=np.uint64).view(np.int64)
 
 
-def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     """``DataFrame.mapInArrow`` with this package made importable on the executors.
 
     A worker gives Arrow's unused memory back after each task, as it stays for later ones.

@@ -168,10 +168,10 @@ def language_of(net: ByteNetwork | None, text: Column) -> Column:
     return F.when(text.rlike(r"\p{L}"), found).otherwise(unknown)
 
 
-def identify_languages(documents: DataFrame, net: ByteNetwork | None, text_column: str = "text") -> DataFrame:
-    """Add a struct column ``language`` (``lang``, ``score``) to every row; it replaces one of that name."""
+def identify_languages(documents: DataFrame, net: ByteNetwork | None, text_column: str = "text", name: str = "language") -> DataFrame:
+    """Add a struct column ``name`` (``lang``, ``score``) to every row; it replaces one of that name."""
     ship_package(documents.sparkSession)
-    return documents.withColumn("language", language_of(net, F.col(text_column).cast("string")))
+    return documents.withColumn(name, language_of(net, F.col(text_column).cast("string")))
 
 
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:

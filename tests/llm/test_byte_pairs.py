@@ -40,11 +40,25 @@ def test_join_is_associative(ranks):
         assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c))
 
 
+def test_common_words_are_joined_from_parts(ranks, library):
+    encoder, joined = PairEncoder(ranks), []
+    join = encoder.join
+    encoder.join = lambda left, right: joined.append(1) or join(left, right)
+    for word in (" the", " house", " international", "überall"):
+        before = len(joined)
+        assert np.frombuffer(encoder[word], "<u4").tolist() == library._encode_single_piece(word)
+        assert (len(joined) > before) == (len(word.encode()) > 4)
+
+
 def test_odd_rows(spark, ranks, library):
     texts = [None, "", " ", "\n\n  x", "I'll say <|endoftext|>", "x" * 300_000, "é" * 999, "\u0000  a", "same", "same"]
     df = spark.createDataFrame([(1, t, "old") for t in texts], "doc_id long, text string, ids string")
     assert [np.frombuffer(r["ids"], "<u4").tolist() for r in encode_texts(df, ranks).collect()] == [library.encode_ordinary(t or "") for t in texts]
     assert encode_texts(df.limit(0), ranks).count() == 0
+    more = df.selectExpr("array(doc_id) AS `a.b`", "text", "1 AS decoded", "2 AS data", "struct(doc_id, text) AS c0")
+    out = encode_texts(more, ranks, decode=True)
+    assert out.columns == ["a.b", "data", "c0", "ids", "decoded"]
+    assert [(r["a.b"], r["data"], r["c0"]["text"], r["decoded"].decode()) for r in out.collect()] == [([1], 2, t, t or "") for t in texts]
 
 
 def test_report_matches_the_library(spark, sf0001, library):
