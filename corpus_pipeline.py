@@ -29,9 +29,10 @@ def _key() -> Column:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones have; texts without letters or of no clear language go."""
-    found = language_id.identify_languages(docs.withColumn("row", F.struct("*")), language_id.fit(docs))
-    sure = (F.col("language.lang") != language_id.UNKNOWN) & (F.col("language.score") >= language_id.MIN_SCORE)
-    return found.filter(sure).select("row.*")
+    name = "language" + "_" * max(map(len, docs.columns))  # the name of no other column
+    found = language_id.identify_languages(docs, language_id.fit(docs), name=name)
+    sure = (F.col(f"{name}.lang") != language_id.UNKNOWN) & (F.col(f"{name}.score") >= language_id.MIN_SCORE)
+    return found.filter(sure).drop(name)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +61,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     ranks = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS))
-    encoded = byte_pairs.encode_texts(docs, ranks)
-    intact = byte_pairs.decoded(F.col("ids"), ranks) == text_bytes("text")
+    texts = docs.select("doc_id", "lang", "source", "text", F.sha2(text_bytes("text"), 256).alias("digest"))
+    intact = F.sha2("decoded", 256) == F.col("digest")
+    encoded = byte_pairs.encode_texts(texts, ranks, decode=True)
     return encoded.select("doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", intact.alias("intact"))
 
 
