@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import calendar
 import os
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.operators import payroll
 from roastline.sources.tables import ShopTables
-from roastline.sources.writers import read_written, write_table
+from roastline.sources.writers import is_committed, read_written, replace_partitions, write_table
 
 MONTH_START, MONTH_END = "2025-12-01", "2025-12-31"
 #: Months the month-end close covers, and the month the settlement listings show.
@@ -200,16 +201,25 @@ def payroll_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payroll.payroll_totals(_closed_settlements(ShopTables(spark, tables_dir), months=[LISTED_MONTH]), LISTED_MONTH)
 
 
-def publish_daily_pay_refresh(spark: SparkSession, tables_dir: str, stored_dir: str | None, out_dir: str) -> None:
-    """Write the daily pay summary with every December 2025 date rebuilt to ``out_dir``.
+def publish_daily_pay_refresh(
+    spark: SparkSession, tables_dir: str, stored_dir: str | None, out_dir: str, start: str = MONTH_START, end: str = MONTH_END
+) -> None:
+    """Rebuild every date of an inclusive range in the daily pay summary at ``out_dir``.
 
-    Dates of the range that now have no rows lose their stored rows too; rerunning
-    with the same inputs writes the same table.
+    If the summary is stored there already, only the dates of the range are written; else
+    the table starts with the rows of ``stored_dir``, if given, outside the range. Dates
+    that now have no rows lose their stored rows too; rerunning with the same inputs gives
+    the same table.
     """
     t = ShopTables(spark, tables_dir)
-    fresh = payroll.daily_pay(t.between("roasting_batches", "roast_date", MONTH_START, MONTH_END), t.shop_orders, _rates(t), MONTH_START, MONTH_END)
+    fresh = payroll.daily_pay(t.between("roasting_batches", "roast_date", start, end), t.between("shop_orders", "order_date", start, end), _rates(t), start, end)
+    if stored_dir == out_dir and is_committed(spark, out_dir):
+        first, last = date.fromisoformat(start), date.fromisoformat(end)
+        days = (first + timedelta(days=n) for n in range((last - first).days + 1))
+        replace_partitions(fresh, out_dir, "summary_date", days)
+        return
     stored = read_written(spark, stored_dir) if stored_dir else fresh.limit(0)
-    write_table(payroll.replace_dates(stored, fresh, MONTH_START, MONTH_END), out_dir)
+    write_table(payroll.replace_dates(stored, fresh, start, end), out_dir)
 
 
 def publish_rewards(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roastline.plans import close, inventory, orders, payroll, quality
 from roastline.sources.tables import ShopTables
-from roastline.sources.writers import read_written
+from roastline.sources.writers import read_written, replace_partitions, write_table
 
 
 def _folder() -> str:
@@ -91,3 +91,25 @@ def test_master_data_snapshots_can_start_the_next_replay(spark, sf0001):
         dated = t.table(name).select("id", F.col("created_at").alias("before")).join(written, "id")
         assert dated.where("NOT (before <=> created_at)").count() == 0, name
         assert written.where("created_at IS NULL").count() == t.table(name).where("created_at IS NULL").count(), name
+
+
+def test_refresh_writes_only_its_month(spark, sf001):
+    out = os.path.join(_folder(), "pay")
+    payroll.publish_daily_pay_refresh(spark, sf001, None, out, "2025-01-01", "2025-12-31")
+    year = {tuple(r) for r in read_written(spark, out).collect()}
+    before = set(os.listdir(out))
+    payroll.publish_daily_pay_refresh(spark, sf001, out, out, "2025-03-01", "2025-03-31")
+    assert {tuple(r) for r in read_written(spark, out).collect()} == year
+    (added,) = set(os.listdir(out)) - before - {"_replaced"}
+    assert all(r["summary_date"].month == 3 for r in spark.read.parquet(os.path.join(out, added)).collect())
+
+
+def test_replaced_values_take_the_newest_version(spark):
+    out = _folder()
+    table = lambda rows: spark.createDataFrame(rows, "month string, n int")
+    write_table(table([("2025-01", 1), ("2025-02", 2), (None, 3)]), out)
+    replace_partitions(table([("2025-02", 20), ("2025-03", 30)]), out, "month", ["2025-02", "2025-03"])
+    replace_partitions(table([]), out, "month", ["2025-03"])
+    assert sorted(tuple(r) for r in read_written(spark, out).fillna("").collect()) == [("", 3), ("2025-01", 1), ("2025-02", 20)]
+    write_table(table([("2025-02", 5)]), out)
+    assert [tuple(r) for r in read_written(spark, out).collect()] == [("2025-02", 5)]
