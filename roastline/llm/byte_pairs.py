@@ -29,9 +29,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: Each match is encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longest stretch in bytes that is encoded without halving.
-LEAF = 4
-#: Most pieces whose ids a task remembers.
-REMEMBERED = 200_000
+LEAF = 6
+#: So many pieces later, ids that were not needed again are forgotten.
+REMEMBERED = 150_000
 #: Ids that are decoded without halving.
 DECODE_LEAF = 8192
 
@@ -43,7 +43,8 @@ class PairEncoder(dict):
         super().__init__()
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
         self.tokens = {rank: token for token, rank in table.items()}
-        self._merge = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})._encode_single_piece
+        self._merge = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})._core_bpe.encode_single_piece
+        self._older: dict[str, bytes] = {}
         self.stable = lru_cache(100_000)(self._stable)
 
     def _stable(self, left: int, right: int) -> bool:
@@ -73,12 +74,19 @@ class PairEncoder(dict):
         return self.join(self.encode(data[:half]), self.encode(data[half:]))
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece.encode()), dtype="<u4").tobytes()
+        ids = self._older.pop(piece, None)
+        if ids is None:
+            ids = np.array(self.encode(piece.encode()), dtype="<u4").tobytes()
         if len(self) >= REMEMBERED:
+            self._older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        self._older.clear()
+        self.clear()
+
     def decode(self, ids: np.ndarray) -> bytes:
         if len(ids) <= DECODE_LEAF:
             return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -111,7 +119,7 @@ def _encode(ranks: bytes, decode: bool):
             if decode:
                 arrays.append(pa.array([encoder.decode(np.frombuffer(x, "<u4")) for x in ids], pa.binary()))
             yield pa.RecordBatch.from_arrays(arrays, [f"c{i}" for i in range(len(arrays))])
-        encoder.clear()
+        encoder.forget()
 
     return run
 

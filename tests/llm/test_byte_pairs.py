@@ -47,7 +47,7 @@ def test_common_words_are_joined_from_parts(ranks, library):
     for word in (" the", " house", " international", "überall"):
         before = len(joined)
         assert np.frombuffer(encoder[word], "<u4").tolist() == library._encode_single_piece(word)
-        assert (len(joined) > before) == (len(word.encode()) > 4)
+        assert (len(joined) > before) == (len(word.encode()) > 6)
 
 
 def test_odd_rows(spark, ranks, library):
