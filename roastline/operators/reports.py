@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from roastline.functions.columns import (
     attach_one_row,
+    between_dates,
     loss_band,
     loss_rate,
     loss_weight,
@@ -171,30 +172,52 @@ def product_sales(lines: DataFrame, products: DataFrame, top: int = 20) -> DataF
     """Top products by revenue with quantity and distinct orders; unknown products form one group.
 
     Lines are first reduced to one row per (product, order), which makes the distinct
-    order count exact and spreads a best-selling product over many tasks.
+    order count exact and spreads a best-selling product over many tasks. Only one row per
+    product then meets the product table; an order with several unknown products counts
+    once for their group.
     """
-    dim = products.select(
-        F.col("id").alias("product_id"),
-        F.col("id").alias("id"),
-        F.col("name").alias("product_name"),
-        "category",
-    )
-    per_order = (
-        lines.select("product_id", "order_id", "quantity", "subtotal")
-        .join(dim, "product_id", "left")
-        .groupBy("id", "product_name", "category", "order_id")
-        .agg(F.sum("quantity").alias("q"), F.sum("subtotal").alias("s"))
-    )
-    grouped = per_order.groupBy("id", "product_name", "category").agg(
-        F.sum("q").cast(QTY).alias("total_quantity"),
-        F.sum("s").cast(MONEY).alias("total_sales"),
-        F.count(F.lit(1)).alias("order_count"),
+    known = products.select(F.col("id").alias("product_id"), F.col("id"))
+    per_order = lines.groupBy("product_id", "order_id").agg(F.sum("quantity").alias("q"), F.sum("subtotal").alias("s"))
+    sums = (F.sum("q").alias("q"), F.sum("s").alias("s"))
+    unknown = per_order.join(known, "product_id", "left_anti").groupBy("order_id").agg(*sums)
+    unknown = unknown.agg(*sums, F.count(F.lit(1)).alias("n")).where("n > 0").select(F.lit(None).cast("long").alias("id"), "q", "s", "n")
+    per_product = per_order.groupBy("product_id").agg(*sums, F.count(F.lit(1)).alias("n"))
+    return _ranked_products(per_product.join(known, "product_id").select("id", "q", "s", "n").unionByName(unknown), products, top)
+
+
+def _ranked_products(sums: DataFrame, products: DataFrame, top: int) -> DataFrame:
+    """Names and ranks for one row of quantity, sales and orders per product."""
+    grouped = sums.join(products.select("id", F.col("name").alias("product_name"), "category"), "id", "left").select(
+        "id", "product_name", "category",
+        F.col("q").cast(QTY).alias("total_quantity"), F.col("s").cast(MONEY).alias("total_sales"), F.col("n").alias("order_count"),
     )
     return _top_products_by_sales(grouped, top, "id").select(
         "rank", "id", "product_name", "category", "total_quantity", "total_sales", "order_count"
     )
 
 
+def daily_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Quantity, sales and distinct orders per order date, order type and product.
+
+    ``orders`` has order_id, order_date and order_type; lines of other orders are left out.
+    """
+    per_order = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("q"), F.sum("subtotal").alias("s"))
+    return per_order.join(orders, "order_id").groupBy("order_date", "order_type", "product_id").agg(
+        F.sum("q").cast(QTY).alias("total_quantity"), F.sum("s").cast(MONEY).alias("total_sales"), F.count(F.lit(1)).alias("order_count")
+    )
+
+
+def product_sales_of_totals(totals: DataFrame, products: DataFrame, start: str | None = None, end: str | None = None, top: int = 20) -> DataFrame:
+    """``product_sales`` over a date range, answered from stored daily totals; unknown products are left out.
+
+    An order has one date and one type, so its products count it in one row of totals each.
+    """
+    sums = totals.where(between_dates(F.col("order_date"), start, end)).groupBy(F.col("product_id").alias("id")).agg(
+        F.sum("total_quantity").alias("q"), F.sum("total_sales").alias("s"), F.sum("order_count").alias("n")
+    )
+    return _ranked_products(sums.join(products.select("id"), "id", "left_semi"), products, top)
+
+
 def profit_analysis(lines: DataFrame, products: DataFrame, materials: DataFrame) -> DataFrame:
     """Revenue, cost at the material's average cost, profit and margin per loose product.
 

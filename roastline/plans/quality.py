@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.operators import quality
-from roastline.sources.schemas import TABLES
+from roastline.sources.schemas import MONEY, QTY, TABLES
 from roastline.sources.tables import ShopTables
 from roastline.sources.writers import write_table
 
@@ -127,3 +127,14 @@ LOAD_VALIDATED_TABLES_SQL = (
     + ") SELECT c.table_name, c.rows_read, c.rows_kept, coalesce(rej.n, 0) AS rows_rejected "
     "FROM counts c LEFT JOIN rej ON rej.table_name = c.table_name"
 )
+
+
+def defaulted_columns(t: ShopTables) -> DataFrame:
+    """Columns of materials, products and orders that older files may lack, as loaded, one row per stored row."""
+    columns = {"unit": "string", "safety_stock": QTY, "wholesale_price": MONEY, "member_level": "string"}
+
+    def rows(name: str) -> DataFrame:
+        df = t.table(name)
+        return df.select(F.lit(name).alias("table_name"), "id", *((F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()))
+
+    return rows("raw_materials").unionByName(rows("finished_products")).unionByName(rows("shop_orders"))

@@ -21,7 +21,7 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def _item_list(text: Column) -> Column:
+def item_list(text: Column) -> Column:
     """Items of a JSON list, NULL for anything else; an element that is no object is an item without fields."""
     elements = F.when(F.ltrim(text).startswith("["), F.from_json(text, "array<string>"))
     return F.transform(elements, lambda e: F.coalesce(F.from_json(F.when(F.ltrim(e).startswith("{"), e), ORDER_ITEM_JSON), F.from_json(F.lit("{}"), ORDER_ITEM_JSON)))
@@ -50,7 +50,7 @@ def create_requests(requests: DataFrame) -> DataFrame:
         "seq",
         "received_at",
         b.isNotNull().alias("is_object"),
-        _item_list(b["items"]).alias("items"),
+        item_list(b["items"]).alias("items"),
         b["order_date"].try_cast("date").alias("order_date"),
         b["salesperson_id"].try_cast("bigint").alias("salesperson_id"),
         order_type.alias("order_type"),

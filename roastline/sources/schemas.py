@@ -8,7 +8,6 @@ decimal(24,6), quotients such as average cost and loss rate are doubles.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -198,7 +197,6 @@ ORDER_ITEM_JSON = StructType(
         StructField("unit_price", StringType()),
     ]
 )
-ORDER_ITEMS_JSON = ArrayType(ORDER_ITEM_JSON)
 
 #: Daily pay summary, one row per date, employee and role worked.
 DAILY_PAY = _struct(
@@ -214,8 +212,28 @@ DAILY_PAY = _struct(
     ("total_commission", AMOUNT, False),
 )
 
+#: Values of columns that a stored file lacks. A stored NULL stays NULL.
+DEFAULTS = {
+    "employees": {"status": "'active'"},
+    "raw_materials": {"unit": "'斤'", "current_stock": "0", "avg_cost": "0", "safety_stock": "50"},
+    "finished_products": {"unit": "'斤'", "current_stock": "0", "wholesale_price": "0", "is_gift_box": "false"},
+    "shop_orders": {"order_type": "'retail'", "member_level": "'normal'"},
+    "salary_config": {"is_active": "true"},
+}
+
+
+def with_defaults(name: str) -> StructType:
+    """Schema of a table, with the declared default of each column for files without it."""
+    defaults, fields = DEFAULTS.get(name, {}), []
+    for f in (TABLES | LOOKUPS)[name].fields:
+        value = f"CAST({defaults[f.name]} AS {f.dataType.simpleString()})" if f.name in defaults else None
+        fields.append(StructField(f.name, f.dataType, f.nullable, {"EXISTS_DEFAULT": value} if value else None))
+    return StructType(fields)
+
+
 __all__ = [
     "AMOUNT",
+    "DEFAULTS",
     "DAILY_PAY",
     "MONEY",
     "QTY",
@@ -223,4 +241,5 @@ __all__ = [
     "LOOKUPS",
     "REDELIVERED",
     "TABLES",
+    "with_defaults",
 ]

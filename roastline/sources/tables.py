@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.functions.columns import between_dates
-from roastline.sources.schemas import LOOKUPS, REDELIVERED, TABLES
+from roastline.sources.schemas import LOOKUPS, REDELIVERED, TABLES, with_defaults
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,8 +22,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; filters and projections reach Parquet."""
-    return spark.read.schema((TABLES | LOOKUPS)[name]).parquet(table_path(root, name))
+    """Scan one table with its declared schema; filters and projections reach Parquet.
+
+    The files of a table may differ in their columns: Spark fills a column that a file
+    lacks with its declared default.
+    """
+    return spark.read.schema(with_defaults(name)).parquet(table_path(root, name))
 
 
 def distinct_on_first_column(df: DataFrame) -> DataFrame:
