@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roastline.operators import payroll
 from roastline.sources.tables import ShopTables
-from roastline.sources.writers import is_committed, read_written, replace_partitions, write_table
+from roastline.sources.writers import is_committed, merge_table, read_written, replace_partitions, write_table
 
 MONTH_START, MONTH_END = "2025-12-01", "2025-12-31"
 #: Months the month-end close covers, and the month the settlement listings show.
@@ -234,12 +234,20 @@ def publish_settlements(spark: SparkSession, tables_dir: str, stored_dir: str |
     """Write the monthly settlements, merged into stored ones if there are any, with logged adjustments and locks.
 
     The table has every column that the next run needs as its stored one; rerunning
-    with the same inputs writes the same table.
+    with the same inputs writes the same table. With one folder as both, runs at the same
+    time merge one after the other and lose nothing.
     """
     t = ShopTables(spark, tables_dir)
     fresh = settlements_of(t)
-    merged = payroll.merge_settlements(read_written(spark, stored_dir), fresh) if stored_dir else payroll.as_drafts(fresh)
-    write_table(payroll.apply_settlement_changes(merged, t.admin_changes), out_dir)
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        drafts = payroll.as_drafts(fresh) if stored is None else payroll.merge_settlements(stored, fresh)
+        return payroll.apply_settlement_changes(drafts, t.admin_changes)
+
+    if stored_dir == out_dir:
+        merge_table(spark, out_dir, merged)
+    else:
+        write_table(merged(read_written(spark, stored_dir) if stored_dir else None), out_dir)
 
 
 _RATES_CTE = "rates AS (" + RESOLVE_PAY_RATES_SQL + ")"

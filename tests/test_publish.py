@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roastline.plans import close, inventory, orders, payroll, quality
 from roastline.sources.tables import ShopTables
-from roastline.sources.writers import read_written, replace_partitions, write_table
+from roastline.sources.writers import merge_table, read_written, replace_partitions, write_table
 
 
 def _folder() -> str:
@@ -113,3 +113,27 @@ def test_replaced_values_take_the_newest_version(spark):
     assert sorted(tuple(r) for r in read_written(spark, out).fillna("").collect()) == [("", 3), ("2025-01", 1), ("2025-02", 20)]
     write_table(table([("2025-02", 5)]), out)
     assert [tuple(r) for r in read_written(spark, out).collect()] == [("2025-02", 5)]
+
+
+def test_merges_at_once_lose_nothing(spark):
+    out, started = _folder(), []
+    added = lambda n: lambda stored: spark.createDataFrame([(n,)], "n int").unionByName(stored if stored is not None else spark.createDataFrame([], "n int"))
+
+    def overtaken(stored):
+        started.append(stored)
+        if len(started) in (1, 2):
+            merge_table(spark, out, added(len(started)))
+        return added(9)(stored)
+
+    merge_table(spark, out, overtaken)
+    assert sorted(r["n"] for r in read_written(spark, out).collect()) == [1, 2, 9] and len(started) == 3
+
+
+def test_settlements_merge_into_their_own_table(spark, sf0001):
+    """The query of merged settlements equals a second run over the stored table of the first."""
+    out = os.path.join(_folder(), "settlements")
+    for _ in range(2):
+        payroll.publish_settlements(spark, sf0001, out, out)
+    written = read_written(spark, out)
+    closed = payroll.close_month_settlements(spark, sf0001)
+    assert {tuple(r) for r in written.select(*closed.columns).collect()} == {tuple(r) for r in closed.collect()}
