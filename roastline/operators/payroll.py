@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastline.functions.columns import attach_one_row, between_dates, month_of, plain_decimal, with_position
+from roastline.functions.columns import attach_one_row, between_dates, month_of, plain_decimal, utc_date, with_position
 from roastline.sources.changes import effective_changes, field, last_per_target, parsed_changes
 from roastline.sources.schemas import AMOUNT, DAILY_PAY, MONEY, QTY, RATE
 
@@ -197,6 +197,27 @@ def replace_dates(stored: DataFrame, fresh: DataFrame, start: str, end: str) ->
     return outside.unionByName(fresh.select(*stored.columns))
 
 
+def late_entries(entries: DataFrame, business_date: str) -> DataFrame:
+    """Entries that arrived (UTC) after the month of their business date had ended."""
+    return entries.where(utc_date(F.col("created_at")) > F.last_day(business_date))
+
+
+def back_pay(batches: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """What late batches and orders add to each employee's pay for the month they belong to."""
+    batches, orders = late_entries(batches, "roast_date"), late_entries(orders, "order_date")
+    keys = [month_of(F.col("summary_date")).alias("settlement_month"), "employee_id"]
+    pay = daily_pay(batches, orders, rates).groupBy(*keys).agg(
+        F.sum("total_output").alias("late_output"), F.sum(F.col("piecework_pay") + F.col("total_commission")).alias("back_pay")
+    )
+    sales = orders.groupBy(month_of(F.col("order_date")).alias("settlement_month"), F.col("salesperson_id").alias("employee_id")).agg(
+        F.sum("total_amount").alias("late_sales")
+    )
+    return pay.join(sales, ["settlement_month", "employee_id"], "left").select(
+        "settlement_month", "employee_id", F.col("late_output").cast(QTY).alias("late_output"),
+        F.coalesce("late_sales", F.lit(0)).cast(MONEY).alias("late_sales"), F.col("back_pay").cast(AMOUNT).alias("back_pay"),
+    )
+
+
 def list_daily_pay(summary: DataFrame, employees: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Summary rows with the employee's current name and role, newest first."""
     df = summary.where(between_dates(F.col("summary_date"), start, end)).withColumnRenamed("role", "recorded_role")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roastline.operators import inventory, production, reports
+from roastline.operators import inventory, payroll, production, reports
 from roastline.sources.tables import ShopTables
 from roastline.sources.writers import read_written, write_table
 
@@ -85,6 +86,14 @@ def profit_at_ledger_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.profit_analysis(t.order_lines, t.finished_products, costs)
 
 
+def product_cost_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost sheet of all products, with material at its average cost when each batch was posted."""
+    t = ShopTables(spark, tables_dir)
+    posted = _ledger(t).where((F.col("kind") == inventory.BATCH) & F.col("accepted")).select(F.col("event_id").alias("id"), "cost_after")
+    batches = t.roasting_batches.join(posted, "id").withColumn("material_cost", F.col("material_used").cast("double") * F.col("cost_after"))
+    return production.product_costs(batches, t.finished_products, t.gift_box_items, payroll.resolve_pay_rates(t.salary_config).select("piece_rate"))
+
+
 def generate_purchase_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.generate_purchase_suggestions(ShopTables(spark, tables_dir).raw_materials, AS_OF)
 
@@ -283,3 +292,22 @@ SELECT product_id, product_name, category, total_quantity, total_revenue, total_
             ELSE 0 END AS profit_margin
 FROM g
 """
+
+PRODUCT_COST_SHEET_SQL = "WITH " + _LEDGER_CTES + """,
+rate AS (
+  SELECT coalesce((SELECT CASE WHEN regexp_full_match(trim(config_value), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                               THEN CAST(trim(config_value) AS DOUBLE) END
+                   FROM salary_config WHERE role = 'operator' AND config_type = 'piece_rate' AND is_active ORDER BY id LIMIT 1), 0.5) AS r),
+made AS (SELECT b.product_id, sum(CAST(b.material_used AS DOUBLE) * w.cost) AS worth, CAST(sum(b.product_output) AS DOUBLE) AS output
+         FROM (SELECT DISTINCT * FROM roasting_batches) b JOIN walk w ON w.kind = 1 AND w.event_id = b.id AND w.accepted
+         GROUP BY b.product_id),
+unit AS (SELECT m.product_id, CASE WHEN output > 0 THEN worth / output + (SELECT r FROM rate) END AS cost
+         FROM made m JOIN finished_products p ON p.id = m.product_id AND NOT p.is_gift_box),
+box AS (SELECT g.gift_box_id AS product_id, CASE WHEN count(*) = count(u.cost) THEN sum(CAST(g.quantity AS DOUBLE) * u.cost) END AS cost
+        FROM gift_box_items g LEFT JOIN unit u ON u.product_id = g.product_id GROUP BY g.gift_box_id)
+SELECT p.id AS product_id, c.cost AS unit_cost, CAST(p.retail_price AS DOUBLE) - c.cost AS retail_profit,
+       CAST(coalesce(nullif(p.wholesale_price, 0), p.retail_price) AS DOUBLE) - c.cost AS wholesale_profit
+FROM finished_products p
+LEFT JOIN (SELECT * FROM unit UNION ALL SELECT b.* FROM box b JOIN finished_products q ON q.id = b.product_id AND q.is_gift_box) c
+  ON c.product_id = p.id
+"""

@@ -117,6 +117,22 @@ def close_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payroll.daily_pay(t.roasting_batches, t.shop_orders, _rates(t))
 
 
+def back_pay_for_late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay that is still owed for batches and orders entered after their month was settled."""
+    t = ShopTables(spark, tables_dir)
+    return payroll.back_pay(t.roasting_batches, t.shop_orders, _rates(t))
+
+
+def publish_late_entry_pay(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Replace the dates of late entries in the daily pay summary at ``out_dir``; a second run changes nothing."""
+    t = ShopTables(spark, tables_dir)
+    late = payroll.late_entries(t.roasting_batches, "roast_date").select(F.col("roast_date").alias("day"))
+    late = late.unionByName(payroll.late_entries(t.shop_orders, "order_date").select(F.col("order_date").alias("day"))).distinct()
+    days = sorted(r["day"] for r in late.collect())
+    of = lambda df, column: df.where(F.col(column).isin(days))
+    replace_partitions(payroll.daily_pay(of(t.roasting_batches, "roast_date"), of(t.shop_orders, "order_date"), _rates(t)), out_dir, "summary_date", days)
+
+
 def refresh_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilt summary rows for December 2025."""
     t = ShopTables(spark, tables_dir)
@@ -295,6 +311,20 @@ FROM c)
     )
 
 
+BACK_PAY_FOR_LATE_ENTRIES_SQL = "WITH " + _RATES_CTE + """,
+late AS (
+  SELECT strftime(roast_date, '%Y-%m') AS settlement_month, operator_id AS employee_id, product_output AS output, 0 AS sales,
+         product_output * (SELECT piece_rate FROM rates) AS pay
+  FROM (SELECT DISTINCT * FROM roasting_batches) WHERE CAST(created_at AS DATE) > last_day(roast_date)
+  UNION ALL
+  SELECT strftime(order_date, '%Y-%m'), salesperson_id, 0, total_amount,
+         CASE order_type WHEN 'retail' THEN total_amount * (SELECT retail_commission_rate FROM rates)
+                         WHEN 'wholesale' THEN total_amount * (SELECT wholesale_commission_rate FROM rates) ELSE 0 END
+  FROM shop_orders WHERE CAST(created_at AS DATE) > last_day(order_date))
+SELECT settlement_month, employee_id, sum(output) AS late_output, sum(sales) AS late_sales, sum(pay) AS back_pay
+FROM late GROUP BY ALL
+"""
+
 CLOSE_DAILY_PAY_SQL = "WITH " + _daily_pay_ctes("", "") + "SELECT * FROM pay"
 REFRESH_DAILY_PAY_SQL = (
     "WITH " + _daily_pay_ctes(_DECEMBER.format(col="roast_date"), _DECEMBER.format(col="order_date")) + "SELECT * FROM pay"

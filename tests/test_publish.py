@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from roastline.operators import payroll as payroll_rules
 from roastline.plans import close, inventory, orders, payroll, quality
 from roastline.sources.tables import ShopTables
 from roastline.sources.writers import merge_table, read_written, replace_partitions, write_table
@@ -137,3 +138,17 @@ def test_settlements_merge_into_their_own_table(spark, sf0001):
     written = read_written(spark, out)
     closed = payroll.close_month_settlements(spark, sf0001)
     assert {tuple(r) for r in written.select(*closed.columns).collect()} == {tuple(r) for r in closed.collect()}
+
+
+def test_late_entries_reach_the_stored_pay(spark, sf001):
+    """A summary settled without late entries equals that of all entries once their dates are replaced."""
+    out, t = os.path.join(_folder(), "pay"), ShopTables(spark, sf001)
+    late = {r["id"] for r in payroll_rules.late_entries(t.shop_orders, "order_date").collect()}
+    in_time = t.shop_orders.where(~F.col("id").isin(list(late)))
+    batches = t.roasting_batches.join(payroll_rules.late_entries(t.roasting_batches, "roast_date").select("id"), "id", "left_anti")
+    write_table(payroll_rules.daily_pay(batches, in_time, payroll.resolve_pay_rates(spark, sf001)), out)
+    wanted = {tuple(r) for r in payroll.close_daily_pay(spark, sf001).collect()}
+    assert late and {tuple(r) for r in read_written(spark, out).collect()} != wanted
+    for _ in range(2):
+        payroll.publish_late_entry_pay(spark, sf001, out)
+        assert {tuple(r) for r in read_written(spark, out).collect()} == wanted
