@@ -29,6 +29,9 @@ SHARES = 32
 #: Payload bytes that the reader hands on at a time.
 READ_BYTES = 4 << 20
 
+#: Bytes that are unpacked at a time where a member is damaged.
+UNPACK_BYTES = 1 << 14
+
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -106,47 +109,71 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     return stop + 4, headers, body
 
 
-def _member(data: bytes, at: int) -> tuple[int, bytes]:
-    """End and content of the compressed member at a place; ValueError if it is damaged."""
-    unpack = zlib.decompressobj(31)
+def _member(data: bytes, at: int) -> tuple[int | None, bytes, str | None]:
+    """End and content of the compressed member at a place, and what is wrong with it.
+
+    A damaged member gives what can be unpacked up to the damage, and one that is cut off
+    all that is there; the end of neither is known.
+    """
+    unpack, view = zlib.decompressobj(31), memoryview(data)[at:]
     try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError("damaged member") from error
-    if not unpack.eof:
-        raise ValueError("member does not end")
-    return len(data) - len(unpack.unused_data), content
+        content = unpack.decompress(view)
+        return (len(data) - len(unpack.unused_data), content, None) if unpack.eof else (None, content, "member does not end")
+    except zlib.error:
+        pass
+    unpack, parts, step = zlib.decompressobj(31), [], UNPACK_BYTES
+    before = unpack.copy()
+    while view and not unpack.eof:
+        try:
+            parts.append(unpack.decompress(view[:step]))
+            view, before = view[step:], unpack.copy() if step > 1 else before
+        except zlib.error:
+            if step == 1:
+                break
+            unpack, step = before, 1
+    return None, b"".join(parts), "damaged member"
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+def _next_place(data: bytes, at: int) -> int:
+    """Where the next record or member may start, or the end of the data."""
+    version = _VERSION.search(data, at)
+    return min((x for x in (version.start() if version else -1, data.find(_GZIP, at)) if x >= 0), default=len(data))
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """Records of an archive in order, and the gaps between them, as start, end, reason, headers, payload.
 
-    ``reason`` tells why a gap could not be read and is None for records.
+    ``reason`` tells why a gap could not be read and is None for records. The good records
+    of a compressed member come out even if others in it or its end are damaged; the whole
+    member is then also a gap. Unless ``packed``, no compressed members are looked for.
     """
     at, bad, why = 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(_GZIP, at):
-                end, content = _member(data, at)
-                inside, found = 0, []
-                while inside < len(content):
-                    inside, headers, body = _record(content, inside)
-                    found.append((headers, body))
-            else:
+        fault = None
+        if packed and data.startswith(_GZIP, at):
+            end, content, fault = _member(data, at)
+            inside = list(salvage(content, packed=False))
+            found = [(headers, body) for _, _, reason, headers, body in inside if reason is None]
+            fault = fault or next((reason for _, _, reason, _, _ in inside if reason), None)
+            end = _next_place(data, at + 1) if end is None else end
+        else:
+            try:
                 end, headers, body = _record(data, at)
                 found = [(headers, body)]
-        except ValueError as error:
+            except ValueError as error:
+                found, fault = [], str(error)
+        if not found and fault:
             if bad is None:
-                bad, why = at, str(error)
-            version = _VERSION.search(data, at + 1)
-            places = [x for x in (version.start() if version else -1, data.find(_GZIP, at + 1)) if x >= 0]
-            at = min(places, default=len(data))
+                bad, why = at, fault
+            at = _next_place(data, at + 1)
             continue
         if bad is not None:
             yield bad, at, why, {}, b""
             bad = None
         for headers, body in found:
             yield at, end, None, headers, body
+        if fault:
+            yield at, end, fault, {}, b""
         at = end
     if bad is not None:
         yield bad, len(data), why, {}, b""

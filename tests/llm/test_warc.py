@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 
 from roastline.llm.warc import archive_report, read_archives, salvage, write_archives
 
@@ -54,6 +55,22 @@ def test_salvage_compressed_members():
     assert [why for *_, why, _, _ in found if why][0] == "no version line"
 
 
+def test_good_records_of_a_damaged_member_come_back():
+    """Several records in one member: one with a wrong digest, a member cut off, one with damaged bytes."""
+    bodies = [bytes(random.Random(k).choices(range(65, 91), k=40_000)) for k in range(3)]
+    records = [record(b) for b in bodies]
+    wrong = gzip.compress(records[0] + records[1].replace(bodies[1][:9], b"#" * 9) + records[2])
+    whole = gzip.compress(b"".join(records))
+    broken = whole[: len(whole) // 2] + b"\xff" * 40 + whole[len(whole) // 2 + 40 :]
+    names = {b: k for k, b in enumerate(bodies)}
+    for member, good in ((wrong, [0, 2]), (whole[: len(whole) * 3 // 4], [0, 1]), (broken, [0]), (whole, [0, 1, 2])):
+        data = member + gzip.compress(records[2])
+        found = list(salvage(data))
+        assert [names[body] for _, _, reason, _, body in found if reason is None] == [*good, 2]
+        gaps = [(a, b) for a, b, reason, *_ in found if reason]
+        assert gaps[:1] == ([] if member is whole else [(0, len(member))])
+
+
 def test_report(spark, sf001):
     pages = [(r["page_id"], r["html"]) for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()]
     first: dict[str, int] = {}
