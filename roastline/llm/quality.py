@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from roastline.functions.shipping import ship_package
 from roastline.llm.columns import text_runs
@@ -24,6 +25,8 @@ from roastline.llm.shingles import word_hashes
 
 #: Labelled and unlabelled documents that the classifiers are trained on, about.
 LABELLED, UNLABELLED = 5000, 3000
+#: Groups into which the documents of one source are dealt while some are drawn.
+SHARES = 64
 #: Frequent words and beginnings of words that the text view knows, and bins of each measure.
 WORDS, BINS = 30_000, 12
 #: Bytes of the beginnings of words that count as words of their own.
@@ -220,19 +223,35 @@ class QualityModel:
         return {k: _chance(np.column_stack([*map(scores, views, w), np.ones(len(texts))]) @ mix) for k, (w, mix) in self.labels.items()}
 
 
+def draw_fairly(documents: DataFrame, source_column: str, rows: int) -> DataFrame:
+    """Ids of about ``rows`` random documents, as evenly from all sources as these have documents.
+
+    Every source gives its first document before any gives its second, so small ones take
+    part however large another is.
+    """
+    ids = documents.select("doc_id", F.col(source_column).alias("source"), F.xxhash64("doc_id", F.lit(2)).alias("draw"))
+    share = Window.partitionBy("source", F.pmod("draw", F.lit(SHARES))).orderBy("draw")
+    some = ids.withColumn("place", F.row_number().over(share)).filter(F.col("place") <= -(-rows // SHARES))
+    turn = F.row_number().over(Window.partitionBy("source").orderBy("draw"))
+    return some.withColumn("turn", turn).orderBy("turn", "draw").limit(rows).select("doc_id")
+
+
 def fit(documents: DataFrame, labels: DataFrame, names: tuple[str, ...], metadata: tuple[str, ...] = METADATA, text_column: str = "text") -> QualityModel | None:
     """Train on bounded samples of ``documents`` with and without a row in ``labels``; None if there are no labels.
 
+    The first column of ``metadata`` is the source; unlabelled documents are drawn evenly from all sources.
+
     ``labels`` has ``doc_id`` and a column of 0 and 1 for each of ``names``; rows with nulls are left out.
     """
     labels = labels.select("doc_id", *names).dropna().dropDuplicates(["doc_id"])
-    total, rows = labels.count(), documents.count()
-    if not total or not rows:
+    total = labels.count()
+    if not total:
         return None
     columns = [F.col(text_column).cast("string").alias("text"), *(F.col(c).alias(f"m{k}") for k, c in enumerate(metadata))]
     drawn = labels.sample(fraction=min(1.0, LABELLED / total), seed=1)
     known = documents.select("doc_id", *columns).join(F.broadcast(drawn), "doc_id")
-    other = documents.select("doc_id", *columns).sample(fraction=min(1.0, UNLABELLED / rows), seed=2).join(labels.select("doc_id"), "doc_id", "left_anti")
+    pool = draw_fairly(documents, metadata[0], UNLABELLED).join(labels.select("doc_id"), "doc_id", "left_anti")
+    other = documents.select("doc_id", *columns).join(F.broadcast(pool), "doc_id", "left_semi")
     found = pd.concat([known.toPandas(), other.toPandas()]).sort_values("doc_id", kind="stable", ignore_index=True)
     if not found.reindex(columns=list(names)).notna().to_numpy().any():
         return None

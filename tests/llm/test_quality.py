@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from roastline.llm.quality import fit, quality_report, score_documents
+from roastline.llm.quality import draw_fairly, fit, quality_report, score_documents
 from tests.conftest import tables_dir
 
 NAMES = ("quality", "toxic")
@@ -32,5 +32,13 @@ def test_odd_rows(spark):
     assert {r["scores"]["good"] for r in score_documents(df, None, ("good",)).collect()} == {None}
 
 
+def test_small_sources_take_part(spark):
+    sizes = {"hot": 20_000, "small": 3, "middle": 90, None: 1}
+    rows = [(name, k) for name, n in sizes.items() for k in range(n)]
+    df = spark.createDataFrame([(i, name) for i, (name, _) in enumerate(rows)], "doc_id long, source string")
+    drawn = {r["source"]: r["count"] for r in draw_fairly(df, "source", 400).join(df, "doc_id").groupBy("source").count().collect()}
+    assert drawn["small"] == 3 and drawn[None] == 1 and drawn["middle"] > 70 and sum(drawn.values()) == 400
+
+
 def test_report_covers_every_document(spark, sf0001):
     assert quality_report(spark, sf0001).filter("keep IS NOT NULL").count() == 200
