@@ -30,6 +30,9 @@ def test_recall_on_all_queries(spark, sf001):
     ids, data = rows["vec_id"].to_numpy(), np.stack(rows["embedding"]).astype(np.float64)
     expected, found = brute_force(ids, data, ids[ids % 100 == 0], 10), answers(nearest_report(spark, sf001))
     assert expected.keys() == found.keys()
+    place = {int(x): k for k, x in enumerate(ids)}
+    for r in nearest_report(spark, sf001).collect():
+        assert np.isclose(r["score"], np.linalg.norm(data[place[r["query_id"]]] - data[place[r["vec_id"]]]), rtol=1e-12)
     assert np.mean([len(set(expected[q]) & set(found[q])) / 10 for q in expected]) >= 0.99
 
 
