@@ -177,3 +177,48 @@ def test_order_numbers_match_brute_force(spark, sf001):
         per_day[day] = per_day.get(day, 0) + 1
         assert got[rid] == f"ORD{day}{per_day[day] + largest.get(day, 0):04d}"
     assert len(set(got.values())) == len(got) == len(arrivals)
+
+
+def test_returns_between_chunks_reach_later_requests(spark):
+    """Requests and returns made up for the test; a return late in the order lets later requests through."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tests.test_current_data import admission
+
+    rng = random.Random(3)
+    asked = [(k, 2 * k, rng.randrange(3), rng.choice((1, 3, 30))) for k in range(300)]
+    # Read from a table, as returns are: five of product 1, of 40 each.
+    returned = spark.range(5).select((F.col("id") * 100 + 99).alias("seq"), F.lit(1).cast("long").alias("product_id"), F.lit(40).cast("decimal(18,3)").alias("delta"))
+    stock = {0: 100, 1: 50, 2: 60}
+    found = admission(spark, list(stock.items()), asked, chunk_rows=50, run_chunks=1, movements=returned)
+    back = [k * 100 + 99 for k in range(5)]
+    for request, seq, product, quantity in asked:
+        while back and back[0] < seq:
+            stock[1] += 40
+            back.pop(0)
+        assert found[request] == ((True, None) if quantity <= stock[product] else (False, "short_stock"))
+        stock[product] -= quantity * found[request][0]
+
+
+def test_many_chunks_of_stored_requests_settle_in_few_rounds(spark, caplog):
+    """Later requests for what is sold out are rejected at once, also where Arrow is not used."""
+    import logging
+
+    from roastline.operators.orders import admit_in_order
+    from roastline.plans.orders import Submissions
+    from roastline.sources.tables import ShopTables
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/sf0.01"
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        t = ShopTables(spark, folder)
+        s = Submissions(t)
+        with caplog.at_level(logging.INFO, "roastline.operators.orders"):
+            got = admit_in_order(s.admissible(), s.items, t.finished_products, t.gift_box_items, chunk_rows=60).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    assert {r["request_id"]: (r["accepted"], r["reason"]) for r in got} == models.admit_orders(folder)
+    assert len(caplog.records) <= 5
