@@ -222,3 +222,22 @@ def test_many_chunks_of_stored_requests_settle_in_few_rounds(spark, caplog):
         spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     assert {r["request_id"]: (r["accepted"], r["reason"]) for r in got} == models.admit_orders(folder)
     assert len(caplog.records) <= 5
+
+
+def test_only_busy_materials_are_cut(spark, caplog):
+    """Events made up for the test: one busy material, and 60 quiet ones whose first batch is rejected."""
+    import logging
+
+    from roastline.operators.inventory import BATCH, RECEIPT, fold_ledger
+
+    rows = [(k, RECEIPT if k % 2 else BATCH, 0, k * 10, 1000, 2.0 if k % 2 else None, 5000, 1.0) for k in range(400)]
+    for m in range(1, 61):
+        rows += [(m * 1000 + i, kind, m, i * 1900 + m * 10 + 1, 3000, p, 2000, 1.0) for i, (kind, p) in enumerate([(BATCH, None), (RECEIPT, 4.0), (BATCH, None)])]
+    events = spark.createDataFrame(rows, "event_id long, kind long, material_id long, seq long, qty_milli long, price double, open_milli long, open_cost double")
+    with caplog.at_level(logging.INFO, "roastline.operators.inventory"):
+        found = {(r["material_id"], r["event_id"] % 1000): r for r in fold_ledger(events, chunk_events=100).collect()}
+    assert [r.args[0] for r in caplog.records] == [0]
+    for m in range(1, 61):
+        assert [found[m, i]["accepted"] for i in range(3)] == [False, True, True]
+        assert found[m, 2]["stock_after_milli"] == 2000 and math.isclose(found[m, 2]["cost_after"], 2.8)
+    assert found[0, 399]["stock_after_milli"] == 5000
