@@ -116,6 +116,15 @@ def test_replaced_values_take_the_newest_version(spark):
     assert [tuple(r) for r in read_written(spark, out).collect()] == [("2025-02", 5)]
 
 
+def test_replaced_value_is_one_file(spark):
+    out = _folder()
+    rows = spark.range(0, 400, 1, 8).select((F.col("id") % 5).alias("day"), "id")
+    write_table(rows.limit(0), out)
+    replace_partitions(rows, out, "day", range(5))
+    assert len([f for f in read_written(spark, out).inputFiles() if "replaced=" in f]) == 5
+    assert read_written(spark, out).count() == 400
+
+
 def test_merges_at_once_lose_nothing(spark):
     out, started = _folder(), []
     added = lambda n: lambda stored: spark.createDataFrame([(n,)], "n int").unionByName(stored if stored is not None else spark.createDataFrame([], "n int"))
