@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roastline.functions.storage import materialize
 from roastline.operators.orders import explode_demand
 from roastline.operators.payroll import with_rates
 from roastline.sources.schemas import AMOUNT, MONEY, QTY
@@ -68,8 +69,13 @@ def removal_report(orders: DataFrame, lines: DataFrame, order_ids: DataFrame) ->
 
 
 def returned_stock(refunded: DataFrame, lines: DataFrame, products: DataFrame, components: DataFrame) -> DataFrame:
-    """Stock coming back per product: refunded lines plus today's bundle components."""
-    refund_lines = lines.join(refunded.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    """Stock coming back per product: refunded lines plus today's bundle components.
+
+    The refunded orders are found once and their few lines taken out of all lines once,
+    so no task has to sort stored orders and lines several times over.
+    """
+    ids = materialize(refunded.select(F.col("id").alias("order_id")))
+    refund_lines = materialize(lines.select("order_id", "product_id", "quantity").join(ids, "order_id", "left_semi"))
     return explode_demand(refund_lines, products, components, "order_id").groupBy("product_id").agg(
         F.sum("demand").cast(QTY).alias("returned")
     )

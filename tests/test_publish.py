@@ -125,6 +125,11 @@ def test_replaced_value_is_one_file(spark):
     assert read_written(spark, out).count() == 400
 
 
+def test_returns_read_the_order_lines_once(spark, sf0001):
+    files = orders.restock_refunds(spark, sf0001).inputFiles()
+    assert files and not any("order_lines" in f for f in files)
+
+
 def test_merges_at_once_lose_nothing(spark):
     out, started = _folder(), []
     added = lambda n: lambda stored: spark.createDataFrame([(n,)], "n int").unionByName(stored if stored is not None else spark.createDataFrame([], "n int"))
