@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from roastline.operators import payroll
@@ -27,6 +28,28 @@ def test_catch_up_posts_every_event_once(spark, sf0001):
     assert again == rows
 
 
+def test_a_missed_night_reads_only_its_own_events(spark, sf0001, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    def stop(tables, *_):
+        seen.append(tables)
+        raise Stopped
+
+    seen, night = [], "2025-12-30"
+    monkeypatch.setattr(close, "_close_tables", stop)
+    with pytest.raises(Stopped):
+        close.catch_up_closes(spark, sf0001, [night, "2025-12-31"], tempfile.mkdtemp(prefix="catch-up-test-", dir="/tmp"))
+    given = ShopTables(spark, sf0001)
+    for name, column in (("material_receipts", "created_at"), ("roasting_batches", "created_at"), ("order_requests", "received_at")):
+        rows, key = seen[0].table(name), given.table(name).columns[0]
+        arrived = given.table(name).where(F.col(column) < "2025-12-31").select(key).collect()
+        assert rows.columns == given.table(name).columns
+        assert sorted(rows.select(key).collect()) == sorted(arrived)
+        # Redelivered copies are gone already: nothing is left to shuffle.
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refunds_leave_locked_settlements_alone(spark, sf001):
     t = ShopTables(spark, sf001)
     keys = ["settlement_month", "employee_id"]
