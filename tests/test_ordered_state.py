@@ -106,6 +106,25 @@ def test_decisions_hold_within_their_stock_range():
                 assert again == decided and {(p, t) for p, t, _, _ in after} == {(p, t) for p, t, _, _ in products}
 
 
+def test_a_chunk_keeps_no_object_per_request():
+    """Objects for all rows of a large chunk took most of the time of the admission."""
+    import gc
+
+    import pandas as pd
+
+    from roastline.operators.orders import _Chunk
+
+    kinds = ("request", "item", "demand")
+    rows = pd.DataFrame([(kind, n, n, 0, 1, 1) for n in range(5000) for kind in kinds], columns=["row_type", "request_id", "seq", "item_pos", "product_id", "quantity"])
+    gc.collect()
+    before = len(gc.get_objects())
+    chunk = _Chunk(rows)
+    gc.collect()
+    assert len(gc.get_objects()) - before < 1000
+    decided, products = chunk.fold({1: 4000})
+    assert sum(reason is None for _, reason in decided) == 4000 and products[0][:2] == (1, 4000)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stock_after_admitted_sales(spark, scale):
     """Stock left by every admitted request, bundles lowering their components too."""
