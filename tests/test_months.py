@@ -50,6 +50,40 @@ def test_a_missed_night_reads_only_its_own_events(spark, sf0001, monkeypatch):
         assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_refundable_orders_keep_their_lines_and_the_last_line(spark, sf0001):
+    """Orders, lines and refund requests made up for the test: repeated rows, and requests without or with unknown orders."""
+    orders = spark.sql("SELECT * FROM VALUES (1L), (2L), (2L), (3L) AS o(id)").selectExpr(
+        "id", "DATE '2025-12-01' AS order_date", "7L AS salesperson_id", "'retail' AS order_type", "CAST(id AS DECIMAL(18,2)) AS total_amount"
+    )
+    lines = spark.createDataFrame([(1, 1), (2, 2), (3, 2), (4, 3), (9, 3), (5, None), (8, 77)], "id long, order_id long")
+    requests = spark.createDataFrame([("refund", 2), ("refund", 2), ("refund", None), ("refund", 77), ("create", 1)], "kind string, order_id long")
+    t = ShopTables(spark, sf0001).replacing(shop_orders=orders, order_lines=lines)
+    folder = tempfile.mkdtemp(prefix="catch-up-test-", dir="/tmp")
+    refundable, kept = close._refundable_orders(t, requests, folder)
+    assert [r["id"] for r in refundable.collect()] == [2, 2]
+    assert sorted(r["id"] for r in kept.collect()) == [2, 3, 9]
+
+    # No order named at all: only the last line is left.
+    refundable, kept = close._refundable_orders(t, requests.where("kind = 'create'"), tempfile.mkdtemp(prefix="catch-up-test-", dir="/tmp"))
+    assert (refundable.count(), [r["id"] for r in kept.collect()]) == (0, [9])
+
+
+def test_nights_do_not_read_the_stored_lines(spark, sf0001, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    def stop(tables, run, as_of, refundable, *_):
+        seen.extend([tables.order_lines, refundable])
+        raise Stopped
+
+    seen = []
+    monkeypatch.setattr(close, "_close_tables", stop)
+    with pytest.raises(Stopped):
+        close.catch_up_closes(spark, sf0001, ["2025-12-30", "2025-12-31"], tempfile.mkdtemp(prefix="catch-up-test-", dir="/tmp"))
+    stored = ("order_lines.parquet", "shop_orders.parquet")
+    assert not [f for df in seen for f in df.inputFiles() if any(name in f for name in stored)]
+
+
 def test_refunds_leave_locked_settlements_alone(spark, sf001):
     t = ShopTables(spark, sf001)
     keys = ["settlement_month", "employee_id"]
