update_sales_totals: shuffle order lines once on their way to the totals

Symptom: Writing the stored totals shuffled several times the size of the order lines.
Evidence: With 3 million order lines, Spark's event log shows 313 MB shuffled. The lines were shuffled by order and product for the sums per order (77 MB), then again by order for the join (75 MB).
Fix: Lines are dealt by order only and sorted once. The same sort serves the join with the orders and marks the first line of each product in an order, which counts the order once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1137 -> 1009 s, shuffle 3.35 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 726 -> 570 MB; at 6 GB of input CPU 4624 -> 3730 s, shuffle 22.76 -> 15.78 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 2881 -> 2142 MB; with hot keys, at 1 GB of input CPU 1114 -> 944 s, shuffle 2.96 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 726 -> 503 MB.

@@ -201,9 +201,12 @@ def daily_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``orders`` has order_id, order_date and order_type; lines of other orders are left out.
     """
-    per_order = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("q"), F.sum("subtotal").alias("s"))
-    return per_order.join(orders, "order_id").groupBy("order_date", "order_type", "product_id").agg(
-        F.sum("q").cast(QTY).alias("total_quantity"), F.sum("s").cast(MONEY).alias("total_sales"), F.count(F.lit(1)).alias("order_count")
+    # Dealt by order alone and sorted once, the lines serve both the join and the count of orders.
+    same_product = Window.partitionBy("order_id", "product_id").orderBy("product_id")
+    counted = lines.repartition("order_id").withColumn("line", F.row_number().over(same_product))
+    return counted.join(orders, "order_id").groupBy("order_date", "order_type", "product_id").agg(
+        F.sum("quantity").cast(QTY).alias("total_quantity"), F.sum("subtotal").cast(MONEY).alias("total_sales"),
+        F.count(F.when(F.col("line") == 1, 1)).alias("order_count"),
     )
 
 
