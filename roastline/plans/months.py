@@ -21,9 +21,9 @@ from roastline.sources.writers import write_table
 
 
 def _cost_history(t: ShopTables) -> DataFrame:
-    events = inventory.ledger(t.raw_materials, t.material_receipts, t.roasting_batches)
+    events = inventory.ledger(t.raw_materials, t.material_receipts, t.roasting_batches, dated=True)
     months = payroll.month_range(payroll_jobs.FIRST_MONTH, payroll_jobs.LAST_MONTH)
-    return inventory.month_end_balances(t.raw_materials, events, t.material_receipts, t.roasting_batches, months)
+    return inventory.month_end_balances(t.raw_materials, events, months)
 
 
 def material_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
