update_sales_totals: find valid order requests once and fold them without joins

Symptom: Bringing the totals up to date spent many stages on the same order requests before deciding them.
Evidence: With 150,000 requests and 3 million order lines, Spark's event log shows 215 MB shuffled in 101 stages. The valid requests were worked out anew for each step of the stock admission, and all events were joined to a list of chunk numbers before the first fold.
Fix: The valid requests are stored once, items are matched to them once, and in the first round a chunk's number gives its place without a join. All jobs that admit orders share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1137 -> 1009 s, shuffle 3.35 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 726 -> 570 MB; at 6 GB of input CPU 4624 -> 3730 s, shuffle 22.76 -> 15.78 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 2881 -> 2142 MB; with hot keys, at 1 GB of input CPU 1114 -> 944 s, shuffle 2.96 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 726 -> 503 MB.

@@ -282,7 +282,7 @@ def admit_in_order(
     """Sequential all-or-nothing stock admission, in bounded chunks folded in parallel.
 
     ``requests``: request_id, seq. ``items``: request_id, item_pos, product_id,
-    quantity (checked items; quantities non-negative). ``movements`` (optional):
+    quantity (checked items; quantities non-negative; those of other requests are left out). ``movements`` (optional):
     seq, product_id, delta applied to stock at that seq whatever is decided
     (production output or returns of a stream interleaved with the requests).
 
@@ -370,7 +370,8 @@ def admit_in_order(
             break
         if folded is None:
             run_rows = run_chunks * events.count() / left
-            runs = events.select("chunk", F.floor(F.col("chunk") / run_chunks).alias("run")).distinct()
+            in_runs = events.withColumn("run", F.floor(F.col("chunk") / run_chunks))
+            runs = in_runs.select("chunk", "run").distinct()
         else:
             events = events.where(F.col("chunk") >= first)
             lost = materialize(_hopeless(events, contended, last.where(F.col("chunk") < first)))
@@ -379,13 +380,14 @@ def admit_in_order(
             runs = materialize(events.groupBy("chunk").count().select("chunk", F.floor(F.coalesce(F.sum("count").over(earlier), F.lit(0)) / run_rows).alias("run")))
             # A chunk without any request left has taken nothing.
             folded = folded.where(F.col("chunk") < first).unionByName(folded.join(runs, "chunk", "left_semi"))
-        again = runs.join(unsettled, "chunk", "left_semi").select("run").distinct()
+            in_runs = events.drop("run").join(runs, "chunk")
         starts = starts.join(runs, "chunk")
         stocks = starts.groupBy("run", "product_id").agg(F.min_by("start", "chunk").alias("quantity"))
-        fold = events.drop("run").join(runs, "chunk").unionByName(rows(stocks, "start"))
+        fold = in_runs.unionByName(rows(stocks, "start"))
         if folded is not None:
-            fold = fold.unionByName(rows(starts.withColumn("quantity", F.col("taken")), "last"))
-        fresh = materialize(fold.join(again, "run", "left_semi").groupBy("run").applyInPandas(_fold_run, _FOLD_OUTPUT))
+            again = runs.join(unsettled, "chunk", "left_semi").select("run").distinct()
+            fold = fold.unionByName(rows(starts.withColumn("quantity", F.col("taken")), "last")).join(again, "run", "left_semi")
+        fresh = materialize(fold.groupBy("run").applyInPandas(_fold_run, _FOLD_OUTPUT))
         folded = fresh if folded is None else materialize(fresh.unionByName(folded.join(fresh.select("chunk").distinct(), "chunk", "left_anti")))
         last = folded.where(F.col("request_id") == _NO_ID).select("chunk", "product_id", "taken", "low", "high")
     at_once = keys.join(hard, "request_id", "left_anti").select("request_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))

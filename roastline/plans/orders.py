@@ -43,9 +43,7 @@ class Submissions:
         return self.flags.where("known_ok").select("request_id", "seq", "received_at")
 
     def admitted(self, population: DataFrame) -> DataFrame:
-        t = self.t
-        items = self.items.join(population.select("request_id"), "request_id", "left_semi")
-        return orders.admit_in_order(population, items, t.finished_products, t.gift_box_items)
+        return orders.admit_in_order(population, self.items, self.t.finished_products, self.t.gift_box_items)
 
 
 def ingest_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +93,8 @@ def post_sales_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posted_order_requests(t: ShopTables) -> tuple[DataFrame, Submissions]:
     """Create requests decided in arrival order: status, reason and total of each."""
     s = Submissions(t)
-    valid = s.flags.where(F.col("items_ok") & F.col("header_ok")).select("request_id", "seq")
+    # Every step of the admission asks for these, and so do the totals and the invalid rest.
+    valid = materialize(s.flags.where(F.col("items_ok") & F.col("header_ok")).select("request_id", "seq"))
     admitted = s.admitted(valid)
     totals = orders.build_orders(s.priced(), valid)
     decided = admitted.join(totals, "request_id").select(

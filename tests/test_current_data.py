@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roastline.operators import orders as order_operators
 from roastline.operators.orders import admit_in_order
 from roastline.plans import close, inventory, orders, payroll, reports
 from roastline.sources.requests import create_requests, request_items
@@ -68,6 +69,26 @@ def test_settled_chunks_are_not_folded_again(spark, caplog):
     assert again[-1] == 0 and 0 < max(again) < 6
 
 
+def test_items_of_other_requests_take_nothing(spark):
+    products = spark.sql("SELECT 7L AS id, CAST(5 AS DECIMAL(18,3)) AS current_stock, false AS is_gift_box")
+    components = spark.createDataFrame([], "gift_box_id long, product_id long, quantity decimal(18,3)")
+    items = spark.sql("SELECT request_id, 0 AS item_pos, 7L AS product_id, CAST(4 AS DECIMAL(18,3)) AS quantity FROM VALUES (1L), (2L), (3L), (NULL) AS r(request_id)")
+    requests = spark.createDataFrame([(2, 2), (3, 3)], "request_id long, seq long")
+    assert sorted(tuple(r) for r in admit_in_order(requests, items, products, components).collect()) == [(2, True, None), (3, False, "short_stock")]
+
+
+def test_valid_requests_are_found_once(spark, sf0001, monkeypatch):
+    seen = []
+
+    def admit(requests, items, *rest):
+        seen.extend([requests, items])
+        return admit_in_order(requests, items, *rest)
+
+    monkeypatch.setattr(order_operators, "admit_in_order", admit)
+    orders.posted_order_requests(ShopTables(spark, sf0001))
+    assert len(seen) == 2 and not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in seen)
+
+
 @pytest.mark.parametrize("job", [payroll.daily_piecework, payroll.refresh_daily_pay, payroll.payroll_totals, reports.dashboard_kpis])
 def test_dates_reach_the_scan(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
